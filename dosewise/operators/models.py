@@ -151,19 +151,25 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     return out.withColumn("stddev", F.when(F.col("n") >= 2, F.nanvl("stddev", F.lit(None))))
 
 
-def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
-    """One row: n (both non-null, not NaN) and Pearson correlation."""
-    ok = (F.col(x).isNotNull() & F.col(y).isNotNull()
-          & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y)))
-    xs = F.when(ok, F.col(x).cast("double"))
-    ys = F.when(ok, F.col(y).cast("double"))
-    stats = df.agg(F.count(xs).alias("n"),
-                   F.covar_pop(xs, ys).alias("_cov"),
-                   F.var_pop(xs).alias("_vx"), F.var_pop(ys).alias("_vy"))
-    valid = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return stats.select(
-        "n", F.when(valid, F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy")))
-        .alias("correlation"))
+def pearson(df: DataFrame, target: str, variables: list[str]) -> DataFrame:
+    """Pearson correlation of each variable with ``target``, in one pass.
+
+    One row per variable: n (rows where both are non-null and not NaN) and
+    the correlation, null when n < 2 or either side has no variance.
+    """
+    y = F.col(target).cast("double")
+    stats = []
+    for v in variables:
+        x = F.col(v).cast("double")
+        ok = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+        xs, ys = F.when(ok, x), F.when(ok, y)
+        n = F.count(xs)
+        vx, vy = F.var_pop(xs), F.var_pop(ys)
+        corr = F.when((n >= 2) & (vx > 0) & (vy > 0),
+                      F.covar_pop(xs, ys) / F.sqrt(vx * vy))
+        stats.append(F.struct(F.lit(v).alias("variable"), n.alias("n"),
+                              corr.alias("correlation")))
+    return df.agg(F.array(*stats).alias("s")).select(F.inline("s"))
 
 
 @dataclass
