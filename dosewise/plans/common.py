@@ -113,3 +113,71 @@ def pharmacy_points(spark: SparkSession, data_dir: str, year: int = 2012) -> Dat
     joined = enrich.join_locations(buyer_months(spark, data_dir, year),
                                    locations(spark, data_dir))
     return drop_incomplete(joined, ["dosage_units", "lat", "lon"])
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) of the shared inputs, used to check the Spark jobs: effective
+# records, then sales with normalised geography and parsed dates.
+# ``all_sales`` keeps undated sales; ``sales`` only those whose date parses.
+EFFECTIVE_SALES_SQL = r"""
+WITH versions AS (
+    SELECT *,
+           coalesce(CASE WHEN regexp_full_match(correction_no, '[0-9]+')
+                         THEN TRY_CAST(correction_no AS INTEGER) END, 0) AS corr
+    FROM shipment_records
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY reporter_dea_no, transaction_id
+        ORDER BY corr DESC, received_at DESC, dosage_unit DESC NULLS LAST,
+                 action_indicator ASC NULLS FIRST, transaction_code ASC NULLS FIRST,
+                 transaction_date ASC NULLS FIRST, buyer_dea_no ASC NULLS FIRST) AS rn
+    FROM versions
+), effective AS (
+    SELECT * EXCLUDE (rn) FROM ranked
+    WHERE rn = 1 AND NOT coalesce(upper(trim(action_indicator)) = 'D', false)
+), all_sales AS (
+    SELECT * EXCLUDE (padded), upper(trim(buyer_state)) AS state,
+           regexp_replace(upper(trim(buyer_county)), '^ST\.? ', 'SAINT ') AS county,
+           CASE WHEN regexp_full_match(padded, '[0-9]{8}')
+                THEN CAST(try_strptime(padded, '%m%d%Y') AS DATE) END AS txn_date
+    FROM (SELECT *, CASE WHEN length(transaction_date) < 8
+                         THEN lpad(transaction_date, 8, '0') ELSE transaction_date END AS padded
+          FROM effective)
+    WHERE upper(trim(transaction_code)) = 'S'
+), sales AS (
+    SELECT *, CAST(year(txn_date) AS INTEGER) AS year, CAST(month(txn_date) AS INTEGER) AS month
+    FROM all_sales WHERE txn_date IS NOT NULL
+), county_months AS (
+    SELECT state, county, year, month, count(*) AS n_shipments, sum(dosage_unit) AS dosage_units
+    FROM sales GROUP BY state, county, year, month
+), typed_county_pop AS (
+    SELECT county_name, state, state_fips, county_fips, year,
+           TRY_CAST(trim(population) AS DOUBLE) AS population
+    FROM county_population
+), f_areas AS (
+    SELECT area_code, area_name, upper(area_name) AS upper_name,
+           CASE WHEN contains(area_name, ', ')
+                THEN regexp_extract(area_name, '^(.*), (.*)$', 2) END AS area_state,
+           regexp_replace(upper(regexp_replace(trim(
+               CASE WHEN contains(area_name, ', ')
+                    THEN regexp_extract(area_name, '^(.*), (.*)$', 1) END),
+               ' (county|parish|borough)$', '', 'i')), '^ST\.? ', 'SAINT ') AS key_name
+    FROM labour_areas WHERE area_type = 'F'
+)
+"""
+
+# State rates: buyer-year sums joined to state population; the mean
+# population runs over joined buyer-year rows.
+STATE_RATES_SQL = EFFECTIVE_SALES_SQL.rstrip() + r""",
+buyer_years AS (
+    SELECT buyer_dea_no, state, year, sum(dosage_unit) AS dosage_unit
+    FROM sales GROUP BY buyer_dea_no, state, year
+), state_rates AS (
+    SELECT b.state, sum(b.dosage_unit) AS dosage_units,
+           avg(CAST(p.population AS DOUBLE)) AS avg_population,
+           CASE WHEN avg(CAST(p.population AS DOUBLE)) <> 0
+                THEN sum(b.dosage_unit) / avg(CAST(p.population AS DOUBLE)) END AS pills_per_capita
+    FROM buyer_years b JOIN state_population p ON b.state = p.state AND b.year = p.year
+    GROUP BY b.state
+)
+"""

@@ -6,25 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosewise.functions import norm_county, norm_text
-from dosewise.operators import enrich, rollups
+from dosewise.operators import enrich
 from dosewise.plans import common
-from dosewise.session import scratch_path
-
-
-def build_county_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shipments and pills per buyer county and year."""
-    return rollups.county_annual(common.sales(spark, data_dir)).select(
-        "state", "county", "year", "n_shipments", "dosage_unit")
-
-
-def build_county_monthly(spark: SparkSession, data_dir: str,
-                         output_path: str | None = None) -> DataFrame:
-    """County-month rollup, written partitioned by year and read back."""
-    table = rollups.county_monthly(common.sales(spark, data_dir))
-    path = output_path or scratch_path(spark, "county_monthly")
-    rollups.write_by_year(table, path)
-    return spark.read.parquet(path).select("state", "county", "year", "month",
-                                           "n_shipments", "dosage_unit")
 
 
 _MATCH_COLUMNS = ["state", "county", "year", "month", "n_shipments", "dosage_units",
@@ -45,6 +28,11 @@ def county_area_match_within_state(spark: SparkSession, data_dir: str) -> DataFr
         facts, common.labour_areas(spark, data_dir), within_state=True).select(_MATCH_COLUMNS)
 
 
+def county_population_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County population with its text population read as a number."""
+    return enrich.typed_county_population(common.county_population(spark, data_dir))
+
+
 def _record_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = common.records(spark, data_dir)
     return recs.select(norm_text("buyer_state").alias("state"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dosewise.operators import enrich, rollups
+from dosewise.operators import enrich
 from dosewise.plans import common
 
 
@@ -144,13 +144,97 @@ def mme_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
                                       F.col("population").cast("double")).alias("mme_per_capita"))
 
 
-def build_buyer_annual(spark: SparkSession, data_dir: str,
-                       output_path: str | None = None) -> DataFrame:
-    """Buyer-state-year rollup, written partitioned by year and read back."""
-    from dosewise.session import scratch_path
-
-    table = rollups.buyer_annual(common.sales(spark, data_dir))
-    path = output_path or scratch_path(spark, "buyer_annual")
-    rollups.write_by_year(table, path)
-    return spark.read.parquet(path).select("buyer_dea_no", "state", "year",
-                                           "dosage_unit", "n_records")
+# Reference SQL (DuckDB) of the queries above, used by the tests.
+TOTAL_DOSAGE_UNITS_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT sum(dosage_unit) AS total_dosage_units, count(*) AS n_shipments,
+       count(DISTINCT buyer_dea_no) AS n_buyers
+FROM all_sales
+"""
+
+DOSAGE_UNITS_BY_YEAR_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT year, sum(dosage_unit) AS dosage_units, count(*) AS n_shipments
+FROM sales WHERE year IN (2006, 2012) GROUP BY year
+"""
+
+NATIONAL_GROWTH_2006_2012_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT 2006 AS base_year, 2012 AS end_year, b AS base_units, e AS end_units,
+       CASE WHEN b <> 0 THEN 100.0 * (e - b) / b END AS growth_pct
+FROM (SELECT sum(CASE WHEN year = 2006 THEN dosage_unit END) AS b,
+             sum(CASE WHEN year = 2012 THEN dosage_unit END) AS e FROM sales)
+"""
+
+STATE_YEAR_POPULATION_JOIN_SQL = common.STATE_RATES_SQL + """
+SELECT b.buyer_dea_no, b.state, b.year, b.dosage_unit, p.population
+FROM buyer_years b JOIN state_population p ON b.state = p.state AND b.year = p.year
+"""
+
+STATE_PER_CAPITA_RANKING_SQL = common.STATE_RATES_SQL + """
+SELECT state, dosage_units, avg_population, pills_per_capita,
+       CASE WHEN pills_per_capita IS NOT NULL
+            THEN CAST(rank() OVER (ORDER BY pills_per_capita DESC NULLS LAST) AS INTEGER) END
+            AS rate_rank
+FROM state_rates
+"""
+
+STATE_PER_CAPITA_YEAR_MEAN_SQL = common.EFFECTIVE_SALES_SQL + """,
+per_year AS (
+    SELECT s.state, s.year, sum(s.dosage_unit) AS units, any_value(p.population) AS population
+    FROM sales s JOIN state_population p ON s.state = p.state AND s.year = p.year
+    GROUP BY s.state, s.year
+)
+SELECT state, sum(units) AS dosage_units, avg(CAST(population AS DOUBLE)) AS mean_population,
+       CASE WHEN avg(population) <> 0 THEN sum(units) / avg(CAST(population AS DOUBLE)) END
+           AS pills_per_capita
+FROM per_year GROUP BY state
+"""
+
+PER_CAPITA_BAR_SERIES_SQL = common.STATE_RATES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY pills_per_capita DESC NULLS LAST, state) AS INTEGER)
+           AS position, state, pills_per_capita
+FROM state_rates
+"""
+
+TOP_STATES_BY_RATE_SQL = ("SELECT * FROM (" + PER_CAPITA_BAR_SERIES_SQL
+                          + ") WHERE position <= 50")
+
+STATE_RATE_EXTREMES_SQL = common.STATE_RATES_SQL + """,
+rate_ranks AS (
+    SELECT state, pills_per_capita,
+           CAST(rank() OVER (ORDER BY pills_per_capita DESC) AS INTEGER) AS rate_rank,
+           row_number() OVER (ORDER BY pills_per_capita DESC, state) AS hi,
+           row_number() OVER (ORDER BY pills_per_capita ASC, state) AS lo
+    FROM state_rates WHERE pills_per_capita IS NOT NULL
+)
+SELECT 'highest' AS role, state, pills_per_capita, rate_rank FROM rate_ranks WHERE hi = 1
+UNION ALL
+SELECT 'lowest', state, pills_per_capita, rate_rank FROM rate_ranks WHERE lo = 1
+UNION ALL
+SELECT 'named', state, pills_per_capita, rate_rank FROM rate_ranks WHERE state IN ('SC', 'KS')
+"""
+
+STATE_YEAR_PER_CAPITA_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT s.state, s.year, sum(s.dosage_unit) AS dosage_units, any_value(p.population) AS population,
+       CASE WHEN any_value(p.population) <> 0
+            THEN sum(s.dosage_unit) / any_value(p.population) END AS pills_per_capita
+FROM sales s JOIN state_population p ON s.state = p.state AND s.year = p.year
+GROUP BY s.state, s.year
+"""
+
+STATE_GROWTH_BY_YEAR_SQL = common.EFFECTIVE_SALES_SQL + """,
+per_year AS (SELECT state, year, sum(dosage_unit) AS dosage_units FROM sales GROUP BY state, year)
+SELECT a.state, a.year, a.dosage_units, b.dosage_units AS prev_units,
+       CASE WHEN b.dosage_units <> 0
+            THEN 100.0 * (a.dosage_units - b.dosage_units) / b.dosage_units END AS growth_pct
+FROM per_year a LEFT JOIN per_year b
+  ON a.state IS NOT DISTINCT FROM b.state AND b.year = a.year - 1
+"""
+
+MME_BY_STATE_YEAR_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT s.state, s.year, sum(s.dosage_unit * s.dos_str * s.mme_conversion_factor) AS mme_mg,
+       any_value(p.population) AS population,
+       CASE WHEN any_value(p.population) <> 0
+            THEN sum(s.dosage_unit * s.dos_str * s.mme_conversion_factor)
+                 / any_value(p.population) END AS mme_per_capita
+FROM sales s JOIN state_population p ON s.state = p.state AND s.year = p.year
+GROUP BY s.state, s.year
+"""
