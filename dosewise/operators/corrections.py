@@ -103,28 +103,38 @@ def effective_table(records: DataFrame) -> DataFrame:
                     "received_at"))
 
 
+def row_fingerprint(df: DataFrame) -> list[F.Column]:
+    """Two independent hashes of a whole row plus its null pattern.
+
+    Grouping by these instead of every column shuffles 16 bytes per row;
+    the null mask stops rows that differ only in where a null sits from
+    sharing a hash. Two distinct rows collide with probability about 2^-96.
+    """
+    cols = [F.col(c) for c in df.columns]
+    nulls = F.concat_ws("", *[F.when(c.isNull(), "1").otherwise("0") for c in cols])
+    return [F.xxhash64(*cols, nulls).alias("_h1"), F.hash(nulls, *cols).alias("_h2")]
+
+
 def correction_impact(records: DataFrame) -> DataFrame:
     """Per reporter: how corrections and deletions change reported pills.
 
-    First and effective versions come from one pass: a single window sorted by
-    version picks both ends (``first`` and ``last`` over the whole frame), so
-    the records are shuffled once.
+    First and effective versions come from one shuffle of the records by
+    transaction key; two sorts of each transaction's versions pick both ends.
+    Distinct versions are counted by whole-row fingerprint, so only hashes,
+    not whole rows, travel through the shuffle.
     """
-    corr = correction_number(F.col("correction_no"))
     base = records.select(*TRANSACTION_KEY, "correction_no", "received_at",
                           "dosage_unit", "action_indicator", "transaction_code",
-                          "transaction_date", "buyer_dea_no")
+                          "transaction_date", "buyer_dea_no",
+                          F.struct(*row_fingerprint(records)).alias("_row"))
     w_last = Window.partitionBy(*TRANSACTION_KEY).orderBy(*version_order(True))
     w_first = Window.partitionBy(*TRANSACTION_KEY).orderBy(*version_order(False))
     w_all = Window.partitionBy(*TRANSACTION_KEY)
-    version_id = F.struct(corr, F.col("received_at"), F.col("dosage_unit"),
-                          F.col("action_indicator"), F.col("transaction_code"),
-                          F.col("transaction_date"), F.col("buyer_dea_no"))
     ranked = (base
               .withColumn("_last", F.row_number().over(w_last))
               .withColumn("_first", F.row_number().over(w_first))
               .withColumn("_n_versions",
-                          F.size(F.collect_set(version_id).over(w_all))))
+                          F.size(F.collect_set("_row").over(w_all))))
     per_txn = (ranked.where((F.col("_last") == 1) | (F.col("_first") == 1))
                .groupBy(*TRANSACTION_KEY)
                .agg(F.max(F.when(F.col("_first") == 1, F.col("dosage_unit"))).alias("first_units"),

@@ -189,3 +189,93 @@ def buyer_volume_clusters(spark: SparkSession, data_dir: str, k: int = 3,
     result = kmeans_clusters(scaled, ["scaled_" + c for c in BUYER_VOLUME_FEATURES],
                              k=k, seed=seed)
     return result.assignments.select("buyer_dea_no", *BUYER_VOLUME_FEATURES, "cluster")
+
+
+# Reference SQL (DuckDB) of the queries above, used by the tests.
+BUYER_MONTH_DETAILS_SQL = common.EFFECTIVE_SALES_SQL + """,
+months AS (SELECT buyer_dea_no, year, month, sum(dosage_unit) AS dosage_units FROM sales
+           GROUP BY ALL)
+SELECT m.buyer_dea_no, m.year, m.month, m.dosage_units, r.buyer_bus_act, r.buyer_city,
+       r.buyer_state, r.buyer_zip, r.buyer_address1
+FROM months m JOIN buyer_registry r ON r.buyer_dea_no = m.buyer_dea_no
+"""
+
+BUYER_REGISTRY_CONFLICTS_SQL = """
+SELECT buyer_dea_no, count(*) AS n_listings,
+       count(DISTINCT regexp_replace(upper(trim(buyer_address1)), ' +', ' ', 'g')) AS n_addresses,
+       count(DISTINCT upper(trim(buyer_state))) AS n_states,
+       count(DISTINCT trim(buyer_zip)) AS n_zips
+FROM buyer_registry GROUP BY buyer_dea_no HAVING count(*) > 1
+"""
+
+BUYER_STATE_MISMATCH_SQL = """
+WITH recs AS (SELECT buyer_dea_no, upper(trim(buyer_state)) AS state FROM shipment_records),
+reg AS (SELECT buyer_dea_no, list(DISTINCT upper(trim(buyer_state))) AS states
+        FROM buyer_registry GROUP BY buyer_dea_no),
+flagged AS (
+    SELECT r.buyer_dea_no, r.state, g.states IS NOT NULL AS listed,
+           NOT (g.states IS NOT NULL AND r.state IS NOT NULL
+                AND coalesce(list_contains(g.states, r.state), false)) AS mismatch
+    FROM recs r LEFT JOIN reg g ON g.buyer_dea_no = r.buyer_dea_no
+)
+SELECT buyer_dea_no, bool_or(listed) AS listed, count(*) AS n_records,
+       count(*) FILTER (WHERE mismatch) AS n_mismatch,
+       list_sort(list(DISTINCT state) FILTER (WHERE state IS NOT NULL)) AS record_states
+FROM flagged GROUP BY buyer_dea_no HAVING count(*) FILTER (WHERE mismatch) > 0
+"""
+
+REPORTER_REGISTRY_COVERAGE_SQL = """
+WITH per AS (
+    SELECT trim(reporter_dea_no) AS reporter_dea_no, count(*) AS n_records,
+           coalesce(sum(dosage_unit), 0.0) AS dosage_units
+    FROM shipment_records GROUP BY 1
+)
+SELECT p.reporter_dea_no, r.reporter_dea_no IS NOT NULL AS listed, p.n_records, p.dosage_units,
+       r.reporter_bus_act AS registry_bus_act
+FROM per p LEFT JOIN reporter_registry r ON trim(r.reporter_dea_no) = p.reporter_dea_no
+"""
+
+TOP_BUYERS_BY_STATE_SQL = common.EFFECTIVE_SALES_SQL + """,
+totals AS (
+    SELECT state, buyer_dea_no, coalesce(sum(dosage_unit), 0.0) AS dosage_units
+    FROM all_sales WHERE state IS NOT NULL GROUP BY ALL
+), buyer_ranks AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY dosage_units DESC, buyer_dea_no)
+                   AS INTEGER) AS position,
+           sum(dosage_units) OVER (PARTITION BY state) AS state_total
+    FROM totals
+)
+SELECT state, position, buyer_dea_no, dosage_units,
+       CASE WHEN state_total <> 0 THEN dosage_units / state_total END AS share
+FROM buyer_ranks WHERE position <= 10
+"""
+
+LARGEST_BUYER_SHARE_SQL = common.EFFECTIVE_SALES_SQL + """,
+per AS (
+    SELECT state, year, buyer_dea_no, sum(dosage_unit) AS units
+    FROM sales WHERE state IS NOT NULL GROUP BY ALL
+), buyer_ranks AS (
+    SELECT *, row_number() OVER (PARTITION BY state, year
+                                 ORDER BY coalesce(units, 0.0) DESC, buyer_dea_no) AS pos,
+           sum(units) OVER (PARTITION BY state, year) AS state_units,
+           count(*) OVER (PARTITION BY state, year) AS n_buyers
+    FROM per
+)
+SELECT state, year, buyer_dea_no AS top_buyer, coalesce(units, 0.0) AS top_units, state_units,
+       CASE WHEN state_units <> 0 THEN coalesce(units, 0.0) / state_units END AS top_share,
+       n_buyers
+FROM buyer_ranks WHERE pos = 1
+"""
+
+REPORTER_MARKET_SHARE_SQL = common.EFFECTIVE_SALES_SQL + """,
+per AS (
+    SELECT state, year, upper(trim(reporter_family)) AS family,
+           coalesce(sum(dosage_unit), 0.0) AS dosage_units,
+           count(DISTINCT reporter_dea_no) AS n_reporters
+    FROM sales GROUP BY ALL
+)
+SELECT state, year, family, dosage_units, n_reporters,
+       CASE WHEN sum(dosage_units) OVER (PARTITION BY state, year) <> 0
+            THEN dosage_units / sum(dosage_units) OVER (PARTITION BY state, year) END AS share
+FROM per
+"""

@@ -115,3 +115,77 @@ def approx_distinct_buyers_by_county(spark: SparkSession, data_dir: str,
     return (rows.groupBy("state", "county")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.approx_count_distinct("buyer_dea_no", rsd).alias("approx_buyers")))
+
+
+# Reference SQL (DuckDB) of the queries above, used by the tests.
+_NORM_COUNTY_SQL = r"regexp_replace(upper(trim(buyer_county)), '^ST\.? ', 'SAINT ')"
+
+COUNTY_POPULATION_TYPED_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT county_name, state, state_fips, county_fips, year, population FROM typed_county_pop
+"""
+
+COUNTY_AREA_SUBSTRING_MATCH_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT c.state, c.county, c.year, c.month, c.n_shipments, c.dosage_units, a.area_code, a.area_name
+FROM county_months c JOIN f_areas a ON contains(a.upper_name, c.county)
+"""
+
+COUNTY_AREA_MATCH_WITHIN_STATE_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT c.state, c.county, c.year, c.month, c.n_shipments, c.dosage_units, a.area_code, a.area_name
+FROM county_months c JOIN f_areas a ON contains(a.upper_name, c.county) AND a.area_state = c.state
+"""
+
+COUNTY_AREA_CROSSWALK_SQL = common.EFFECTIVE_SALES_SQL + f""",
+names AS (
+    SELECT DISTINCT upper(trim(buyer_state)) AS state, {_NORM_COUNTY_SQL} AS county
+    FROM shipment_records
+)
+SELECT n.state, n.county, min(a.area_code) AS area_code,
+       CAST(count(a.area_code) AS INTEGER) AS n_candidates
+FROM names n LEFT JOIN f_areas a ON a.area_state = n.state AND a.key_name = n.county
+WHERE n.state IS NOT NULL AND n.county IS NOT NULL
+GROUP BY n.state, n.county
+"""
+
+UNMATCHED_COUNTY_NAMES_SQL = common.EFFECTIVE_SALES_SQL + f""",
+per_county AS (
+    SELECT upper(trim(buyer_state)) AS state, {_NORM_COUNTY_SQL} AS county,
+           count(*) AS n_rows, sum(dosage_unit) AS dosage_units
+    FROM shipment_records GROUP BY ALL
+)
+SELECT state, county, n_rows, dosage_units FROM per_county p
+WHERE state IS NOT NULL AND county IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM f_areas a WHERE a.area_state = p.state AND a.key_name = p.county)
+"""
+
+FAITHFUL_COUNTY_FEATURE_ROWS_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT c.state, c.county, c.year, c.month, c.n_shipments, c.dosage_units, a.area_code,
+       p.state AS pop_state, p.population
+FROM county_months c JOIN f_areas a ON contains(a.upper_name, c.county)
+JOIN typed_county_pop p ON p.county_name = c.county AND p.year = c.year
+"""
+
+COUNTY_MONTH_POPULATION_KEYED_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT c.state, c.county, c.year, c.month, c.n_shipments, c.dosage_units, p.population
+FROM county_months c JOIN typed_county_pop p
+  ON p.state = c.state AND p.county_name = c.county AND p.year = c.year
+"""
+
+COUNTY_PER_CAPITA_BY_YEAR_SQL = common.EFFECTIVE_SALES_SQL + """,
+per_year AS (SELECT state, county, year, sum(dosage_unit) AS dosage_units FROM sales GROUP BY ALL)
+SELECT c.state, c.county, c.year, c.dosage_units, p.population,
+       CASE WHEN p.population <> 0 THEN c.dosage_units / p.population END AS pills_per_capita
+FROM per_year c JOIN typed_county_pop p
+  ON p.state = c.state AND p.county_name = c.county AND p.year = c.year
+"""
+
+COUNTY_OUTLIER_MONTHS_SQL = common.EFFECTIVE_SALES_SQL + """,
+months AS (
+    SELECT state, county, year, month, coalesce(sum(dosage_unit), 0.0) AS units
+    FROM sales WHERE state IS NOT NULL AND county IS NOT NULL GROUP BY ALL
+), scored AS (
+    SELECT *, avg(units) OVER w AS mean, stddev_pop(units) OVER w AS sd, count(*) OVER w AS n
+    FROM months WINDOW w AS (PARTITION BY state, county)
+)
+SELECT state, county, year, month, units, mean, (units - mean) / sd AS z
+FROM scored WHERE n >= 12 AND sd > 0 AND (units - mean) / sd > 3
+"""

@@ -71,3 +71,52 @@ def unemployment_rate_regression(spark: SparkSession, data_dir: str) -> DataFram
         F.lit(slope).cast("double").alias("slope"),
         F.pow(F.corr("unemployment_rate", "pills_per_capita"), 2).alias("r2"),
         F.sqrt(F.avg(F.pow(F.col("pills_per_capita") - pred, 2))).alias("rmse"))
+
+
+# Reference SQL (DuckDB) of the queries above, used by the tests.
+LABOUR_SERIES_PARSED_SQL = """
+SELECT trim(series_id) AS series_id, substr(trim(series_id), 4, 15) AS area_code,
+       substr(trim(series_id), 19, 2) AS measure, year, period,
+       CASE WHEN regexp_full_match(period, 'M(0[1-9]|1[0-2])')
+            THEN CAST(substr(period, 2, 2) AS INTEGER) END AS month,
+       TRY_CAST(trim(value) AS DOUBLE) AS value, footnote_codes
+FROM labour_series WHERE year > 2005 AND year < 2012
+"""
+
+COUNTY_LABOUR_AREAS_SQL = """
+SELECT area_code, area_name, upper(area_name) AS upper_name
+FROM labour_areas WHERE area_type = 'F'
+"""
+
+COUNTY_UNEMPLOYMENT_ANNUAL_SQL = common.EFFECTIVE_SALES_SQL + """,
+rows AS (
+    SELECT a.area_code, s.year, s.period, a.area_name, TRY_CAST(trim(s.value) AS DOUBLE) AS value
+    FROM labour_series s JOIN f_areas a ON trim(s.series_id) = 'LAU' || a.area_code || '03'
+)
+SELECT area_code, year, any_value(area_name) AS area_name,
+       avg(CASE WHEN regexp_full_match(period, 'M(0[1-9]|1[0-2])') THEN value END) AS monthly_mean,
+       CAST(count(CASE WHEN regexp_full_match(period, 'M(0[1-9]|1[0-2])') THEN value END) AS INTEGER)
+           AS n_months,
+       max(CASE WHEN period = 'M13' THEN value END) AS annual_value
+FROM rows GROUP BY area_code, year
+"""
+
+COUNTY_MONTH_UNEMPLOYMENT_SQL = common.EFFECTIVE_SALES_SQL + """,
+walk AS (
+    SELECT c.state, c.county, min(a.area_code) AS area_code
+    FROM (SELECT DISTINCT state, county FROM county_months) c
+    LEFT JOIN f_areas a ON a.area_state = c.state AND a.key_name = c.county
+    GROUP BY c.state, c.county
+), rates AS (
+    SELECT trim(series_id) AS series_id, year, period,
+           TRY_CAST(trim(value) AS DOUBLE) AS unemployment_rate
+    FROM labour_series
+)
+SELECT c.state, c.county, c.year, c.month, c.n_shipments, c.dosage_units, w.area_code,
+       r.unemployment_rate
+FROM county_months c
+LEFT JOIN walk w ON w.state IS NOT DISTINCT FROM c.state AND w.county IS NOT DISTINCT FROM c.county
+LEFT JOIN rates r ON r.series_id = 'LAU' || w.area_code || '03' AND r.year = c.year
+     AND r.period = 'M' || lpad(CAST(c.month AS VARCHAR), 2, '0')
+WHERE c.year BETWEEN 2006 AND 2012
+"""

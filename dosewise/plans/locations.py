@@ -117,3 +117,81 @@ def actual_vs_predicted_by_account(spark: SparkSession, data_dir: str,
                        F.col("dosage_units").alias("actual"),
                        pred.alias("predicted"),
                        (F.col("dosage_units") - pred).alias("residual"))
+
+
+# Reference SQL (DuckDB) of the queries above, used by the tests.
+_POINTS_SQL = common.EFFECTIVE_SALES_SQL + """,
+buyer_months AS (
+    SELECT buyer_dea_no, year, month, sum(dosage_unit) AS dosage_units
+    FROM sales WHERE year = 2012 GROUP BY ALL
+), located AS (
+    SELECT b.buyer_dea_no, b.year, b.month, b.dosage_units, l.lat, l.lon
+    FROM buyer_months b JOIN pharmacy_locations l ON l.buyer_dea_no = b.buyer_dea_no
+), points AS (
+    SELECT * FROM located
+    WHERE dosage_units IS NOT NULL AND NOT isnan(dosage_units) AND lat IS NOT NULL
+      AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)
+), fit AS (
+    SELECT (covar_pop(lat, dosage_units) * var_pop(lon) - covar_pop(lon, dosage_units)
+                * covar_pop(lat, lon)) / (var_pop(lat) * var_pop(lon) - covar_pop(lat, lon) ^ 2)
+               AS coef_lat,
+           (var_pop(lat) * covar_pop(lon, dosage_units) - covar_pop(lat, lon)
+                * covar_pop(lat, dosage_units)) / (var_pop(lat) * var_pop(lon)
+                - covar_pop(lat, lon) ^ 2) AS coef_lon,
+           avg(dosage_units) AS my, avg(lat) AS mlat, avg(lon) AS mlon
+    FROM points
+), model AS (
+    SELECT coef_lat, coef_lon, my - coef_lat * mlat - coef_lon * mlon AS intercept FROM fit
+)
+"""
+
+PHARMACY_MONTH_LOCATIONS_SQL = _POINTS_SQL + "SELECT * FROM located"
+
+PHARMACY_LOCATION_POINTS_SQL = _POINTS_SQL + """
+SELECT buyer_dea_no, month, lon, lat, dosage_units, dosage_units * 0.000053 + 1 AS marker_size
+FROM points
+"""
+
+PHARMACY_LOCATION_TOTALS_SQL = common.EFFECTIVE_SALES_SQL + """,
+totals AS (SELECT buyer_dea_no, sum(dosage_unit) AS dosage_units FROM sales WHERE year = 2012
+           GROUP BY buyer_dea_no)
+SELECT t.buyer_dea_no, l.lat, l.lon, t.dosage_units, t.dosage_units * 0.000053 + 1 AS marker_size
+FROM totals t JOIN pharmacy_locations l ON l.buyer_dea_no = t.buyer_dea_no
+WHERE l.lat IS NOT NULL AND l.lon IS NOT NULL
+"""
+
+PHARMACY_LOCATION_GRID_SQL = _POINTS_SQL + """
+SELECT CAST(floor(lat / 0.5) AS INTEGER) AS lat_cell, CAST(floor(lon / 0.5) AS INTEGER) AS lon_cell,
+       count(*) AS n_points, count(DISTINCT buyer_dea_no) AS n_buyers,
+       sum(dosage_units) AS dosage_units, sum(dosage_units) * 0.000053 + 1 AS marker_size
+FROM points GROUP BY ALL
+"""
+
+PHARMACY_LOCATION_COVERAGE_SQL = """
+WITH rows AS (
+    SELECT upper(trim(buyer_bus_act)) AS bus_act, buyer_dea_no, dosage_unit
+    FROM shipment_records WHERE upper(trim(transaction_code)) = 'S'
+), located AS (
+    SELECT DISTINCT buyer_dea_no FROM pharmacy_locations WHERE lat IS NOT NULL AND lon IS NOT NULL
+)
+SELECT r.bus_act, count(DISTINCT r.buyer_dea_no) AS n_buyers,
+       count(DISTINCT r.buyer_dea_no) FILTER (WHERE l.buyer_dea_no IS NOT NULL) AS n_located,
+       sum(r.dosage_unit) AS dosage_units,
+       coalesce(sum(r.dosage_unit) FILTER (WHERE l.buyer_dea_no IS NOT NULL), 0.0) AS located_units
+FROM rows r LEFT JOIN located l ON l.buyer_dea_no = r.buyer_dea_no GROUP BY r.bus_act
+"""
+
+LOCATION_REGRESSION_SQL = _POINTS_SQL + """
+SELECT count(*) AS n_rows, any_value(m.intercept) AS intercept, any_value(m.coef_lat) AS coef_lat,
+       any_value(m.coef_lon) AS coef_lon,
+       sqrt(avg((p.dosage_units - (m.intercept + m.coef_lat * p.lat + m.coef_lon * p.lon)) ^ 2))
+           AS rmse
+FROM points p, model m
+"""
+
+ACTUAL_VS_PREDICTED_BY_ACCOUNT_SQL = _POINTS_SQL + """
+SELECT p.buyer_dea_no, p.month, p.lat, p.lon, p.dosage_units AS actual,
+       m.intercept + m.coef_lat * p.lat + m.coef_lon * p.lon AS predicted,
+       p.dosage_units - (m.intercept + m.coef_lat * p.lat + m.coef_lon * p.lon) AS residual
+FROM points p, model m
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from dosewise.functions import (VALID_TRANSACTION_CODES, digits_or_null, norm_county,
                                 norm_text, parse_mmddyyyy, utc_date)
 from dosewise.operators import corrections
+from dosewise.operators.corrections import row_fingerprint
 from dosewise.plans import common
 from dosewise.session import scratch_path
 
@@ -66,18 +67,6 @@ def transaction_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
     return head.select(F.row_number().over(w).cast("int").alias("position"), *cols[:-1])
 
 
-def row_fingerprint(df: DataFrame) -> list[F.Column]:
-    """Two independent hashes of a whole row plus its null pattern.
-
-    Grouping by these instead of every column shuffles 16 bytes per row;
-    the null mask stops rows that differ only in where a null sits from
-    sharing a hash. Two distinct rows collide with probability about 2^-96.
-    """
-    cols = [F.col(c) for c in df.columns]
-    nulls = F.concat_ws("", *[F.when(c.isNull(), "1").otherwise("0") for c in cols])
-    return [F.xxhash64(*cols, nulls).alias("_h1"), F.hash(nulls, *cols).alias("_h2")]
-
-
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reporter: rows, distinct rows that repeat, and surplus copies."""
     recs = common.records(spark, data_dir)
@@ -193,3 +182,93 @@ def late_record_report(spark: SparkSession, data_dir: str,
                  F.count_if(F.col("lag").isNull()).alias("n_undated"),
                  F.count_if(F.col("lag") > late_after_days).alias("n_late"),
                  F.max("lag").cast("int").alias("max_lag_days")))
+
+
+# Reference SQL (DuckDB) of the queries above, used by the tests.
+_DATE_SQL = ("CASE WHEN regexp_full_match(CASE WHEN length(transaction_date) < 8 "
+             "THEN lpad(transaction_date, 8, '0') ELSE transaction_date END, '[0-9]{8}') "
+             "THEN CAST(try_strptime(CASE WHEN length(transaction_date) < 8 "
+             "THEN lpad(transaction_date, 8, '0') ELSE transaction_date END, '%m%d%Y') AS DATE) END")
+
+_REASON_SQL = f"""CASE WHEN ({_DATE_SQL}) IS NULL THEN 'bad_date'
+     WHEN dosage_unit IS NULL THEN 'null_dosage_unit'
+     WHEN coalesce(upper(trim(transaction_code)) IN ({", ".join(f"'{c}'" for c in VALID_TRANSACTION_CODES)}), false) = false
+     THEN 'bad_transaction_code' END"""
+
+COMPLETE_ROW_COUNT_SQL = """
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE buyer_dea_no IS NOT NULL AND buyer_state IS NOT NULL
+                        AND buyer_county IS NOT NULL AND transaction_date IS NOT NULL
+                        AND dosage_unit IS NOT NULL AND NOT isnan(dosage_unit)) AS n_complete,
+       CASE WHEN count(*) > 0 THEN n_complete / count(*) END AS complete_share
+FROM shipment_records
+"""
+
+TRANSACTION_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY transaction_id NULLS FIRST, reporter_dea_no NULLS FIRST,
+                               received_at NULLS FIRST, correction_no NULLS FIRST) AS INTEGER)
+           AS position,
+       transaction_id, reporter_dea_no, buyer_dea_no, transaction_code, transaction_date,
+       dosage_unit, received_at
+FROM shipment_records
+ORDER BY position LIMIT 5
+"""
+
+DUPLICATE_RECORD_REPORT_SQL = """
+WITH copies AS (SELECT *, count(*) AS c FROM shipment_records GROUP BY ALL)
+SELECT reporter_dea_no, sum(c) AS n_rows, count(*) FILTER (WHERE c > 1) AS n_duplicate_groups,
+       sum(c - 1) AS n_extra_rows
+FROM copies GROUP BY reporter_dea_no HAVING count(*) FILTER (WHERE c > 1) > 0
+"""
+
+APPLY_RECORD_CORRECTIONS_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT transaction_id, reporter_dea_no, buyer_dea_no, transaction_code, transaction_date,
+       quantity, dosage_unit, corr AS correction_no, received_at
+FROM effective
+"""
+
+CORRECTION_IMPACT_BY_REPORTER_SQL = common.EFFECTIVE_SALES_SQL + """,
+ends AS (
+    SELECT reporter_dea_no, transaction_id,
+           count(DISTINCT v) AS n_versions,
+           arg_max(dosage_unit, (corr, received_at, coalesce(dosage_unit, -1e308))) AS last_units,
+           arg_max(coalesce(upper(trim(action_indicator)) = 'D', false),
+                   (corr, received_at, coalesce(dosage_unit, -1e308))) AS deleted,
+           arg_min(dosage_unit, (corr, received_at, -coalesce(dosage_unit, -1e308))) AS first_units
+    FROM (SELECT DISTINCT *, versions AS v FROM versions) GROUP BY ALL
+)
+SELECT reporter_dea_no, count(*) AS n_transactions, count(*) FILTER (WHERE n_versions > 1)
+           AS n_corrected,
+       count(*) FILTER (WHERE deleted) AS n_deleted, coalesce(sum(first_units), 0.0) AS first_units,
+       coalesce(sum(last_units) FILTER (WHERE NOT deleted), 0.0) AS effective_units
+FROM ends GROUP BY reporter_dea_no
+"""
+
+INGEST_SHIPMENT_RECORDS_SQL = f"""
+SELECT transaction_id, reporter_dea_no, buyer_dea_no, upper(trim(buyer_state)) AS buyer_state,
+       regexp_replace(upper(trim(buyer_county)), '^ST\\.? ', 'SAINT ') AS buyer_county,
+       upper(trim(transaction_code)) AS transaction_code, {_DATE_SQL} AS transaction_date,
+       upper(trim(action_indicator)) AS action_indicator,
+       CASE WHEN regexp_full_match(correction_no, '[0-9]+')
+            THEN TRY_CAST(correction_no AS INTEGER) END AS correction_no,
+       quantity, dosage_unit, received_at
+FROM shipment_records WHERE ({_REASON_SQL}) IS NULL
+"""
+
+SHIPMENT_QUARANTINE_SUMMARY_SQL = f"""
+SELECT reason, count(*) AS n_rows, count(DISTINCT buyer_dea_no) AS n_buyers
+FROM (SELECT buyer_dea_no, {_REASON_SQL} AS reason FROM shipment_records)
+WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+LATE_RECORD_REPORT_SQL = f"""
+WITH lags AS (
+    SELECT CAST(date_trunc('month', CAST(timezone('UTC', received_at) AS DATE)) AS DATE)
+               AS received_month,
+           datediff('day', {_DATE_SQL}, CAST(timezone('UTC', received_at) AS DATE)) AS lag
+    FROM shipment_records
+)
+SELECT received_month, count(*) AS n_records, count(*) FILTER (WHERE lag IS NULL) AS n_undated,
+       count(*) FILTER (WHERE lag > 120) AS n_late, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM lags GROUP BY received_month
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dosewise.functions import (NDC_OPTIONAL_CODES, inventory_sign, ndc_is_valid, norm_text,
+from dosewise.functions import (ACQUISITION_CODES, DISPOSITION_CODES, INVENTORY_CODES,
+                                MISC_CODES, NDC_OPTIONAL_CODES, inventory_sign, ndc_is_valid, norm_text,
                                 transaction_class, unit_dimension, unit_factor)
 from dosewise.operators.corrections import effective_records
 from dosewise.plans import common
@@ -100,3 +101,89 @@ def monthly_national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("trailing_12m_units", F.sum("dosage_units").over(w)).select(
         "year", "month", "n_shipments", "dosage_units", "n_buyers", "n_reporters",
         "trailing_12m_units")
+
+
+# Reference SQL (DuckDB) of the queries above, used by the tests.
+def _in(codes: list[str]) -> str:
+    return ", ".join(f"'{c}'" for c in codes)
+
+
+_CLASS_SQL = f"""CASE WHEN code IN ({_in(INVENTORY_CODES)}) THEN 'INVENTORY'
+     WHEN code IN ({_in(ACQUISITION_CODES)}) THEN 'ACQUISITION'
+     WHEN code IN ({_in(DISPOSITION_CODES)}) THEN 'DISPOSITION'
+     WHEN code IN ({_in(MISC_CODES)}) THEN 'MISCELLANEOUS' ELSE 'UNKNOWN' END"""
+
+_NDC_VALID_SQL = r"coalesce(regexp_full_match(ndc, '[0-9]{9}([0-9]{2}|\*\*)'), false)"
+
+DRUG_INGREDIENT_STATS_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT upper(trim(drug_name)) AS drug, upper(trim(ingredient_name)) AS ingredient,
+       count(*) AS n_shipments, sum(dosage_unit) AS dosage_units,
+       sum(calc_base_wt_in_g) AS base_grams, count(DISTINCT trim(ndc_no)) AS n_products
+FROM all_sales GROUP BY ALL
+"""
+
+TRANSACTION_CLASS_TOTALS_SQL = common.EFFECTIVE_SALES_SQL + f"""
+SELECT {_CLASS_SQL} AS class, code, count(*) AS n_records, sum(quantity) AS quantity,
+       sum(dosage_unit) AS dosage_units
+FROM (SELECT *, upper(trim(transaction_code)) AS code FROM effective) GROUP BY ALL
+"""
+
+REPORTER_INVENTORY_FLOW_SQL = common.EFFECTIVE_SALES_SQL + f""",
+coded AS (SELECT *, upper(trim(transaction_code)) AS code FROM effective)
+SELECT reporter_dea_no, count(*) AS n_records,
+       count(*) FILTER (WHERE {_CLASS_SQL} = 'UNKNOWN') AS n_unknown,
+       coalesce(sum(quantity) FILTER (WHERE code IN ({_in(ACQUISITION_CODES)})), 0.0) AS acquired,
+       coalesce(sum(quantity) FILTER (WHERE code IN ({_in(DISPOSITION_CODES)})), 0.0) AS disposed,
+       acquired - disposed AS net_flow
+FROM coded GROUP BY reporter_dea_no
+"""
+
+NDC_LABELER_ROLLUP_SQL = common.EFFECTIVE_SALES_SQL + f""",
+coded AS (SELECT *, trim(ndc_no) AS ndc FROM effective)
+SELECT substr(ndc, 1, 5) AS labeler, count(*) AS n_records,
+       count(DISTINCT substr(ndc, 6, 4)) AS n_products,
+       count(*) FILTER (WHERE substr(ndc, 10, 2) = '**') AS n_bulk, sum(dosage_unit) AS dosage_units
+FROM coded WHERE {_NDC_VALID_SQL} GROUP BY labeler
+"""
+
+NDC_VALIDITY_REPORT_SQL = f"""
+WITH coded AS (
+    SELECT upper(trim(transaction_code)) AS code, trim(ndc_no) AS ndc FROM shipment_records
+), flags AS (
+    SELECT code, ndc, {_NDC_VALID_SQL} AS valid,
+           (ndc IS NULL OR ndc = '') AND coalesce(code IN ({_in(NDC_OPTIONAL_CODES)}), false)
+               AS missing_ok
+    FROM coded
+)
+SELECT code, count(*) AS n_records, count(*) FILTER (WHERE valid) AS n_valid,
+       count(*) FILTER (WHERE missing_ok) AS n_missing_ok,
+       count(*) FILTER (WHERE NOT valid AND NOT missing_ok) AS n_invalid,
+       count(*) FILTER (WHERE valid AND substr(ndc, 10, 2) = '**') AS n_bulk
+FROM flags GROUP BY code
+"""
+
+QUANTITY_BY_DIMENSION_SQL = common.EFFECTIVE_SALES_SQL + """,
+units AS (SELECT *, upper(trim(unit)) AS u FROM effective)
+SELECT CASE WHEN u IS NULL OR u = '' THEN 'unspecified'
+            WHEN u IN ('1', '2', '3', '4') THEN 'mass_g'
+            WHEN u IN ('5', '6') THEN 'volume_l'
+            WHEN u IN ('D', 'K') THEN 'packages' ELSE 'unknown' END AS dimension,
+       count(*) AS n_records,
+       sum(quantity * CASE u WHEN '1' THEN 1e-6 WHEN '2' THEN 1e-3 WHEN '3' THEN 1.0
+                             WHEN '4' THEN 1000.0 WHEN '5' THEN 1e-3 WHEN '6' THEN 1.0
+                             WHEN 'D' THEN 12.0 WHEN 'K' THEN 1000.0 ELSE 1.0 END) AS total
+FROM units GROUP BY dimension
+"""
+
+MONTHLY_NATIONAL_TREND_SQL = common.EFFECTIVE_SALES_SQL + """,
+per AS (
+    SELECT year, month, count(*) AS n_shipments, coalesce(sum(dosage_unit), 0.0) AS dosage_units,
+           count(DISTINCT buyer_dea_no) AS n_buyers, count(DISTINCT reporter_dea_no) AS n_reporters,
+           year * 12 + month - 1 AS m
+    FROM sales GROUP BY year, month
+)
+SELECT year, month, n_shipments, dosage_units, n_buyers, n_reporters,
+       sum(dosage_units) OVER (ORDER BY m RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+           AS trailing_12m_units
+FROM per
+"""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["shipment_records", "buyer_registry", "pharmacy_locations", "reporter_registry",
@@ -27,12 +29,16 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(v.tolist())
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, list):
-        return tuple(v)
+        return tuple(_norm(x) for x in v)
     try:
         if pd.isna(v):
             return None
