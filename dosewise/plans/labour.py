@@ -120,3 +120,36 @@ LEFT JOIN rates r ON r.series_id = 'LAU' || w.area_code || '03' AND r.year = c.y
      AND r.period = 'M' || lpad(CAST(c.month AS VARCHAR), 2, '0')
 WHERE c.year BETWEEN 2006 AND 2012
 """
+
+_UNEMPLOYMENT_POP_SQL = COUNTY_MONTH_UNEMPLOYMENT_SQL.replace(
+    "SELECT c.state, c.county, c.year, c.month, c.n_shipments, c.dosage_units, w.area_code,\n"
+    "       r.unemployment_rate\nFROM county_months c",
+    ", cmu AS (SELECT c.state, c.county, c.year, c.month, c.n_shipments, c.dosage_units,"
+    " w.area_code, r.unemployment_rate\nFROM county_months c", 1).rstrip() + """)
+, rows AS (
+    SELECT u.*, p.population,
+           CASE WHEN p.population <> 0 THEN u.dosage_units / p.population END AS pills_per_capita
+    FROM cmu u JOIN typed_county_pop p
+      ON p.state = u.state AND p.county_name = u.county AND p.year = u.year
+)
+"""
+
+SHIPMENT_UNEMPLOYMENT_CORRELATION_SQL = _UNEMPLOYMENT_POP_SQL + "\nUNION ALL\n".join(
+    f"""SELECT '{v}' AS variable, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0
+            THEN covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)) END AS correlation
+FROM (SELECT CAST({v} AS DOUBLE) AS x, unemployment_rate AS y FROM rows
+      WHERE {v} IS NOT NULL AND NOT isnan({v}) AND unemployment_rate IS NOT NULL
+        AND NOT isnan(unemployment_rate))"""
+    for v in ("dosage_units", "pills_per_capita", "n_shipments"))
+
+UNEMPLOYMENT_RATE_REGRESSION_SQL = _UNEMPLOYMENT_POP_SQL + """
+, xy AS (
+    SELECT unemployment_rate AS x, pills_per_capita AS y FROM rows
+    WHERE pills_per_capita IS NOT NULL AND NOT isnan(pills_per_capita)
+      AND unemployment_rate IS NOT NULL AND NOT isnan(unemployment_rate)
+), line AS (SELECT regr_intercept(y, x) AS a, regr_slope(y, x) AS b, corr(x, y) ^ 2 AS r2 FROM xy)
+SELECT count(*) AS n_rows, any_value(a) AS intercept, any_value(b) AS slope, any_value(r2) AS r2,
+       sqrt(avg((y - (a + b * x)) ^ 2)) AS rmse
+FROM xy, line
+"""

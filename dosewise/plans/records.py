@@ -14,6 +14,7 @@ from dosewise.operators import corrections
 from dosewise.operators.corrections import row_fingerprint
 from dosewise.plans import common
 from dosewise.session import scratch_path
+from dosewise.sources import SHIPMENT_FIELDS
 
 DEFAULT_COMPLETE_COLUMNS = ["buyer_dea_no", "buyer_state", "buyer_county",
                             "transaction_date", "dosage_unit"]
@@ -272,3 +273,11 @@ SELECT received_month, count(*) AS n_records, count(*) FILTER (WHERE lag IS NULL
        count(*) FILTER (WHERE lag > 120) AS n_late, CAST(max(lag) AS INTEGER) AS max_lag_days
 FROM lags GROUP BY received_month
 """
+
+# Generated from the record layout: one SELECT per column.
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE {name} IS NULL"
+    + (f" OR isnan({name})" if kind == "double" else "") + ") AS n_null, "
+    f"CASE WHEN count(*) > 0 THEN n_null / count(*) END AS null_share FROM shipment_records"
+    for name, kind in SHIPMENT_FIELDS)
