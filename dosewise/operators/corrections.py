@@ -6,8 +6,9 @@ increasing correction numbers; the same line is also sometimes sent twice.
 
 The effective version of a transaction is its row with the greatest correction
 number (null or non-digit text counts as 0), then the latest ``received_at``,
-then the greatest ``dosage_unit`` (nulls lowest); remaining ties are broken
-by a fixed column order so results are repeatable. A transaction whose
+then the greatest ``dosage_unit`` (nulls lowest); remaining ties between
+different rows prefer non-null values in a fixed list of columns, so results
+are repeatable. A transaction whose
 effective version is a delete yields no row.
 
 Identical repeated rows need no separate ``dropDuplicates``: copies cannot
@@ -28,9 +29,16 @@ from dosewise.functions import correction_number, norm_text
 TRANSACTION_KEY = ["reporter_dea_no", "transaction_id"]
 
 # Columns the version order itself reads.
-_ORDER_COLUMNS = ["correction_no", "received_at", "dosage_unit",
-                  "action_indicator", "transaction_code", "transaction_date",
-                  "buyer_dea_no"]
+_ORDER_COLUMNS = ["correction_no", "received_at", "dosage_unit", "transaction_code",
+                  "transaction_date", "buyer_dea_no", "buyer_state", "buyer_county",
+                  "action_indicator"]
+
+# Final tie-break between different rows that agree on correction number,
+# arrival and pills: prefer non-null values in these columns, in this order.
+# Only columns that nearly every analysis reads anyway are used, so the rule
+# does not widen the scan of the records.
+TIE_BREAK_COLUMNS = ["transaction_code", "transaction_date", "buyer_dea_no", "buyer_state",
+                     "buyer_county", "action_indicator"]
 
 # The columns of the effective-record table.
 EFFECTIVE_COLUMNS = ["transaction_id", "reporter_dea_no", "buyer_dea_no",
@@ -50,11 +58,8 @@ def version_order(latest_first: bool = True) -> list[Column]:
         head = [corr.desc(), received.desc()]
     else:
         head = [corr.asc(), received.asc()]
-    tail = [F.col("dosage_unit").desc_nulls_last(),
-            F.col("action_indicator").asc_nulls_first(),
-            F.col("transaction_code").asc_nulls_first(),
-            F.col("transaction_date").asc_nulls_first(),
-            F.col("buyer_dea_no").asc_nulls_first()]
+    tail = [F.col("dosage_unit").desc_nulls_last()]
+    tail += [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]
     return head + tail
 
 
@@ -123,9 +128,7 @@ def correction_impact(records: DataFrame) -> DataFrame:
     Distinct versions are counted by whole-row fingerprint, so only hashes,
     not whole rows, travel through the shuffle.
     """
-    base = records.select(*TRANSACTION_KEY, "correction_no", "received_at",
-                          "dosage_unit", "action_indicator", "transaction_code",
-                          "transaction_date", "buyer_dea_no",
+    base = records.select(*_unique(TRANSACTION_KEY + _ORDER_COLUMNS),
                           F.struct(*row_fingerprint(records)).alias("_row"))
     w_last = Window.partitionBy(*TRANSACTION_KEY).orderBy(*version_order(True))
     w_first = Window.partitionBy(*TRANSACTION_KEY).orderBy(*version_order(False))

@@ -229,20 +229,31 @@ FROM effective
 """
 
 CORRECTION_IMPACT_BY_REPORTER_SQL = common.EFFECTIVE_SALES_SQL + """,
+distinct_versions AS (SELECT DISTINCT * FROM versions),
 ends AS (
-    SELECT reporter_dea_no, transaction_id,
-           count(DISTINCT v) AS n_versions,
-           arg_max(dosage_unit, (corr, received_at, coalesce(dosage_unit, -1e308))) AS last_units,
-           arg_max(coalesce(upper(trim(action_indicator)) = 'D', false),
-                   (corr, received_at, coalesce(dosage_unit, -1e308))) AS deleted,
-           arg_min(dosage_unit, (corr, received_at, -coalesce(dosage_unit, -1e308))) AS first_units
-    FROM (SELECT DISTINCT *, versions AS v FROM versions) GROUP BY ALL
+    SELECT *,
+           row_number() OVER (PARTITION BY reporter_dea_no, transaction_id
+               ORDER BY corr ASC, received_at ASC, dosage_unit DESC NULLS LAST,
+                        transaction_code ASC NULLS LAST, transaction_date ASC NULLS LAST,
+                        buyer_dea_no ASC NULLS LAST, buyer_state ASC NULLS LAST,
+                        buyer_county ASC NULLS LAST, action_indicator ASC NULLS LAST) AS first_rn,
+           count(*) OVER (PARTITION BY reporter_dea_no, transaction_id) AS n_versions
+    FROM distinct_versions
+), per_txn AS (
+    SELECT e.reporter_dea_no, e.transaction_id, any_value(e.n_versions) AS n_versions,
+           any_value(e.dosage_unit) FILTER (WHERE e.first_rn = 1) AS first_units,
+           any_value(r.dosage_unit) AS last_units,
+           any_value(coalesce(upper(trim(r.action_indicator)) = 'D', false)) AS deleted
+    FROM ends e JOIN ranked r ON r.reporter_dea_no = e.reporter_dea_no
+                              AND r.transaction_id = e.transaction_id AND r.rn = 1
+    GROUP BY e.reporter_dea_no, e.transaction_id
 )
-SELECT reporter_dea_no, count(*) AS n_transactions, count(*) FILTER (WHERE n_versions > 1)
-           AS n_corrected,
-       count(*) FILTER (WHERE deleted) AS n_deleted, coalesce(sum(first_units), 0.0) AS first_units,
+SELECT reporter_dea_no, count(*) AS n_transactions,
+       count(*) FILTER (WHERE n_versions > 1) AS n_corrected,
+       count(*) FILTER (WHERE deleted) AS n_deleted,
+       coalesce(sum(first_units), 0.0) AS first_units,
        coalesce(sum(last_units) FILTER (WHERE NOT deleted), 0.0) AS effective_units
-FROM ends GROUP BY reporter_dea_no
+FROM per_txn GROUP BY reporter_dea_no
 """
 
 INGEST_SHIPMENT_RECORDS_SQL = f"""
