@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from dosewise.operators import corrections
 from dosewise.plans import buyers, counties, labour, locations, records, states, transactions
 
 LAZY_QUERIES = [
@@ -41,7 +42,8 @@ def test_record_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(states.total_dosage_units(spark, sf001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
     widest = max(len(s.split(",")) for s in schemas)
-    assert widest <= 10, schemas
+    # The transaction key and the version order columns, not all 43 fields.
+    assert widest <= 2 + len(corrections._ORDER_COLUMNS), schemas
 
 
 def test_substring_match_loops_over_distinct_names_only(spark, sf001):
