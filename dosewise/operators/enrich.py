@@ -75,44 +75,50 @@ def county_areas(areas: DataFrame, area_type: str = "F") -> DataFrame:
                     area_key_name("area_name").alias("key_name")))
 
 
-def substring_area_matches(counties: DataFrame, areas: DataFrame,
-                           within_state: bool = False) -> DataFrame:
-    """Pairs of (state, county) and type-F areas whose upper-cased name
-    contains the county as a literal substring.
-
-    The nested-loop comparison runs on distinct county names only, never on
-    fact rows; the pairs are then equi-joined back to the facts. With
-    ``within_state`` the area's state must equal the county's state.
+def distinct_counties(facts: DataFrame) -> DataFrame:
+    """Distinct non-null (state, county) of a fact table."""
+    return facts.where(F.col("county").isNotNull()).select("state", "county").distinct()
+
+
+def match_areas_by_substring(facts: DataFrame, areas: DataFrame,
+                             within_state: bool = False) -> DataFrame:
+    """Every fact row times every type-F area whose upper-cased name contains
+    its county as a literal substring (state not compared unless
+    ``within_state``, then the area's state must equal the row's state).
+
+    ``facts`` must already be aggregated to county grain or coarser, such as
+    county-months: their size is then bounded by counties x months whatever
+    the record volume, so the broadcast nested loop against the (fixed) area
+    list stays small, and the facts are computed once rather than a second
+    time for a list of distinct names.
     """
-    names = counties.select("state", "county").where(F.col("county").isNotNull()).distinct()
     cand = broadcast_if_small(county_areas(areas).select(
         "area_code", "area_name", "upper_name", "area_state"))
-    cond = F.col("upper_name").contains(F.col("county"))
+    cond = F.col("county").isNotNull() & F.col("upper_name").contains(F.col("county"))
     if within_state:
         cond = cond & (F.col("area_state") == F.col("state"))
-    return names.join(cand, cond, "inner").select("state", "county", "area_code", "area_name")
+    return facts.join(cand, cond, "inner").drop("upper_name", "area_state")
 
 
-def match_areas_by_substring(facts: DataFrame, areas: DataFrame,
-                             within_state: bool = False) -> DataFrame:
-    """Every fact row times every area whose name contains its county."""
-    pairs = substring_area_matches(facts, areas, within_state)
-    return facts.join(pairs, ["state", "county"], "inner")
+def areas_by_name(areas: DataFrame) -> DataFrame:
+    """County areas keyed by (state, normalised name): the smallest area code
+    and the number of areas sharing the key. Bounded by the number of
+    counties, so it is broadcast to the facts."""
+    return (county_areas(areas)
+            .where(F.col("area_state").isNotNull() & F.col("key_name").isNotNull())
+            .groupBy(F.col("area_state").alias("state"), F.col("key_name").alias("county"))
+            .agg(F.min("area_code").alias("area_code"),
+                 F.count("area_code").cast("int").alias("n_candidates")))
 
 
 def area_crosswalk(counties: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per distinct (state, county): the equal-name area within the
     state (smallest code when several) and the number of candidates."""
-    names = (counties.select("state", "county")
-             .where(F.col("state").isNotNull() & F.col("county").isNotNull())
-             .distinct())
-    keyed = broadcast_if_small(county_areas(areas).select(
-        F.col("area_state").alias("state"), F.col("key_name").alias("county"),
-        "area_code"))
+    names = distinct_counties(counties.where(F.col("state").isNotNull()))
+    keyed = broadcast_if_small(areas_by_name(areas))
     return (names.join(keyed, ["state", "county"], "left")
-            .groupBy("state", "county")
-            .agg(F.min("area_code").alias("area_code"),
-                 F.count("area_code").cast("int").alias("n_candidates")))
+            .select("state", "county", "area_code",
+                    F.coalesce(F.col("n_candidates"), F.lit(0)).alias("n_candidates")))
 
 
 def join_locations(facts: DataFrame, locations: DataFrame) -> DataFrame:

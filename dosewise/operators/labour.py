@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.functions import text_to_double
-from dosewise.operators.enrich import area_crosswalk, broadcast_if_small, county_areas
+from dosewise.operators.enrich import areas_by_name, broadcast_if_small, county_areas
 
 UNEMPLOYMENT_RATE = "03"
 
@@ -69,9 +69,11 @@ def attach_unemployment(county_months: DataFrame, series: DataFrame,
                         measure: str = UNEMPLOYMENT_RATE) -> DataFrame:
     """County-months with ``area_code`` and ``unemployment_rate`` (left join).
 
-    The area comes from the normalised-name crosswalk within the state.
+    The area comes from the normalised-name crosswalk within the state: a
+    broadcast of the areas keyed by (state, name), so the facts are joined
+    once and never reduced to distinct names first.
     """
-    walk = area_crosswalk(county_months, areas).select("state", "county", "area_code")
+    walk = broadcast_if_small(areas_by_name(areas).select("state", "county", "area_code"))
     with_area = county_months.join(walk, ["state", "county"], "left")
     rates = (series.select(F.trim("series_id").alias("series_id"), "year", "period",
                            text_to_double("value").alias("unemployment_rate"))

@@ -19,7 +19,6 @@ from dosewise.sources import SHIPMENT_FIELDS
 DEFAULT_COMPLETE_COLUMNS = ["buyer_dea_no", "buyer_state", "buyer_county",
                             "transaction_date", "dosage_unit"]
 LATE_AFTER_DAYS = 120
-EFFECTIVE_BUCKETS = 64
 
 
 def _missing(df: DataFrame, name: str) -> F.Column:
@@ -80,12 +79,17 @@ def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("n_duplicate_groups") > 0))
 
 
-def write_keyed_effective(df: DataFrame, path: str, buckets: int = EFFECTIVE_BUCKETS) -> str:
+def write_keyed_effective(df: DataFrame, path: str, buckets: int | None = None) -> str:
     """Write effective records bucketed and sorted by (reporter, transaction).
 
-    Registered as a catalog table, later joins and lookups on the key reuse
-    the bucketing instead of shuffling. Returns the table name.
+    Registered as a catalog table, later joins, lookups and version merges on
+    the key reuse the bucketing instead of shuffling. By default there are as
+    many buckets as shuffle partitions: the rows arrive hash-partitioned on
+    the same key by the same hash, so each task writes about one file rather
+    than one per bucket. Returns the table name.
     """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     name = f"effective_records_{uuid.uuid4().hex[:10]}"
     (df.write.mode("overwrite").format("parquet")
      .bucketBy(buckets, *corrections.TRANSACTION_KEY)

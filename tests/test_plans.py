@@ -46,10 +46,10 @@ def test_record_scan_reads_only_needed_columns(spark, sf001):
     assert widest <= 2 + len(corrections._ORDER_COLUMNS), schemas
 
 
-def test_substring_match_loops_over_distinct_names_only(spark, sf001):
+def test_substring_match_loops_over_aggregated_rows_only(spark, sf001):
     text = plan_text(counties.county_area_substring_match(spark, sf001))
     # The nested loop's build side is the broadcast list of areas; the loop
-    # itself runs over the aggregated distinct (state, county) names.
+    # itself runs over aggregated county-months, never over raw records.
     assert "BroadcastNestedLoopJoin" in text
     loop = text.split("BroadcastNestedLoopJoin", 1)[1]
     assert "HashAggregate" in loop
