@@ -75,6 +75,20 @@ def moments(df: DataFrame, features: list[str], label: str) -> dict:
     return {"n": n, "mean": mean, "cov": cov}
 
 
+def _solve_scaled(C: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Solve ``C b = c`` after scaling to unit diagonal.
+
+    Features of very different spread (ZIP codes beside 0/1 indicators) make
+    ``C`` badly scaled; solving in correlation scale and scaling back keeps
+    the coefficients accurate. Least squares (minimum norm) covers
+    collinear features.
+    """
+    scale = np.sqrt(np.diag(C))
+    scale = np.where(scale > 0, scale, 1.0)
+    bs = np.linalg.lstsq(C / np.outer(scale, scale), c / scale, rcond=None)[0]
+    return bs / scale
+
+
 def fit_least_squares(df: DataFrame, features: list[str], label: str,
                       reg_param: float = 0.0) -> LinearFit:
     """Linear least squares with intercept (ridge when ``reg_param`` > 0).
@@ -94,7 +108,7 @@ def fit_least_squares(df: DataFrame, features: list[str], label: str,
             C = C + (reg_param / y_std) * np.diag(np.diag(C))
     if k and np.allclose(C, 0.0):
         return LinearFit(features, [None] * k, None, m["n"])
-    b = np.linalg.lstsq(C, c, rcond=None)[0] if k else np.zeros(0)
+    b = _solve_scaled(C, c) if k else np.zeros(0)
     intercept = float(mean[k] - b @ mean[:k])
     return LinearFit(features, [float(x) for x in b], intercept, m["n"],
                      {"mean": mean, "cov": cov})

@@ -21,10 +21,14 @@ def buyer_month_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_detail_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of buyer-month pills on business type (one-hot, the
-    alphabetically last type as baseline), ZIP and month."""
-    months = (common.sales(spark, data_dir)
-              .groupBy("buyer_dea_no", "month")
-              .agg(F.sum("dosage_unit").alias("dosage_units")))
+    alphabetically last type as baseline), ZIP and month.
+
+    Rows are the buyer-month totals of every year (one row per buyer, year
+    and month) joined to the buyer registry; a buyer listed twice counts
+    twice. The design is small (a few business types, ZIP, month), so the
+    fit is one aggregation of moments.
+    """
+    months = common.buyer_months(spark, data_dir)
     joined = enrich.join_buyer_details(months, common.buyers(spark, data_dir))
     zip5 = F.substring(F.trim("buyer_zip"), 1, 5)
     rows = joined.select("buyer_bus_act", "buyer_city", "buyer_state", "month", "dosage_units",

@@ -45,7 +45,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     a local-mode session without the setting gets a fresh temporary folder,
     so that tests and single-machine runs work unconfigured.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no context to ask or set.
+        current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder on shared storage")
+        return current
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         if not sc.getCheckpointDir():
