@@ -195,7 +195,7 @@ def buyer_volume_clusters(spark: SparkSession, data_dir: str, k: int = 3,
     return result.assignments.select("buyer_dea_no", *BUYER_VOLUME_FEATURES, "cluster")
 
 
-# Reference SQL (DuckDB) of the queries above, used by the tests.
+# Check SQL (DuckDB) stating what the queries above return; the tests compare.
 BUYER_MONTH_DETAILS_SQL = common.EFFECTIVE_SALES_SQL + """,
 months AS (SELECT buyer_dea_no, year, month, sum(dosage_unit) AS dosage_units FROM sales
            GROUP BY ALL)

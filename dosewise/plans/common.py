@@ -115,7 +115,7 @@ def pharmacy_points(spark: SparkSession, data_dir: str, year: int = 2012) -> Dat
     return drop_incomplete(joined, ["dosage_units", "lat", "lon"])
 
 
-# Reference SQL (DuckDB, over the tables registered as views under their
+# Check SQL (DuckDB, over the tables registered as views under their
 # names) of the shared inputs, used to check the Spark jobs: effective
 # records, then sales with normalised geography and parsed dates.
 # ``all_sales`` keeps undated sales; ``sales`` only those whose date parses.

@@ -117,7 +117,7 @@ def approx_distinct_buyers_by_county(spark: SparkSession, data_dir: str,
                  F.approx_count_distinct("buyer_dea_no", rsd).alias("approx_buyers")))
 
 
-# Reference SQL (DuckDB) of the queries above, used by the tests.
+# Check SQL (DuckDB) stating what the queries above return; the tests compare.
 _NORM_COUNTY_SQL = r"regexp_replace(upper(trim(buyer_county)), '^ST\.? ', 'SAINT ')"
 
 COUNTY_POPULATION_TYPED_SQL = common.EFFECTIVE_SALES_SQL + """

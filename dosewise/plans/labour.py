@@ -73,7 +73,7 @@ def unemployment_rate_regression(spark: SparkSession, data_dir: str) -> DataFram
         F.sqrt(F.avg(F.pow(F.col("pills_per_capita") - pred, 2))).alias("rmse"))
 
 
-# Reference SQL (DuckDB) of the queries above, used by the tests.
+# Check SQL (DuckDB) stating what the queries above return; the tests compare.
 LABOUR_SERIES_PARSED_SQL = """
 SELECT trim(series_id) AS series_id, substr(trim(series_id), 4, 15) AS area_code,
        substr(trim(series_id), 19, 2) AS measure, year, period,

@@ -119,7 +119,7 @@ def actual_vs_predicted_by_account(spark: SparkSession, data_dir: str,
                        (F.col("dosage_units") - pred).alias("residual"))
 
 
-# Reference SQL (DuckDB) of the queries above, used by the tests.
+# Check SQL (DuckDB) stating what the queries above return; the tests compare.
 _POINTS_SQL = common.EFFECTIVE_SALES_SQL + """,
 buyer_months AS (
     SELECT buyer_dea_no, year, month, sum(dosage_unit) AS dosage_units

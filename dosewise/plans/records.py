@@ -189,7 +189,7 @@ def late_record_report(spark: SparkSession, data_dir: str,
                  F.max("lag").cast("int").alias("max_lag_days")))
 
 
-# Reference SQL (DuckDB) of the queries above, used by the tests.
+# Check SQL (DuckDB) stating what the queries above return; the tests compare.
 _DATE_SQL = ("CASE WHEN regexp_full_match(CASE WHEN length(transaction_date) < 8 "
              "THEN lpad(transaction_date, 8, '0') ELSE transaction_date END, '[0-9]{8}') "
              "THEN CAST(try_strptime(CASE WHEN length(transaction_date) < 8 "

@@ -49,7 +49,7 @@ def build_county_monthly(spark: SparkSession, data_dir: str,
                     ["state", "county", "year", "month", "n_shipments", "dosage_unit"])
 
 
-# Reference SQL (DuckDB) of the rollup tables, used by the tests.
+# Check SQL (DuckDB) stating what the rollup tables hold; the tests compare.
 BUILD_BUYER_ANNUAL_SQL = common.EFFECTIVE_SALES_SQL + """
 SELECT buyer_dea_no, state, year, sum(dosage_unit) AS dosage_unit, count(*) AS n_records
 FROM sales GROUP BY buyer_dea_no, state, year

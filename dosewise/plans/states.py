@@ -144,7 +144,7 @@ def mme_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
                                       F.col("population").cast("double")).alias("mme_per_capita"))
 
 
-# Reference SQL (DuckDB) of the queries above, used by the tests.
+# Check SQL (DuckDB) stating what the queries above return; the tests compare.
 TOTAL_DOSAGE_UNITS_SQL = common.EFFECTIVE_SALES_SQL + """
 SELECT sum(dosage_unit) AS total_dosage_units, count(*) AS n_shipments,
        count(DISTINCT buyer_dea_no) AS n_buyers

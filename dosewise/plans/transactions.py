@@ -103,7 +103,7 @@ def monthly_national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "trailing_12m_units")
 
 
-# Reference SQL (DuckDB) of the queries above, used by the tests.
+# Check SQL (DuckDB) stating what the queries above return; the tests compare.
 def _in(codes: list[str]) -> str:
     return ", ".join(f"'{c}'" for c in codes)
 
