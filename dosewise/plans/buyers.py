@@ -157,6 +157,21 @@ def reporter_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.try_divide(F.col("dosage_units"), total).alias("share"))
 
 
+def reporter_state_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concentration of each state's supply per year: the Herfindahl-Hirschman
+    index of distributor families' shares of pills (1.0 when one family ships
+    everything), the number of families and the largest family's share."""
+    shares = reporter_market_share(spark, data_dir)
+    w = Window.partitionBy("state", "year").orderBy(F.col("dosage_units").desc(),
+                                                    F.col("family").asc_nulls_last())
+    ranked = shares.withColumn("_pos", F.row_number().over(w))
+    return (ranked.groupBy("state", "year")
+            .agg(F.count(F.lit(1)).alias("n_families"),
+                 F.sum(F.pow("share", 2)).alias("hhi"),
+                 F.max(F.when(F.col("_pos") == 1, F.col("family"))).alias("top_family"),
+                 F.max(F.when(F.col("_pos") == 1, F.col("share"))).alias("top_share")))
+
+
 def approx_dosage_quantiles_by_bus_act(spark: SparkSession, data_dir: str,
                                        accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of pills per shipment by
@@ -283,3 +298,15 @@ SELECT state, year, family, dosage_units, n_reporters,
             THEN dosage_units / sum(dosage_units) OVER (PARTITION BY state, year) END AS share
 FROM per
 """
+
+REPORTER_STATE_CONCENTRATION_SQL = ("WITH shares AS (" + REPORTER_MARKET_SHARE_SQL.strip() + """
+), ranked_shares AS (
+    SELECT *, row_number() OVER (PARTITION BY state, year
+                                 ORDER BY dosage_units DESC, family ASC NULLS LAST) AS pos
+    FROM shares
+)
+SELECT state, year, count(*) AS n_families, sum(share ^ 2) AS hhi,
+       max(family) FILTER (WHERE pos = 1) AS top_family,
+       max(share) FILTER (WHERE pos = 1) AS top_share
+FROM ranked_shares GROUP BY state, year
+""")

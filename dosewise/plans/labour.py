@@ -42,6 +42,39 @@ def county_month_unemployment(spark: SparkSession, data_dir: str,
                       "dosage_units", "area_code", "unemployment_rate")
 
 
+UNEMPLOYMENT_LAGS = (0, 1, 3, 6)
+
+
+def county_unemployment_lagged(spark: SparkSession, data_dir: str,
+                               lags: tuple[int, ...] = UNEMPLOYMENT_LAGS) -> DataFrame:
+    """County-month pills beside the county's unemployment rate 0, 1, 3 and 6
+    months earlier, to see whether shipments follow labour-market changes.
+
+    Each county-month is paired with its lagged calendar months in one
+    equi-join on (area, month index) against the monthly rates, then folded
+    back to one row per county-month.
+    """
+    months = labour.filter_year_range(common.county_months(spark, data_dir), 2006, 2012,
+                                      inclusive=True)
+    walk = enrich.broadcast_if_small(
+        enrich.areas_by_name(common.labour_areas(spark, data_dir)).select(
+            "state", "county", "area_code"))
+    with_area = months.join(walk, ["state", "county"], "left").withColumn(
+        "_m", F.col("year") * 12 + F.col("month") - 1)
+    rates = (labour.county_rate_series(common.labour_series(spark, data_dir),
+                                       common.labour_areas(spark, data_dir))
+             .where(F.col("month").isNotNull())
+             .select("area_code", (F.col("year") * 12 + F.col("month") - 1).alias("_rm"),
+                     F.col("value").alias("_rate")))
+    paired = (with_area.withColumn("_lag", F.explode(F.array(*[F.lit(k) for k in lags])))
+              .withColumn("_rm", F.col("_m") - F.col("_lag")))
+    joined = paired.join(rates, ["area_code", "_rm"], "left")
+    keys = ["state", "county", "year", "month", "dosage_units", "area_code"]
+    return (joined.groupBy(*keys)
+            .agg(*[F.max(F.when(F.col("_lag") == k, F.col("_rate"))).alias(f"rate_lag{k}")
+                   for k in lags]))
+
+
 def _unemployment_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = county_month_unemployment(spark, data_dir)
     joined = enrich.join_county_population(
@@ -153,3 +186,28 @@ SELECT count(*) AS n_rows, any_value(a) AS intercept, any_value(b) AS slope, any
        sqrt(avg((y - (a + b * x)) ^ 2)) AS rmse
 FROM xy, line
 """
+
+COUNTY_UNEMPLOYMENT_LAGGED_SQL = common.EFFECTIVE_SALES_SQL + """,
+walk AS (SELECT area_state AS state, key_name AS county, min(area_code) AS area_code
+         FROM f_areas GROUP BY 1, 2),
+cm AS (
+    SELECT c.state, c.county, c.year, c.month, c.dosage_units, w.area_code,
+           c.year * 12 + c.month - 1 AS m
+    FROM county_months c
+    LEFT JOIN walk w ON w.state = c.state AND w.county = c.county
+    WHERE c.year BETWEEN 2006 AND 2012
+), rates AS (
+    SELECT substr(trim(series_id), 4, 15) AS area_code,
+           year * 12 + CAST(substr(period, 2, 2) AS INTEGER) - 1 AS rm,
+           TRY_CAST(trim(value) AS DOUBLE) AS rate
+    FROM labour_series
+    WHERE regexp_full_match(period, 'M(0[1-9]|1[0-2])') AND length(trim(series_id)) = 20
+      AND starts_with(trim(series_id), 'LAU') AND substr(trim(series_id), 19, 2) = '03'
+)
+SELECT cm.state, cm.county, cm.year, cm.month, cm.dosage_units, cm.area_code,
+       (SELECT rate FROM rates r WHERE r.area_code = cm.area_code AND r.rm = cm.m) AS rate_lag0,
+       (SELECT rate FROM rates r WHERE r.area_code = cm.area_code AND r.rm = cm.m - 1) AS rate_lag1,
+       (SELECT rate FROM rates r WHERE r.area_code = cm.area_code AND r.rm = cm.m - 3) AS rate_lag3,
+       (SELECT rate FROM rates r WHERE r.area_code = cm.area_code AND r.rm = cm.m - 6) AS rate_lag6
+FROM cm
+"""
