@@ -180,7 +180,7 @@ def pearson(df: DataFrame, target: str, variables: list[str]) -> DataFrame:
         n = F.count(xs)
         vx, vy = F.var_pop(xs), F.var_pop(ys)
         corr = F.when((n >= 2) & (vx > 0) & (vy > 0),
-                      F.covar_pop(xs, ys) / F.sqrt(vx * vy))
+                      F.try_divide(F.covar_pop(xs, ys), F.sqrt(vx * vy)))
         stats.append(F.struct(F.lit(v).alias("variable"), n.alias("n"),
                               corr.alias("correlation")))
     return df.agg(F.array(*stats).alias("s")).select(F.inline("s"))

@@ -94,7 +94,7 @@ def state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     weighted = F.col("n_buyer_years") * F.col("population").cast("double")
     return (joined.groupBy("state")
             .agg(F.sum("units").alias("dosage_units"),
-                 (F.sum(weighted) / F.sum("n_buyer_years")).alias("avg_population"))
+                 F.try_divide(F.sum(weighted), F.sum("n_buyer_years")).alias("avg_population"))
             .withColumn("pills_per_capita",
                         F.try_divide(F.col("dosage_units"), F.col("avg_population"))))
 

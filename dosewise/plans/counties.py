@@ -99,7 +99,7 @@ def county_outlier_months(spark: SparkSession, data_dir: str,
     stats = (months.withColumn("mean", F.avg("units").over(w))
              .withColumn("_sd", F.stddev_pop("units").over(w))
              .withColumn("_n", F.count(F.lit(1)).over(w)))
-    scored = stats.withColumn("z", (F.col("units") - F.col("mean")) / F.col("_sd"))
+    scored = stats.withColumn("z", F.try_divide(F.col("units") - F.col("mean"), F.col("_sd")))
     return (scored.where((F.col("_n") >= min_months) & (F.col("_sd") > 0)
                          & (F.col("z") > threshold))
             .select("state", "county", "year", "month", "units", "mean", "z"))

@@ -88,3 +88,23 @@ def test_approx_quantiles_within_rank_bound(spark, sf001):
         for q, ans in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert (v < ans).sum() <= (q + 0.01) * len(v)
             assert (v <= ans).sum() >= (q - 0.01) * len(v)
+
+
+def test_population_ridge_matches_the_closed_form(spark, sf001):
+    rows = duckdb_frame(sf001, models._FEATURE_ROWS_SQL + """
+        SELECT CAST(year AS DOUBLE) AS year, population, dosage_units,
+               CAST(n_shipments AS DOUBLE) AS n_shipments FROM feature_rows""")
+    for query, feats in ((models.population_ridge_regression, models.FEATURES),
+                         (models.population_regression_without_label,
+                          ["year", "population", "n_shipments"])):
+        x = rows[feats].to_numpy()
+        y = rows["dosage_units"].to_numpy()
+        C = np.cov(x, rowvar=False, bias=True)
+        c = np.array([np.cov(x[:, i], y, bias=True)[0, 1] for i in range(len(feats))])
+        b = np.linalg.solve(C + 0.5 / y.std() * np.diag(np.diag(C)), c)
+        a = y.mean() - b @ x.mean(axis=0)
+        got = query(spark, sf001).first()
+        assert got.n_rows == len(y)
+        assert list(got.coefficients) == pytest.approx(list(b), rel=1e-6)
+        assert got.intercept == pytest.approx(a, rel=1e-6)
+        assert got.rmse == pytest.approx(np.sqrt(np.mean((y - a - x @ b) ** 2)), rel=1e-6)
