@@ -9,6 +9,7 @@ from dosewise.functions import norm_text
 from dosewise.operators import enrich
 from dosewise.operators.models import drop_incomplete, fit_least_squares, kmeans_clusters, scale_columns
 from dosewise.plans import common
+from dosewise.session import materialize
 
 
 def buyer_month_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +205,7 @@ def buyer_volume_clusters(spark: SparkSession, data_dir: str, k: int = 3,
                  .agg(F.avg("units").alias("mean_monthly_units"),
                       F.avg("n").alias("shipments_per_month"),
                       F.count(F.lit(1)).cast("double").alias("active_months")))
-    scaled = scale_columns(per_buyer, BUYER_VOLUME_FEATURES)
+    scaled = scale_columns(materialize(per_buyer), BUYER_VOLUME_FEATURES)
     result = kmeans_clusters(scaled, ["scaled_" + c for c in BUYER_VOLUME_FEATURES],
                              k=k, seed=seed)
     return result.assignments.select("buyer_dea_no", *BUYER_VOLUME_FEATURES, "cluster")

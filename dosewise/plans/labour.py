@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dosewise.operators import enrich, labour
 from dosewise.operators.models import drop_incomplete, fit_least_squares, pearson
 from dosewise.plans import common
+from dosewise.session import materialize
 
 
 def labour_series_parsed(spark: SparkSession, data_dir: str,
@@ -93,8 +94,8 @@ def shipment_unemployment_correlation(spark: SparkSession, data_dir: str) -> Dat
 
 def unemployment_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of pills per resident on the unemployment rate."""
-    rows = drop_incomplete(_unemployment_with_population(spark, data_dir),
-                           ["pills_per_capita", "unemployment_rate"])
+    rows = materialize(drop_incomplete(_unemployment_with_population(spark, data_dir),
+                                       ["pills_per_capita", "unemployment_rate"]))
     fit = fit_least_squares(rows, ["unemployment_rate"], "pills_per_capita")
     slope = fit.coefficients[0]
     pred = fit.prediction()

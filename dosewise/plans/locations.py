@@ -9,6 +9,7 @@ from dosewise.functions import norm_text
 from dosewise.operators import enrich
 from dosewise.operators.models import fit_least_squares
 from dosewise.plans import common
+from dosewise.session import materialize
 
 # Marker size of a map point: a floor of 1 plus a slope per pill.
 MARKER_SLOPE = 0.000053
@@ -91,7 +92,7 @@ def pharmacy_location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _location_fit(spark: SparkSession, data_dir: str, year: int):
-    rows = common.pharmacy_points(spark, data_dir, year)
+    rows = materialize(common.pharmacy_points(spark, data_dir, year))
     fit = fit_least_squares(rows, ["lat", "lon"], "dosage_units")
     return rows, fit
 

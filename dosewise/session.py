@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job here benefits from. Adaptive execution re-plans
 # joins from runtime sizes (broadcast when a side turns out small, sort-merge
@@ -71,3 +71,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint folder for one run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/dosewise/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    For small, model-grain tables that several passes read (a deviation pass,
+    a fit, the scored output): the expensive pipeline behind them runs once,
+    and the lineage is cut, so a lost executor does not replay it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
