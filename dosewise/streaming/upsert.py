@@ -8,10 +8,11 @@ Each micro-batch (``foreachBatch``) is merged into tables stored as Parquet:
   after a delete can never bring the transaction back; readers filter them.
   A batch rewrites only the buckets its keys fall in.
 - Each **rollup table** (county-month totals, buyer-month totals) is
-  partitioned by year. A batch turns the change of each touched transaction
-  into a delta (minus the old effective version, plus the new one) and adds
-  the deltas into the touched year partitions only, so months years back are
-  updated when a late record or correction arrives.
+  partitioned by year and by a hash part of the county or buyer. A batch
+  turns the change of each touched transaction into a delta (minus the old
+  effective version, plus the new one) and adds the deltas into the touched
+  (year, part) partitions only, so months years back are updated when a late
+  record or correction arrives and other partitions are left alone.
 
 Restarts neither lose nor repeat records. The stream's checkpoint re-runs an
 uncommitted batch; the batch first stages its new partitions under
@@ -50,12 +51,17 @@ class Rollup:
     """A sum-and-count rollup of effective sales kept by delta merge.
 
     ``groups`` adds the group columns to effective rows and returns the
-    rows that count towards the rollup (for example dated sales).
+    rows that count towards the rollup (for example dated sales). The table
+    is partitioned by ``year`` and by a hash ``part`` of ``entity_columns``,
+    so a batch rewrites only the (year, part) partitions holding the groups
+    it changes.
     """
 
     name: str
     group_columns: list[str]
     groups: Callable[[DataFrame], DataFrame]
+    entity_columns: list[str]
+    parts: int = 16
 
 
 def dated_sales(df: DataFrame) -> DataFrame:
@@ -66,8 +72,10 @@ def dated_sales(df: DataFrame) -> DataFrame:
     return rows.where(F.col("txn_date").isNotNull())
 
 
-COUNTY_MONTH = Rollup("county_month_totals", ["state", "county", "year", "month"], dated_sales)
-BUYER_MONTH = Rollup("buyer_month_rollup", ["buyer_dea_no", "year", "month"], dated_sales)
+COUNTY_MONTH = Rollup("county_month_totals", ["state", "county", "year", "month"], dated_sales,
+                      ["state", "county"])
+BUYER_MONTH = Rollup("buyer_month_rollup", ["buyer_dea_no", "year", "month"], dated_sales,
+                     ["buyer_dea_no"])
 
 
 def _bucket(n: int) -> F.Column:
@@ -117,10 +125,10 @@ class StreamUpserter:
         (spark.createDataFrame([(batch_id, stage)], "batch_id long, stage string")
          .coalesce(1).write.mode("append").parquet(self.commits_path))
 
-    def _tables(self) -> list[tuple[str, str, str]]:
+    def _tables(self) -> list[tuple[str, str, str | list[str]]]:
         """(staging name, table path, partition column) of every output."""
         out = [("effective", self.effective_path, "bucket")]
-        out += [(r.name, self.rollup_path(r), "year") for r in self.rollups]
+        out += [(r.name, self.rollup_path(r), ["year", "part"]) for r in self.rollups]
         return out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -134,8 +142,9 @@ class StreamUpserter:
         for name, path, part in self._tables():
             staged = _read_or_none(spark, self.staging_path(batch_id, name))
             if staged is not None:
+                parts = [part] if isinstance(part, str) else part
                 (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(part).parquet(path))
+                 .partitionBy(*parts).parquet(path))
         self._log(spark, batch_id, "published")
 
     def _stage(self, batch: DataFrame, batch_id: int) -> None:
@@ -177,22 +186,27 @@ class StreamUpserter:
                 (F.lit(sign) * F.count("dosage_unit")).alias("n_units"),
                 (F.lit(sign) * F.coalesce(F.sum("dosage_unit"), F.lit(0.0))).alias("units_sum"))
 
+        part = F.pmod(F.xxhash64(*rollup.entity_columns), F.lit(rollup.parts)).cast("int")
         delta = contrib(after, 1)
         if before is not None:
             delta = delta.unionByName(contrib(before, -1))
-        delta = delta.cache()
+        delta = delta.withColumn("part", part).cache()
         try:
-            years = [r[0] for r in delta.select("year").distinct().collect()]
+            # At most years x parts pairs, so the list is small.
+            touched = [(r[0], r[1]) for r in delta.select("year", "part").distinct().collect()]
             current = _read_or_none(spark, self.rollup_path(rollup))
-            parts = delta
-            if current is not None and years:
-                parts = current.where(F.col("year").isin(years)).select(
-                    *keys, "n_shipments", "n_units", "units_sum").unionByName(delta)
-            totals = parts.groupBy(*keys).agg(
+            rows = delta
+            if current is not None and touched:
+                in_touched = F.lit(False)
+                for y, p in touched:
+                    in_touched = in_touched | ((F.col("year") == y) & (F.col("part") == p))
+                rows = current.where(in_touched).select(
+                    *keys, "part", "n_shipments", "n_units", "units_sum").unionByName(delta)
+            totals = rows.groupBy(*keys, "part").agg(
                 F.sum("n_shipments").alias("n_shipments"),
                 F.sum("n_units").alias("n_units"),
                 F.sum("units_sum").alias("units_sum"))
-            totals.write.mode("overwrite").partitionBy("year").parquet(
+            totals.write.mode("overwrite").partitionBy("year", "part").parquet(
                 self.staging_path(batch_id, rollup.name))
         finally:
             delta.unpersist()
