@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dosewise.functions import (area_key_name, area_state, correction_number, ndc_is_valid,
                                 norm_county, parse_mmddyyyy, text_to_double, transaction_class,
-                                unit_dimension, unit_factor)
+                                unit_dimension, unit_factor, utc_date)
 
 
 def _one(spark, expr, value, kind="string"):
@@ -80,3 +80,14 @@ def test_units_never_mix_dimensions(spark):
                                           (None, None)])
 def test_ndc_layout(spark, ndc, expected):
     assert _one(spark, ndc_is_valid, ndc) == expected
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.sql("SELECT to_timestamp('2012-01-01 03:00:00+00:00') AS ts")
+        got = df.select(utc_date("ts", "America/New_York").alias("d")).first().d
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == dt.date(2012, 1, 1)
