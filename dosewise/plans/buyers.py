@@ -173,6 +173,35 @@ def reporter_state_concentration(spark: SparkSession, data_dir: str) -> DataFram
                  F.max(F.when(F.col("_pos") == 1, F.col("share"))).alias("top_share")))
 
 
+def buyer_growth_outliers(spark: SparkSession, data_dir: str, excess_points: float = 100.0,
+                          min_prev_units: float = 1000.0) -> DataFrame:
+    """Buyer-years whose pills grew far faster than their state's.
+
+    Growth is the percent change from the buyer's previous calendar year
+    (which must have at least ``min_prev_units`` pills); a buyer-year is kept
+    when it beats the state's own growth that year by more than
+    ``excess_points`` percentage points. Exposes single buyers behind a
+    state's rise.
+    """
+    per_buyer = (common.sales(spark, data_dir).where(F.col("state").isNotNull())
+                 .groupBy("state", "buyer_dea_no", "year")
+                 .agg(F.coalesce(F.sum("dosage_unit"), F.lit(0.0)).alias("units")))
+    prev = per_buyer.select("state", "buyer_dea_no", (F.col("year") + 1).alias("year"),
+                            F.col("units").alias("prev_units"))
+    buyer_growth = per_buyer.join(prev, ["state", "buyer_dea_no", "year"], "inner").where(
+        F.col("prev_units") >= min_prev_units)
+    per_state = per_buyer.groupBy("state", "year").agg(F.sum("units").alias("state_units"))
+    state_prev = per_state.select("state", (F.col("year") + 1).alias("year"),
+                                  F.col("state_units").alias("state_prev_units"))
+    state_growth = per_state.join(state_prev, ["state", "year"], "inner").select(
+        "state", "year", F.try_divide(100.0 * (F.col("state_units") - F.col("state_prev_units")),
+                                      F.col("state_prev_units")).alias("state_growth_pct"))
+    growth = F.try_divide(100.0 * (F.col("units") - F.col("prev_units")), F.col("prev_units"))
+    joined = buyer_growth.withColumn("growth_pct", growth).join(state_growth, ["state", "year"])
+    return joined.where(F.col("growth_pct") - F.col("state_growth_pct") > excess_points).select(
+        "state", "year", "buyer_dea_no", "prev_units", "units", "growth_pct", "state_growth_pct")
+
+
 def approx_dosage_quantiles_by_bus_act(spark: SparkSession, data_dir: str,
                                        accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of pills per shipment by
@@ -311,3 +340,17 @@ SELECT state, year, count(*) AS n_families, sum(share ^ 2) AS hhi,
        max(share) FILTER (WHERE pos = 1) AS top_share
 FROM ranked_shares GROUP BY state, year
 """)
+
+BUYER_GROWTH_OUTLIERS_SQL = common.EFFECTIVE_SALES_SQL + """,
+pb AS (SELECT state, buyer_dea_no, year, coalesce(sum(dosage_unit), 0.0) AS units
+       FROM sales WHERE state IS NOT NULL GROUP BY ALL),
+ps AS (SELECT state, year, sum(units) AS su FROM pb GROUP BY ALL),
+sg AS (SELECT a.state, a.year, CASE WHEN b.su <> 0 THEN 100.0 * (a.su - b.su) / b.su END AS g
+       FROM ps a JOIN ps b ON a.state = b.state AND b.year = a.year - 1)
+SELECT a.state, a.year, a.buyer_dea_no, b.units AS prev_units, a.units,
+       100.0 * (a.units - b.units) / b.units AS growth_pct, sg.g AS state_growth_pct
+FROM pb a JOIN pb b ON a.state = b.state AND a.buyer_dea_no = b.buyer_dea_no
+                    AND b.year = a.year - 1
+JOIN sg ON sg.state = a.state AND sg.year = a.year
+WHERE b.units >= 1000 AND 100.0 * (a.units - b.units) / b.units - sg.g > 100
+"""

@@ -86,6 +86,26 @@ def county_per_capita_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
                          .alias("pills_per_capita"))
 
 
+def county_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties ranked by pills per resident over all years, within their
+    state and overall: total pills over the plain mean population of the
+    county's years that have both sales and a population."""
+    per_year = county_per_capita_by_year(spark, data_dir)
+    per_county = (per_year.groupBy("state", "county")
+                  .agg(F.sum("dosage_units").alias("dosage_units"),
+                       F.avg("population").alias("mean_population"))
+                  .withColumn("pills_per_capita",
+                              F.try_divide(F.col("dosage_units"), F.col("mean_population"))))
+    rate = F.col("pills_per_capita")
+    in_state = Window.partitionBy("state").orderBy(rate.desc())
+    # One row per county: the overall order is bounded by the number of counties.
+    overall = Window.orderBy(rate.desc())
+    return per_county.select(
+        "state", "county", "dosage_units", "mean_population", "pills_per_capita",
+        F.when(rate.isNotNull(), F.rank().over(in_state)).cast("int").alias("rank_in_state"),
+        F.when(rate.isNotNull(), F.rank().over(overall)).cast("int").alias("rank_overall"))
+
+
 def county_outlier_months(spark: SparkSession, data_dir: str,
                           threshold: float = 3.0, min_months: int = 12) -> DataFrame:
     """County-months more than ``threshold`` standard deviations above the
@@ -189,3 +209,19 @@ months AS (
 SELECT state, county, year, month, units, mean, (units - mean) / sd AS z
 FROM scored WHERE n >= 12 AND sd > 0 AND (units - mean) / sd > 3
 """
+
+COUNTY_RATE_RANKING_SQL = ("WITH py AS (" + COUNTY_PER_CAPITA_BY_YEAR_SQL.strip() + """
+), pc AS (
+    SELECT state, county, sum(dosage_units) AS dosage_units, avg(population) AS mean_population,
+           CASE WHEN avg(population) <> 0 THEN sum(dosage_units) / avg(population) END
+               AS pills_per_capita
+    FROM py GROUP BY state, county
+)
+SELECT state, county, dosage_units, mean_population, pills_per_capita,
+       CASE WHEN pills_per_capita IS NOT NULL THEN CAST(rank() OVER (
+           PARTITION BY state ORDER BY pills_per_capita DESC NULLS LAST) AS INTEGER) END
+           AS rank_in_state,
+       CASE WHEN pills_per_capita IS NOT NULL THEN CAST(rank() OVER (
+           ORDER BY pills_per_capita DESC NULLS LAST) AS INTEGER) END AS rank_overall
+FROM pc
+""")
