@@ -18,6 +18,13 @@ from dosewise.operators.corrections import effective_records
 
 SALE_CODE = "S"
 
+# Raw columns a resolved sales table keeps: everything the sales analyses read.
+SALES_TABLE_COLUMNS = ["transaction_id", "reporter_dea_no", "buyer_dea_no", "buyer_state",
+                       "buyer_county", "buyer_bus_act", "transaction_code", "transaction_date",
+                       "dosage_unit", "quantity", "unit", "ndc_no", "drug_name",
+                       "ingredient_name", "calc_base_wt_in_g", "dos_str",
+                       "mme_conversion_factor", "reporter_family", "received_at"]
+
 
 def with_geography(df: DataFrame) -> DataFrame:
     """Adds ``state`` and ``county`` normalised from the buyer address."""
@@ -49,6 +56,12 @@ def sales(records: DataFrame, columns: Iterable[str] = (),
     return df
 
 
+def sales_table(records: DataFrame) -> DataFrame:
+    """All effective sales, dated or not, with the columns analyses read and
+    the derived ``state``, ``county``, ``txn_date``, ``year`` and ``month``."""
+    return sales(records, SALES_TABLE_COLUMNS, dated=False)
+
+
 def sum_or_null(c: str | Column) -> Column:
     """Sum skipping nulls; null when every value is null."""
     return F.sum(c)

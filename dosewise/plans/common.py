@@ -47,9 +47,22 @@ def labour_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SERIES)
 
 
+# Session setting naming a resolved sales table (see ``build_sales_table``).
+SALES_TABLE_CONF = "dosewise.salesTable"
+
+
 def sales(spark: SparkSession, data_dir: str, columns: Iterable[str] = (),
           dated: bool = True) -> DataFrame:
-    """Effective sales of the folder's shipment records."""
+    """Effective sales of the folder's shipment records.
+
+    When the session setting ``dosewise.salesTable`` names a table written by
+    ``build_sales_table``, the sales are read from it and record versions are
+    not resolved again; the caller keeps that table current.
+    """
+    prebuilt = spark.conf.get(SALES_TABLE_CONF, None)
+    if prebuilt:
+        df = spark.read.parquet(prebuilt)
+        return df.where(F.col("txn_date").isNotNull()) if dated else df
     return rollups.sales(records(spark, data_dir), columns, dated)
 
 

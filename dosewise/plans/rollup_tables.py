@@ -19,6 +19,21 @@ def _written(spark: SparkSession, table: DataFrame, path: str, columns: list[str
     return spark.read.parquet(path).select(columns)
 
 
+def build_sales_table(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+    """Resolve record versions once and write the effective sales, with
+    normalised geography and parsed dates, partitioned by year.
+
+    Point the session setting ``dosewise.salesTable`` at ``output_path`` and
+    every sales analysis reads this table instead of resolving versions from
+    the raw records again: at scale, one shuffle of the records per day
+    instead of one per analysis.
+    """
+    table = rollups.sales_table(common.records(spark, data_dir)).drop("_version")
+    (table.sortWithinPartitions("year").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("year").parquet(output_path))
+    return spark.read.parquet(output_path)
+
+
 def build_buyer_annual(spark: SparkSession, data_dir: str,
                        output_path: str | None = None) -> DataFrame:
     """Pills and shipments per buyer, state and year (written by year)."""

@@ -50,3 +50,18 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, query):
         assert_same_rows(many, few)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_prebuilt_sales_table_gives_the_same_results(spark, sf001, tmp_dir):
+    from dosewise.plans import buyers, rollup_tables, transactions
+    queries = [states.state_per_capita_ranking, states.total_dosage_units,
+               states.mme_by_state_year, buyers.reporter_market_share,
+               transactions.drug_ingredient_stats, counties.county_outlier_months]
+    direct = [q(spark, sf001).toPandas() for q in queries]
+    rollup_tables.build_sales_table(spark, sf001, f"{tmp_dir}/sales")
+    spark.conf.set(common.SALES_TABLE_CONF, f"{tmp_dir}/sales")
+    try:
+        for q, expected in zip(queries, direct):
+            assert_same_rows(q(spark, sf001), expected)
+    finally:
+        spark.conf.unset(common.SALES_TABLE_CONF)
