@@ -31,7 +31,7 @@ def streaming_county_month_totals(spark: SparkSession, source_path: str, root: s
 
 def upsert_buyer_monthly_rollup(spark: SparkSession, source_path: str, root: str,
                                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Buyer-month rollup kept current, rewriting only touched year partitions."""
+    """Buyer-month rollup kept current, rewriting only touched (year, buyer part) partitions."""
     run_stream(spark, source_path, root, [BUYER_MONTH],
                max_files_per_trigger=max_files_per_trigger)
     return read_rollup(spark, root, BUYER_MONTH, units_name="dosage_unit",
