@@ -20,7 +20,9 @@ LAZY_QUERIES = [
     buyers.top_buyers_by_state, buyers.buyer_state_mismatch, buyers.reporter_market_share,
     transactions.monthly_national_trend, transactions.ndc_labeler_rollup,
     records.duplicate_record_report, records.correction_impact_by_reporter,
-    records.late_record_report,
+    records.late_record_report, buyers.reporter_state_concentration,
+    buyers.buyer_growth_outliers, counties.county_rate_ranking,
+    labour.county_unemployment_lagged,
 ]
 
 
