@@ -11,17 +11,21 @@ different rows prefer non-null values in a fixed list of columns, so results
 are repeatable. A transaction whose
 effective version is a delete yields no row.
 
-Identical repeated rows need no separate ``dropDuplicates``: copies cannot
-change which version wins, so a single window over the transaction key does
-both jobs with one shuffle. The key is nearly unique, so that shuffle is
-evenly spread whatever the skew of buyers or reporters.
+The winner is picked by one aggregation per transaction key: the maximum of
+a struct that leads with the ordering fields (correction number, arrival,
+pills, then the tie-break columns) and carries the wanted columns behind
+them. Identical repeated rows need no separate ``dropDuplicates``, since
+copies cannot change the maximum. The aggregation is partial before the
+shuffle, so copies of a record, however many, and every version of a hot
+transaction collapse to one row per map task; the shuffle then carries at
+most a handful of rows per transaction and spreads evenly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.functions import correction_number, norm_text
@@ -34,9 +38,9 @@ _ORDER_COLUMNS = ["correction_no", "received_at", "dosage_unit", "transaction_co
                   "action_indicator"]
 
 # Final tie-break between different rows that agree on correction number,
-# arrival and pills: prefer non-null values in these columns, in this order.
-# Only columns that nearly every analysis reads anyway are used, so the rule
-# does not widen the scan of the records.
+# arrival and pills: prefer non-null, then larger, values in these columns,
+# in this order. Only columns that nearly every analysis reads anyway are
+# used, so the rule does not widen the scan of the records.
 TIE_BREAK_COLUMNS = ["transaction_code", "transaction_date", "buyer_dea_no", "buyer_state",
                      "buyer_county", "action_indicator"]
 
@@ -46,23 +50,6 @@ EFFECTIVE_COLUMNS = ["transaction_id", "reporter_dea_no", "buyer_dea_no",
                      "dosage_unit", "correction_no", "received_at"]
 
 
-def version_order(latest_first: bool = True) -> list[Column]:
-    """Sort order of a transaction's versions; the first row wins.
-
-    With ``latest_first=False`` the order picks the first version instead:
-    smallest correction number, then earliest arrival.
-    """
-    corr = correction_number(F.col("correction_no"))
-    received = F.col("received_at")
-    if latest_first:
-        head = [corr.desc(), received.desc()]
-    else:
-        head = [corr.asc(), received.asc()]
-    tail = [F.col("dosage_unit").desc_nulls_last()]
-    tail += [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]
-    return head + tail
-
-
 def is_delete(action_indicator: str | Column = "action_indicator") -> Column:
     """True when the action indicator, trimmed and upper-cased, is ``D``."""
     col = F.col(action_indicator) if isinstance(action_indicator, str) else action_indicator
@@ -77,19 +64,23 @@ def _unique(names: Iterable[str]) -> list[str]:
     return seen
 
 
-def latest_versions(records: DataFrame, columns: Iterable[str] = (),
-                    latest_first: bool = True) -> DataFrame:
+def latest_versions(records: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     """One row per transaction: the winning version, deletes included.
 
-    Only ``columns`` plus the key and order columns are carried through the
-    shuffle; Catalyst prunes the scan to them.
+    ``max`` over a struct compares field by field with nulls lowest, which is
+    exactly the version order: greatest correction number, latest arrival,
+    most pills (nulls lowest), then larger non-null tie-break values. Only
+    ``columns`` plus the key and order columns are read; Catalyst prunes the
+    scan to them.
     """
     keep = _unique(TRANSACTION_KEY + _ORDER_COLUMNS + list(columns))
-    w = Window.partitionBy(*TRANSACTION_KEY).orderBy(*version_order(latest_first))
-    return (records.select(*keep)
-            .withColumn("_version", F.row_number().over(w))
-            .where(F.col("_version") == 1)
-            .drop("_version"))
+    order = ["received_at", "dosage_unit", *TIE_BREAK_COLUMNS]
+    rest = [c for c in keep if c not in TRANSACTION_KEY and c not in order]
+    version = F.struct(correction_number("correction_no").alias("_corr"),
+                       *[F.col(c) for c in order], *[F.col(c) for c in rest])
+    return (records.groupBy(*TRANSACTION_KEY).agg(F.max(version).alias("_v"))
+            .select(*[F.col(c) if c in TRANSACTION_KEY else F.col(f"_v.{c}").alias(c)
+                      for c in keep]))
 
 
 def effective_records(records: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
@@ -123,27 +114,28 @@ def row_fingerprint(df: DataFrame) -> list[F.Column]:
 def correction_impact(records: DataFrame) -> DataFrame:
     """Per reporter: how corrections and deletions change reported pills.
 
-    First and effective versions come from one shuffle of the records by
-    transaction key; two sorts of each transaction's versions pick both ends.
-    Distinct versions are counted by whole-row fingerprint, so only hashes,
-    not whole rows, travel through the shuffle.
+    One aggregation per transaction, partial before the shuffle: distinct
+    versions are counted by whole-row fingerprint (only hashes travel), the
+    effective version is the same struct maximum as in
+    :func:`latest_versions`, and the first version is the minimum of
+    (correction number, arrival, pills descending with nulls last).
     """
-    base = records.select(*_unique(TRANSACTION_KEY + _ORDER_COLUMNS),
-                          F.struct(*row_fingerprint(records)).alias("_row"))
-    w_last = Window.partitionBy(*TRANSACTION_KEY).orderBy(*version_order(True))
-    w_first = Window.partitionBy(*TRANSACTION_KEY).orderBy(*version_order(False))
-    w_all = Window.partitionBy(*TRANSACTION_KEY)
-    ranked = (base
-              .withColumn("_last", F.row_number().over(w_last))
-              .withColumn("_first", F.row_number().over(w_first))
-              .withColumn("_n_versions",
-                          F.size(F.collect_set("_row").over(w_all))))
-    per_txn = (ranked.where((F.col("_last") == 1) | (F.col("_first") == 1))
+    corr = correction_number("correction_no")
+    last = F.struct(corr.alias("_corr"), F.col("received_at"), F.col("dosage_unit"),
+                    *[F.col(c) for c in TIE_BREAK_COLUMNS])
+    pills_desc = F.when(F.col("dosage_unit").isNull(), F.lit(float("inf"))).otherwise(
+        -F.col("dosage_unit"))
+    first = F.struct(corr.alias("_corr"), F.col("received_at"), pills_desc.alias("_pills"),
+                     F.col("dosage_unit"))
+    per_txn = (records.select(*TRANSACTION_KEY, last.alias("_last"), first.alias("_first"),
+                              F.struct(*row_fingerprint(records)).alias("_row"))
                .groupBy(*TRANSACTION_KEY)
-               .agg(F.max(F.when(F.col("_first") == 1, F.col("dosage_unit"))).alias("first_units"),
-                    F.max(F.when(F.col("_last") == 1, F.col("dosage_unit"))).alias("last_units"),
-                    F.max(F.when(F.col("_last") == 1, is_delete("action_indicator"))).alias("deleted"),
-                    F.max("_n_versions").alias("n_versions")))
+               .agg(F.count_distinct("_row").alias("n_versions"),
+                    F.max("_last").alias("_last"), F.min("_first").alias("_first"))
+               .select("reporter_dea_no", "n_versions",
+                       F.col("_first.dosage_unit").alias("first_units"),
+                       F.col("_last.dosage_unit").alias("last_units"),
+                       is_delete(F.col("_last.action_indicator")).alias("deleted")))
     return (per_txn.groupBy("reporter_dea_no")
             .agg(F.count(F.lit(1)).alias("n_transactions"),
                  F.count_if(F.col("n_versions") > 1).alias("n_corrected"),

@@ -238,9 +238,9 @@ ends AS (
     SELECT *,
            row_number() OVER (PARTITION BY reporter_dea_no, transaction_id
                ORDER BY corr ASC, received_at ASC, dosage_unit DESC NULLS LAST,
-                        transaction_code ASC NULLS LAST, transaction_date ASC NULLS LAST,
-                        buyer_dea_no ASC NULLS LAST, buyer_state ASC NULLS LAST,
-                        buyer_county ASC NULLS LAST, action_indicator ASC NULLS LAST) AS first_rn,
+                        transaction_code DESC NULLS LAST, transaction_date DESC NULLS LAST,
+                        buyer_dea_no DESC NULLS LAST, buyer_state DESC NULLS LAST,
+                        buyer_county DESC NULLS LAST, action_indicator DESC NULLS LAST) AS first_rn,
            count(*) OVER (PARTITION BY reporter_dea_no, transaction_id) AS n_versions
     FROM distinct_versions
 ), per_txn AS (

@@ -18,11 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Picking one version per transaction is a row_number() = 1 filter over a
-    # near-unique key. Spark would add a map-side group limit, which sorts
-    # every map partition to drop the few repeats found there; at scale that
-    # sort costs more than the rows it saves.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.ui.enabled": "false",
 }
 

@@ -55,3 +55,11 @@ def test_substring_match_loops_over_aggregated_rows_only(spark, sf001):
     assert "BroadcastNestedLoopJoin" in text
     loop = text.split("BroadcastNestedLoopJoin", 1)[1]
     assert "HashAggregate" in loop
+
+
+def test_versions_collapse_before_the_transaction_shuffle(spark, sf001):
+    # A record copied a huge number of times, or a transaction with many
+    # versions, must shrink to one row per map task before it is shuffled.
+    text = plan_text(states.total_dosage_units(spark, sf001))
+    assert "partial_max" in text
+    assert re.search(r"hashpartitioning\(reporter_dea_no#\d+, transaction_id#\d+L", text)
