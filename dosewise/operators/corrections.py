@@ -7,9 +7,9 @@ increasing correction numbers; the same line is also sometimes sent twice.
 The effective version of a transaction is its row with the greatest correction
 number (null or non-digit text counts as 0), then the latest ``received_at``,
 then the greatest ``dosage_unit`` (nulls lowest); remaining ties between
-different rows prefer non-null values in a fixed list of columns, so results
-are repeatable. A transaction whose
-effective version is a delete yields no row.
+different rows prefer non-null, then larger, values in a fixed list of
+columns, so results are repeatable. A transaction whose effective version is
+a delete yields no row.
 
 The winner is picked by one aggregation per transaction key: the maximum of
 a struct that leads with the ordering fields (correction number, arrival,
@@ -102,7 +102,7 @@ def effective_table(records: DataFrame) -> DataFrame:
 def row_fingerprint(df: DataFrame) -> list[F.Column]:
     """Two independent hashes of a whole row plus its null pattern.
 
-    Grouping by these instead of every column shuffles 16 bytes per row;
+    Grouping by these instead of every column shuffles 12 bytes per row;
     the null mask stops rows that differ only in where a null sits from
     sharing a hash. Two distinct rows collide with probability about 2^-96.
     """
