@@ -106,6 +106,23 @@ def county_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(rate.isNotNull(), F.rank().over(overall)).cast("int").alias("rank_overall"))
 
 
+def county_buyer_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers per 10,000 residents and pills per buyer for each county and
+    year, to tell counties with many outlets from counties with heavy ones."""
+    per_year = (common.sales(spark, data_dir)
+                .groupBy("state", "county", "year")
+                .agg(F.count_distinct("buyer_dea_no").alias("n_buyers"),
+                     F.sum("dosage_unit").alias("dosage_units")))
+    joined = enrich.join_county_population(
+        per_year, common.county_population(spark, data_dir), keyed=True)
+    return joined.select(
+        "state", "county", "year", "n_buyers", "dosage_units", "population",
+        (F.try_divide(F.col("n_buyers").cast("double"), F.col("population")) * 10000.0)
+        .alias("buyers_per_10k"),
+        F.try_divide(F.col("dosage_units"), F.col("n_buyers").cast("double"))
+        .alias("units_per_buyer"))
+
+
 def county_outlier_months(spark: SparkSession, data_dir: str,
                           threshold: float = 3.0, min_months: int = 12) -> DataFrame:
     """County-months more than ``threshold`` standard deviations above the
@@ -225,3 +242,14 @@ SELECT state, county, dosage_units, mean_population, pills_per_capita,
            ORDER BY pills_per_capita DESC NULLS LAST) AS INTEGER) END AS rank_overall
 FROM pc
 """)
+
+COUNTY_BUYER_DENSITY_SQL = common.EFFECTIVE_SALES_SQL + """,
+py AS (SELECT state, county, year, count(DISTINCT buyer_dea_no) AS n_buyers,
+              sum(dosage_unit) AS dosage_units FROM sales GROUP BY ALL)
+SELECT c.state, c.county, c.year, c.n_buyers, c.dosage_units, p.population,
+       CASE WHEN p.population <> 0 THEN c.n_buyers / p.population * 10000.0 END
+           AS buyers_per_10k,
+       c.dosage_units / c.n_buyers AS units_per_buyer
+FROM py c JOIN typed_county_pop p
+  ON p.state = c.state AND p.county_name = c.county AND p.year = c.year
+"""

@@ -21,7 +21,7 @@ LAZY_QUERIES = [
     transactions.monthly_national_trend, transactions.ndc_labeler_rollup,
     records.duplicate_record_report, records.correction_impact_by_reporter,
     records.late_record_report, buyers.reporter_state_concentration,
-    buyers.buyer_growth_outliers, counties.county_rate_ranking,
+    buyers.buyer_growth_outliers, counties.county_rate_ranking, counties.county_buyer_density,
     labour.county_unemployment_lagged,
 ]
 
