@@ -202,6 +202,24 @@ def buyer_growth_outliers(spark: SparkSession, data_dir: str, excess_points: flo
         "state", "year", "buyer_dea_no", "prev_units", "units", "growth_pct", "state_growth_pct")
 
 
+def reporter_buyer_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distributor-buyer supply pairs: each reporter's pills to a buyer, its
+    share of the buyer's pills from all reporters, the buyer's number of
+    reporters and the reporter's position among them (largest first), to find
+    buyers fed by a single distributor."""
+    pairs = (common.sales(spark, data_dir, dated=False)
+             .groupBy("buyer_dea_no", "reporter_dea_no")
+             .agg(F.count(F.lit(1)).alias("n_shipments"),
+                  F.coalesce(F.sum("dosage_unit"), F.lit(0.0)).alias("dosage_units")))
+    per_buyer = Window.partitionBy("buyer_dea_no")
+    ordered = per_buyer.orderBy(F.col("dosage_units").desc(), F.col("reporter_dea_no"))
+    return pairs.select(
+        "buyer_dea_no", "reporter_dea_no", "n_shipments", "dosage_units",
+        F.try_divide(F.col("dosage_units"), F.sum("dosage_units").over(per_buyer)).alias("share"),
+        F.count(F.lit(1)).over(per_buyer).alias("n_reporters"),
+        F.row_number().over(ordered).cast("int").alias("position"))
+
+
 def approx_dosage_quantiles_by_bus_act(spark: SparkSession, data_dir: str,
                                        accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of pills per shipment by
@@ -354,3 +372,16 @@ FROM pb a JOIN pb b ON a.state = b.state AND a.buyer_dea_no = b.buyer_dea_no
 JOIN sg ON sg.state = a.state AND sg.year = a.year
 WHERE b.units >= 1000 AND 100.0 * (a.units - b.units) / b.units - sg.g > 100
 """
+
+REPORTER_BUYER_SUPPLY_SQL = common.EFFECTIVE_SALES_SQL + """,
+pairs AS (SELECT buyer_dea_no, reporter_dea_no, count(*) AS n_shipments,
+                 coalesce(sum(dosage_unit), 0.0) AS dosage_units
+          FROM all_sales GROUP BY ALL)
+SELECT buyer_dea_no, reporter_dea_no, n_shipments, dosage_units,
+       CASE WHEN sum(dosage_units) OVER (PARTITION BY buyer_dea_no) <> 0
+            THEN dosage_units / sum(dosage_units) OVER (PARTITION BY buyer_dea_no) END AS share,
+       count(*) OVER (PARTITION BY buyer_dea_no) AS n_reporters,
+       CAST(row_number() OVER (PARTITION BY buyer_dea_no
+                               ORDER BY dosage_units DESC, reporter_dea_no) AS INTEGER) AS position
+FROM pairs
+"""
