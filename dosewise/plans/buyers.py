@@ -220,6 +220,28 @@ def reporter_buyer_supply(spark: SparkSession, data_dir: str) -> DataFrame:
         F.row_number().over(ordered).cast("int").alias("position"))
 
 
+def buyer_order_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each buyer receives shipments: days between consecutive
+    shipment days, their mean, spread and maximum, and active months.
+
+    Shipments are first reduced to distinct (buyer, day) pairs, so the gap
+    window holds at most one row per calendar day per buyer, however many
+    shipments a large buyer receives.
+    """
+    days = (common.sales(spark, data_dir).groupBy("buyer_dea_no", "txn_date")
+            .agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("buyer_dea_no").orderBy("txn_date")
+    gaps = days.withColumn("_gap", F.datediff("txn_date", F.lag("txn_date").over(w)))
+    return (gaps.groupBy("buyer_dea_no")
+            .agg(F.count(F.lit(1)).alias("n_days"),
+                 F.min("txn_date").alias("first_date"),
+                 F.max("txn_date").alias("last_date"),
+                 F.avg("_gap").alias("mean_gap_days"),
+                 F.stddev_pop("_gap").alias("gap_stddev_days"),
+                 F.max("_gap").cast("int").alias("max_gap_days"),
+                 F.count_distinct(F.trunc("txn_date", "month")).alias("active_months")))
+
+
 def approx_dosage_quantiles_by_bus_act(spark: SparkSession, data_dir: str,
                                        accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of pills per shipment by
@@ -385,3 +407,14 @@ SELECT buyer_dea_no, reporter_dea_no, n_shipments, dosage_units,
                                ORDER BY dosage_units DESC, reporter_dea_no) AS INTEGER) AS position
 FROM pairs
 """
+
+BUYER_ORDER_INTERVALS_SQL = common.EFFECTIVE_SALES_SQL + """,
+days AS (SELECT DISTINCT buyer_dea_no, txn_date FROM sales),
+gaps AS (SELECT *, datediff('day', lag(txn_date) OVER (PARTITION BY buyer_dea_no ORDER BY txn_date),
+                            txn_date) AS gap FROM days)
+SELECT buyer_dea_no, count(*) AS n_days, min(txn_date) AS first_date, max(txn_date) AS last_date,
+       avg(gap) AS mean_gap_days, stddev_pop(gap) AS gap_stddev_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days,
+       count(DISTINCT date_trunc('month', txn_date)) AS active_months
+FROM gaps GROUP BY buyer_dea_no
+"""

@@ -22,7 +22,7 @@ LAZY_QUERIES = [
     records.duplicate_record_report, records.correction_impact_by_reporter,
     records.late_record_report, buyers.reporter_state_concentration,
     buyers.buyer_growth_outliers, counties.county_rate_ranking, counties.county_buyer_density,
-    buyers.reporter_buyer_supply,
+    buyers.reporter_buyer_supply, buyers.buyer_order_intervals,
     labour.county_unemployment_lagged,
 ]
 
