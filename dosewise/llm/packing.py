@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.word_ids import WordEncoder
+from dosewise.llm.word_ids import word_encoder
 
 _SLAB = 256  # texts encoded together
 
@@ -42,7 +42,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, _SLAB):
                 slab = batch.slice(at, _SLAB)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from dosewise.llm.word_ids import WordEncoder
+from dosewise.llm.word_ids import word_encoder
 
 # Ids in a word by selector, the most first; each gets 60 // count bits.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 7, 6, 5, 4, 3])
@@ -94,7 +94,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, block = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, block = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, _SLAB):
                 slab = batch.slice(at, _SLAB)

@@ -11,6 +11,7 @@ import json
 import os
 import re
 from array import array
+from functools import lru_cache
 
 # The characters with the Unicode property White_Space, as a character class.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -34,7 +35,7 @@ class WordEncoder:
     plain byte-level BPE encode whole texts without it.
     """
 
-    def __init__(self, path: str, kept: int = 1_000_000):
+    def __init__(self, path: str, kept: int = 1_500_000):
         # Spark runs one task per core; threads of the library would compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -66,3 +67,9 @@ class WordEncoder:
         new = list(new)
         self._ids.update(zip(new, self._encode(new)))
         return [b"".join(map(self._ids.__getitem__, words)) for words in cut]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which later tasks go on using."""
+    return WordEncoder(path)
