@@ -99,14 +99,15 @@ def plan_mix(docs: DataFrame, max_epochs: float = 3.0, seed: int = 0) -> DataFra
     documents meet in one task.
     """
     rows = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"),
-                       F.col("source").alias("source"))
+                       F.col("source").alias("source"),
+                       _fraction(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw"))
     sizes = materialize(rows.groupBy("source", "size").agg(F.count("*").alias("n")))
     sources = fill_targets(cyclic_weights(sizes.groupBy("source").agg(
         F.sum(F.col("size") * F.col("n")).alias("source_size"))), max_epochs)
     plan = _repetitions(sizes.alias("s").join(
         sources.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
         "s.source", "size", "n", "source_size", "target"), seed)
-    lucky = _fraction(F.lit(seed), F.col("row.doc_id"), F.col("row.text")) < F.col("again")
+    lucky = F.col("draw") < F.col("again")
     return (rows.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))
                                  & (F.col("d.size") == F.col("p.size")))
             .select("row", "d.size", "source_size", "target",
