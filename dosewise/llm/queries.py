@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm import mixing, packing, sharding, token_counts, token_files
+from dosewise.llm import (fingerprints, mixing, packing, sharding, token_counts, token_files, toxicity,
+                          vector_search)
 from dosewise.session import scratch_path
 from dosewise.sources import read_table
 
@@ -25,6 +26,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def vector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products with all other vectors, for every hundredth id."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", vector_search.quantise(F.col("embedding")).alias("vector"))
+    return vector_search.top_matches(vectors, F.col("vec_id") % 100 == 0)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document, and whether it exceeds a context of 4,096."""
     counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"),
@@ -33,6 +41,17 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the labels, by hash, is held out of the fit."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity(toxicity.labelled_sample(docs, labels))
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       model.score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of each document's ids, as read back from token files."""
     path = scratch_path(spark, "token-files")
@@ -42,6 +61,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, compared with an edited copy and with the next document."""
+    return fingerprints.compare_with_next(read_table(spark, data_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of all documents, and the shard each would have among nine."""
     return sharding.assign_shards(read_table(spark, data_dir, "documents"), sharding.even_tree(8)).select(
