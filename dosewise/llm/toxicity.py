@@ -145,7 +145,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     together = features.T @ features
     sure: list[int] = []
     for i, r in enumerate(best):
-        if (len(sure) < VOTERS and r.toxic / toxic > 20 * r.clean / max(clean, 1)
+        if (len(sure) < VOTERS and r.toxic >= 20 * r.clean
                 and not any(together[i, j] > 0.9 * together[i, i] for j in sure)):
             sure.append(i)
     marked = np.array([[best[i].toxic for i in sure], [best[i].clean for i in sure]])
