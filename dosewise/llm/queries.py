@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm import (fingerprints, mixing, packing, sharding, token_counts, token_files, toxicity,
-                          vector_search)
+from dosewise.llm import (fingerprints, licenses, mixing, near_duplicates, packing, sharding,
+                          token_counts, token_files, toxicity, vector_search)
 from dosewise.session import scratch_path
 from dosewise.sources import read_table
 
@@ -41,6 +41,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document; a fifth of the labels, by hash, is held out of the fit."""
     docs = read_table(spark, data_dir, "documents")
@@ -61,6 +66,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in all documents, with their places and wording differences."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edited copy and with the next document."""
     return fingerprints.compare_with_next(read_table(spark, data_dir, "documents"))
