@@ -75,21 +75,44 @@ def order_sketches(texts: list[np.ndarray]) -> np.ndarray:
     return out.view(np.int64)
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
-    """Insertions, deletions and replacements from ``a`` to ``b``, or ``most + 1`` if more.
+def within_edits(a: np.ndarray, b: np.ndarray, most: int) -> bool:
+    """Whether ``most`` insertions, deletions and replacements can turn ``a`` into ``b``.
 
-    Only a band along the diagonal is computed, twice as wide each time it is too narrow.
+    Two bounds settle most pairs: the words in common, and a walk along both texts.
+    Otherwise a band along the diagonal is computed, and widened while it is too narrow.
     """
     if sum((Counter(a.tolist()) & Counter(b.tolist())).values()) < max(len(a), len(b)) - most:
-        return most + 1  # too few words in common, wherever they stand
+        return False  # too few words in common, wherever they stand
+    if _walk(a, b, most) <= most:
+        return True
     edits = min(8, most)
     while True:
         found = _banded(a, b, edits)
         if found <= edits or edits == most:
-            return min(found, most + 1)
+            return found <= most
         edits = min(4 * edits, most)
 
 
+def _walk(a: np.ndarray, b: np.ndarray, most: int) -> int:
+    """An upper bound of the distance: at each difference, skip to where three words agree."""
+    i = j = edits = 0
+    while i < len(a) and j < len(b) and edits <= most:
+        n = min(len(a) - i, len(b) - j, 256)
+        differ = (a[i:i + n] != b[j:j + n]).argmax()
+        if a[i + differ] == b[j + differ]:  # none in sight
+            i, j = i + n, j + n
+            continue
+        i, j = i + int(differ), j + int(differ)
+        skip = next(((x, y) for x, y in _SKIPS
+                     if np.array_equal(a[i + x:i + x + 3], b[j + y:j + y + 3])), (1, 1))
+        i, j, edits = i + skip[0], j + skip[1], edits + max(skip)
+    return edits + max(len(a) - i, len(b) - j, 0)
+
+
+# Words to skip in either text, the fewest first.
+_SKIPS = sorted(((x, y) for x in range(4) for y in range(4) if x or y), key=lambda s: (max(s), sum(s)))
+
+
 def _banded(a: np.ndarray, b: np.ndarray, edits: int) -> int:
     if abs(len(a) - len(b)) > edits:
         return edits + 1
@@ -119,7 +142,7 @@ def _sketches(words: pd.Series) -> pd.Series:
 
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     most = [int((1 - SIMILARITY) * max(len(x), len(y)) + 1e-9) for x, y in zip(a, b)]
-    return pd.Series([edit_distance(x, y, m) <= m for x, y, m in zip(a, b, most)], dtype=bool)
+    return pd.Series([within_edits(x, y, m) for x, y, m in zip(a, b, most)], dtype=bool)
 
 
 def connected(links: DataFrame) -> DataFrame:
