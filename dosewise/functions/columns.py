@@ -54,8 +54,9 @@ def correction_number(c: str | Column = "correction_no") -> Column:
 
 
 def text_to_double(c: str | Column) -> Column:
-    """Trimmed text read as a double; null for ``NA``, ``-``, empty text."""
-    return F.trim(_col(c)).try_cast("double")
+    """Trimmed text read as a double; null for ``NA``, ``-``, ``NaN``, ``12d``, empty text."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:

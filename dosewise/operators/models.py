@@ -106,7 +106,7 @@ def fit_least_squares(df: DataFrame, features: list[str], label: str,
         y_std = float(np.sqrt(cov[k, k]))
         if y_std > 0:
             C = C + (reg_param / y_std) * np.diag(np.diag(C))
-    if k and np.allclose(C, 0.0):
+    if k and not np.diag(C).any():
         return LinearFit(features, [None] * k, None, m["n"])
     b = _solve_scaled(C, c) if k else np.zeros(0)
     intercept = float(mean[k] - b @ mean[:k])
@@ -215,6 +215,8 @@ def kmeans_clusters(df: DataFrame, feature_cols: list[str], k: int = 3,
         relabel = {old: new for new, old in enumerate(order)}
         n_iter = model.summary.numIter
         cost = float(model.summary.trainingCost)
+        if n_iter >= max_iter:
+            raise RuntimeError(f"k-means did not converge in {max_iter} iterations; raise max_iter")
     finally:
         assembled.unpersist()
     mapping = F.create_map(*[x for old, new in relabel.items() for x in (F.lit(old), F.lit(new))])

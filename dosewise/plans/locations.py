@@ -61,10 +61,13 @@ def pharmacy_location_grid(spark: SparkSession, data_dir: str, year: int = 2012,
 
 def sampled_location_points(spark: SparkSession, data_dir: str, year: int = 2012,
                             fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Bernoulli sample of the pharmacy-month map points (each kept with
-    probability ``fraction``), for drawing a map at any data size."""
+    """Sample of the pharmacy-month map points, for drawing a map at any data size.
+
+    A point is kept if a hash of it and the seed falls below ``fraction``, so the
+    same points come back however the data are partitioned."""
     pts = pharmacy_location_points(spark, data_dir, year)
-    return pts.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *pts.columns), 11) / float(1 << 53)
+    return pts.where(draw < fraction)
 
 
 def pharmacy_location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
