@@ -187,7 +187,20 @@ def _links(texts: DataFrame) -> DataFrame:
     both = (apart.join(sketched, "content").select("content", "key", F.explode("sketches").alias("other"))
             .where("key != other").select("content", F.xxhash64("key", "other").alias("key")))
     _, again = _around(both, F.xxhash64("key", "content"))
-    return judged.union(_judge(again.join(judged, ["a", "b"], "left_anti"), words)).where("same").select("a", "b")
+    return _tied(judged.union(_judge(again.join(judged, ["a", "b"], "left_anti"), words)).where("same"))
+
+
+def _tied(links: DataFrame) -> DataFrame:
+    """Fewer links ``a, b`` that join the same texts.
+
+    The members of a large class are each linked to the firsts of many groups. Every
+    ``b`` keeps one of its firsts, and that one is linked to its others; as members
+    have their firsts in common, few different links remain. A text has at most
+    one first for each of its sketches and pairs of sketches, so the sets are small.
+    """
+    firsts = links.groupBy("b").agg(F.min("a").alias("a"), F.collect_set("a").alias("all"))
+    return firsts.select("a", F.explode(F.array_union("all", F.array("b"))).alias("b")).where(
+        "a != b").distinct()
 
 
 def _around(groups: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]:
