@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from dosewise.plans.common import ResolvedFolder
 from dosewise.session import build_session
 
 
@@ -30,9 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     analysis = getattr(module, function_name)
 
     spark = build_session(f"dosewise {args.analysis}")
-    if args.sales_table:
-        spark.conf.set("dosewise.salesTable", args.sales_table)
-    analysis(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    data_dir = ResolvedFolder(args.data_dir, args.sales_table) if args.sales_table else args.data_dir
+    analysis(spark, data_dir).write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

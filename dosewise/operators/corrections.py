@@ -114,8 +114,9 @@ def row_fingerprint(df: DataFrame) -> list[F.Column]:
 def correction_impact(records: DataFrame) -> DataFrame:
     """Per reporter: how corrections and deletions change reported pills.
 
-    One aggregation per transaction, partial before the shuffle: distinct
-    versions are counted by whole-row fingerprint (only hashes travel), the
+    One aggregation per transaction, partial before the shuffle: a
+    transaction has several versions if its least and greatest whole-row
+    fingerprints differ (only hashes travel), the
     effective version is the same struct maximum as in
     :func:`latest_versions`, and the first version is the minimum of
     (correction number, arrival, pills descending with nulls last).
@@ -130,15 +131,15 @@ def correction_impact(records: DataFrame) -> DataFrame:
     per_txn = (records.select(*TRANSACTION_KEY, last.alias("_last"), first.alias("_first"),
                               F.struct(*row_fingerprint(records)).alias("_row"))
                .groupBy(*TRANSACTION_KEY)
-               .agg(F.count_distinct("_row").alias("n_versions"),
+               .agg((F.min("_row") != F.max("_row")).alias("corrected"),
                     F.max("_last").alias("_last"), F.min("_first").alias("_first"))
-               .select("reporter_dea_no", "n_versions",
+               .select("reporter_dea_no", "corrected",
                        F.col("_first.dosage_unit").alias("first_units"),
                        F.col("_last.dosage_unit").alias("last_units"),
                        is_delete(F.col("_last.action_indicator")).alias("deleted")))
     return (per_txn.groupBy("reporter_dea_no")
             .agg(F.count(F.lit(1)).alias("n_transactions"),
-                 F.count_if(F.col("n_versions") > 1).alias("n_corrected"),
+                 F.count_if("corrected").alias("n_corrected"),
                  F.count_if(F.col("deleted")).alias("n_deleted"),
                  F.coalesce(F.sum("first_units"), F.lit(0.0)).alias("first_units"),
                  F.coalesce(F.sum(F.when(~F.col("deleted"), F.col("last_units"))),

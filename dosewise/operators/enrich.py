@@ -1,9 +1,8 @@
 """Joins that attach population, locations, buyer details and labour areas.
 
-Dimension tables are broadcast only after their row count is checked against
-a bound; beyond it the join stays a shuffle join, which adaptive execution
-may still turn into a broadcast once it sees real sizes. Facts are always
-aggregated to their join grain before they are joined.
+No join forces a broadcast: Spark's size threshold and adaptive execution choose
+one where a side turns out small. Facts are always aggregated to their join
+grain before they are joined.
 """
 
 from __future__ import annotations
@@ -13,22 +12,6 @@ from pyspark.sql import functions as F
 
 from dosewise.functions import area_key_name, area_state, text_to_double
 
-# Largest dimension (rows) that is broadcast without a second look. All the
-# dimensions here are bounded by geography (states, counties, labour areas),
-# so they stay far below it at any data size.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The count runs one small job over the dimension table only.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def typed_county_population(pop: DataFrame) -> DataFrame:
     """County population with the population text read as a double."""
     return pop.select("county_name", "state", "state_fips", "county_fips", "year",
@@ -37,7 +20,7 @@ def typed_county_population(pop: DataFrame) -> DataFrame:
 
 def join_state_population(facts: DataFrame, state_pop: DataFrame) -> DataFrame:
     """Inner join on (state, year); unmatched or null-state rows vanish."""
-    pop = broadcast_if_small(state_pop.select("state", "year", "population"))
+    pop = state_pop.select("state", "year", "population")
     return facts.join(pop, ["state", "year"], "inner")
 
 
@@ -52,13 +35,10 @@ def join_county_population(facts: DataFrame, county_pop: DataFrame,
     """
     pop = typed_county_population(county_pop)
     if keyed:
-        right = broadcast_if_small(
-            pop.select(F.col("state"), F.col("county_name").alias("county"),
-                       "year", "population"))
+        right = pop.select("state", F.col("county_name").alias("county"), "year", "population")
         return facts.join(right, ["state", "county", "year"], "inner")
-    right = broadcast_if_small(
-        pop.select(F.col("state").alias("pop_state"),
-                   F.col("county_name").alias("county"), "year", "population"))
+    right = pop.select(F.col("state").alias("pop_state"), F.col("county_name").alias("county"),
+                       "year", "population")
     return facts.join(right, ["county", "year"], "inner")
 
 
@@ -86,18 +66,22 @@ def match_areas_by_substring(facts: DataFrame, areas: DataFrame,
     its county as a literal substring (state not compared unless
     ``within_state``, then the area's state must equal the row's state).
 
-    ``facts`` must already be aggregated to county grain or coarser, such as
-    county-months: their size is then bounded by counties x months whatever
-    the record volume, so the broadcast nested loop against the (fixed) area
-    list stays small, and the facts are computed once rather than a second
-    time for a list of distinct names.
+    Each area is listed under every substring of its name, the empty one
+    included, so the match is a join by equal text. Names are short: the list has
+    some hundred rows per area, whatever the size of ``facts``.
     """
-    cand = broadcast_if_small(county_areas(areas).select(
-        "area_code", "area_name", "upper_name", "area_state"))
-    cond = F.col("county").isNotNull() & F.col("upper_name").contains(F.col("county"))
+    size = F.length("upper_name")
+    parts = F.flatten(F.transform(F.sequence(F.lit(1), size + 1), lambda start: F.transform(
+        F.sequence(F.lit(0), size + 1 - start),
+        lambda length: F.substring(F.col("upper_name"), start, length))))
+    cand = (county_areas(areas).where(F.col("upper_name").isNotNull())
+            .select("area_code", "area_name", "area_state",
+                    F.explode(F.array_distinct(parts)).alias("county")))
+    keys = ["county"]
     if within_state:
-        cond = cond & (F.col("area_state") == F.col("state"))
-    return facts.join(cand, cond, "inner").drop("upper_name", "area_state")
+        cand, keys = cand.withColumnRenamed("area_state", "state"), ["county", "state"]
+    joined = facts.join(cand, keys, "inner")
+    return joined.select(*facts.columns, "area_code", "area_name")
 
 
 def areas_by_name(areas: DataFrame) -> DataFrame:
@@ -115,7 +99,7 @@ def area_crosswalk(counties: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per distinct (state, county): the equal-name area within the
     state (smallest code when several) and the number of candidates."""
     names = distinct_counties(counties.where(F.col("state").isNotNull()))
-    keyed = broadcast_if_small(areas_by_name(areas))
+    keyed = areas_by_name(areas)
     return (names.join(keyed, ["state", "county"], "left")
             .select("state", "county", "area_code",
                     F.coalesce(F.col("n_candidates"), F.lit(0)).alias("n_candidates")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.functions import text_to_double
-from dosewise.operators.enrich import areas_by_name, broadcast_if_small, county_areas
+from dosewise.operators.enrich import areas_by_name, county_areas
 
 UNEMPLOYMENT_RATE = "03"
 
@@ -50,7 +50,7 @@ def county_rate_series(series: DataFrame, areas: DataFrame,
     parsed = parse_series(series).where(
         F.col("series_id").startswith("LAU") & (F.length("series_id") == 20)
         & (F.col("measure") == measure))
-    codes = broadcast_if_small(county_areas(areas).select("area_code", "area_name"))
+    codes = county_areas(areas).select("area_code", "area_name")
     return parsed.join(codes, "area_code", "inner")
 
 
@@ -73,7 +73,7 @@ def attach_unemployment(county_months: DataFrame, series: DataFrame,
     broadcast of the areas keyed by (state, name), so the facts are joined
     once and never reduced to distinct names first.
     """
-    walk = broadcast_if_small(areas_by_name(areas).select("state", "county", "area_code"))
+    walk = areas_by_name(areas).select("state", "county", "area_code")
     with_area = county_months.join(walk, ["state", "county"], "left")
     rates = (series.select(F.trim("series_id").alias("series_id"), "year", "period",
                            text_to_double("value").alias("unemployment_rate"))

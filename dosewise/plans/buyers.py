@@ -103,10 +103,10 @@ def reporter_registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     per = (recs.groupBy(F.trim("reporter_dea_no").alias("reporter_dea_no"))
            .agg(F.count(F.lit(1)).alias("n_records"),
                 F.coalesce(F.sum("dosage_unit"), F.lit(0.0)).alias("dosage_units")))
-    reg = enrich.broadcast_if_small(common.reporters(spark, data_dir).select(
+    reg = common.reporters(spark, data_dir).select(
         F.trim("reporter_dea_no").alias("reporter_dea_no"),
         F.col("reporter_bus_act").alias("registry_bus_act"),
-        F.lit(True).alias("_listed")))
+        F.lit(True).alias("_listed"))
     joined = per.join(reg, "reporter_dea_no", "left")
     return joined.select("reporter_dea_no",
                          F.coalesce(F.col("_listed"), F.lit(False)).alias("listed"),
@@ -120,9 +120,10 @@ def top_buyers_by_state(spark: SparkSession, data_dir: str, k: int = 10) -> Data
               .groupBy("state", "buyer_dea_no")
               .agg(F.coalesce(F.sum("dosage_unit"), F.lit(0.0)).alias("dosage_units")))
     w = Window.partitionBy("state").orderBy(F.col("dosage_units").desc(), F.col("buyer_dea_no"))
-    ranked = (totals.withColumn("position", F.row_number().over(w).cast("int"))
-              .withColumn("_state_total", F.sum("dosage_units").over(Window.partitionBy("state"))))
-    return ranked.where(F.col("position") <= k).select(
+    # Filtered on its own, the rank keeps k buyers per task before they are shuffled.
+    top = totals.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    states = totals.groupBy("state").agg(F.sum("dosage_units").alias("_state_total"))
+    return top.join(states, "state").withColumn("position", F.col("position").cast("int")).select(
         "state", "position", "buyer_dea_no", "dosage_units",
         F.try_divide(F.col("dosage_units"), F.col("_state_total")).alias("share"))
 
@@ -133,18 +134,14 @@ def largest_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
                  .where(F.col("state").isNotNull())
                  .groupBy("state", "year", "buyer_dea_no")
                  .agg(F.sum("dosage_unit").alias("_units")))
-    w = Window.partitionBy("state", "year").orderBy(
-        F.coalesce(F.col("_units"), F.lit(0.0)).desc(), F.col("buyer_dea_no"))
-    w_all = Window.partitionBy("state", "year")
-    ranked = (per_buyer.withColumn("_pos", F.row_number().over(w))
-              .withColumn("state_units", F.sum("_units").over(w_all))
-              .withColumn("n_buyers", F.count(F.lit(1)).over(w_all)))
-    top = ranked.where(F.col("_pos") == 1)
-    top_units = F.coalesce(F.col("_units"), F.lit(0.0))
-    return top.select("state", "year", F.col("buyer_dea_no").alias("top_buyer"),
-                      top_units.alias("top_units"), "state_units",
-                      F.try_divide(top_units, F.col("state_units")).alias("top_share"),
-                      "n_buyers")
+    # The most pills, then the first buyer id.
+    first = F.min(F.struct((-F.coalesce("_units", F.lit(0.0))).alias("minus_units"), "buyer_dea_no"))
+    per_state = per_buyer.groupBy("state", "year").agg(
+        first.alias("top"), F.sum("_units").alias("state_units"), F.count(F.lit(1)).alias("n_buyers"))
+    top_units = -F.col("top.minus_units")
+    return per_state.select("state", "year", F.col("top.buyer_dea_no").alias("top_buyer"),
+                            top_units.alias("top_units"), "state_units",
+                            F.try_divide(top_units, F.col("state_units")).alias("top_share"), "n_buyers")
 
 
 def reporter_market_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,21 +47,26 @@ def labour_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SERIES)
 
 
-# Session setting naming a resolved sales table (see ``build_sales_table``).
-SALES_TABLE_CONF = "dosewise.salesTable"
+class ResolvedFolder(str):
+    """A data folder together with its sales table, as ``build_sales_table`` wrote it.
+
+    Any analysis takes it in place of the folder's path and then starts from that
+    table instead of resolving record versions again. The caller keeps it current.
+    """
+
+    sales_table: str
+
+    def __new__(cls, data_dir: str, sales_table: str) -> ResolvedFolder:
+        folder = super().__new__(cls, data_dir)
+        folder.sales_table = sales_table
+        return folder
 
 
 def sales(spark: SparkSession, data_dir: str, columns: Iterable[str] = (),
           dated: bool = True) -> DataFrame:
-    """Effective sales of the folder's shipment records.
-
-    When the session setting ``dosewise.salesTable`` names a table written by
-    ``build_sales_table``, the sales are read from it and record versions are
-    not resolved again; the caller keeps that table current.
-    """
-    prebuilt = spark.conf.get(SALES_TABLE_CONF, None)
-    if prebuilt:
-        df = spark.read.parquet(prebuilt)
+    """Effective sales of the folder's shipment records."""
+    if isinstance(data_dir, ResolvedFolder):
+        df = spark.read.parquet(data_dir.sales_table)
         return df.where(F.col("txn_date").isNotNull()) if dated else df
     return rollups.sales(records(spark, data_dir), columns, dated)
 

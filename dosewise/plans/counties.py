@@ -52,9 +52,8 @@ def unmatched_county_names(spark: SparkSession, data_dir: str) -> DataFrame:
     per_county = (rows.groupBy("state", "county")
                   .agg(F.count(F.lit(1)).alias("n_rows"),
                        F.sum("dosage_unit").alias("dosage_units")))
-    walk = enrich.area_crosswalk(per_county, common.labour_areas(spark, data_dir))
-    missing = walk.where(F.col("area_code").isNull()).select("state", "county")
-    return per_county.join(missing, ["state", "county"], "left_semi")
+    named = enrich.areas_by_name(common.labour_areas(spark, data_dir))
+    return per_county.join(named.where(F.col("area_code").isNotNull()), ["state", "county"], "left_anti")
 
 
 def faithful_county_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

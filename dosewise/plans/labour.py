@@ -57,9 +57,8 @@ def county_unemployment_lagged(spark: SparkSession, data_dir: str,
     """
     months = labour.filter_year_range(common.county_months(spark, data_dir), 2006, 2012,
                                       inclusive=True)
-    walk = enrich.broadcast_if_small(
-        enrich.areas_by_name(common.labour_areas(spark, data_dir)).select(
-            "state", "county", "area_code"))
+    walk = enrich.areas_by_name(common.labour_areas(spark, data_dir)).select(
+        "state", "county", "area_code")
     with_area = months.join(walk, ["state", "county"], "left").withColumn(
         "_m", F.col("year") * 12 + F.col("month") - 1)
     rates = (labour.county_rate_series(common.labour_series(spark, data_dir),

@@ -23,12 +23,12 @@ def build_sales_table(spark: SparkSession, data_dir: str, output_path: str) -> D
     """Resolve record versions once and write the effective sales, with
     normalised geography and parsed dates, partitioned by year.
 
-    Point the session setting ``dosewise.salesTable`` at ``output_path`` and
-    every sales analysis reads this table instead of resolving versions from
-    the raw records again: at scale, one shuffle of the records per day
-    instead of one per analysis.
+    Give analyses ``ResolvedFolder(data_dir, output_path)`` as their data folder
+    and they read this table instead of resolving versions from the raw records
+    again: at scale, one shuffle of the records per day instead of one per
+    analysis.
     """
-    table = rollups.sales_table(common.records(spark, data_dir)).drop("_version")
+    table = rollups.sales_table(common.records(spark, data_dir))
     (table.sortWithinPartitions("year").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("year").parquet(output_path))
     return spark.read.parquet(output_path)

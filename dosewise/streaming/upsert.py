@@ -83,10 +83,13 @@ def _bucket(n: int) -> F.Column:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if no data was written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class StreamUpserter:
@@ -113,6 +116,15 @@ class StreamUpserter:
     def staging_path(self, batch_id: int, table: str) -> str:
         return f"{self.root}/_staging/{batch_id}/{table}"
 
+    def _check_buckets(self, spark: SparkSession) -> None:
+        """Store the bucket count with a new table; with an old one it must agree."""
+        path = f"{self.root}/_buckets"
+        stored = _read_or_none(spark, path)
+        if stored is None:
+            spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.parquet(path)
+        elif (count := stored.first()["buckets"]) != self.buckets:
+            raise ValueError(f"{self.root} has {count} buckets, not {self.buckets}")
+
     # Commit log: (batch_id, stage) rows, stage 'staged' or 'published'.
     def _stages(self, spark: SparkSession, batch_id: int) -> set[str]:
         log = _read_or_none(spark, self.commits_path)
@@ -133,6 +145,7 @@ class StreamUpserter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        self._check_buckets(spark)
         stages = self._stages(spark, batch_id)
         if "published" in stages:
             return
@@ -166,7 +179,8 @@ class StreamUpserter:
                 before = old.join(incoming.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_semi")
             else:
                 merged, before = incoming, None
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(
+            # A file or few per bucket; large buckets are split.
+            merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
                 self.staging_path(batch_id, "effective"))
             after = (spark.read.parquet(self.staging_path(batch_id, "effective"))
                      .join(incoming.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_semi"))
@@ -206,7 +220,7 @@ class StreamUpserter:
                 F.sum("n_shipments").alias("n_shipments"),
                 F.sum("n_units").alias("n_units"),
                 F.sum("units_sum").alias("units_sum"))
-            totals.write.mode("overwrite").partitionBy("year", "part").parquet(
+            totals.hint("rebalance", "year", "part").write.mode("overwrite").partitionBy("year", "part").parquet(
                 self.staging_path(batch_id, rollup.name))
         finally:
             delta.unpersist()

@@ -31,6 +31,12 @@ def test_substring_match_within_state(spark):
     assert sorted(r.area_code for r in out.collect()) == ["A1", "A3"]
 
 
+def test_empty_county_name_is_part_of_every_area_name(spark):
+    facts = spark.createDataFrame([("AA", "")], "state string, county string")
+    out = enrich.match_areas_by_substring(facts, _areas(spark)).collect()
+    assert sorted(r.area_code for r in out) == ["A1", "A2", "A3", "A4"]
+
+
 def test_normalised_crosswalk_finds_one_area_per_county(spark):
     out = enrich.area_crosswalk(_facts(spark), _areas(spark)).collect()
     assert sorted((r.county, r.area_code, r.n_candidates) for r in out) == [

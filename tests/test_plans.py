@@ -49,13 +49,20 @@ def test_record_scan_reads_only_needed_columns(spark, sf001):
     assert widest <= 2 + len(corrections._ORDER_COLUMNS), schemas
 
 
-def test_substring_match_loops_over_aggregated_rows_only(spark, sf001):
-    text = plan_text(counties.county_area_substring_match(spark, sf001))
-    # The nested loop's build side is the broadcast list of areas; the loop
-    # itself runs over aggregated county-months, never over raw records.
-    assert "BroadcastNestedLoopJoin" in text
-    loop = text.split("BroadcastNestedLoopJoin", 1)[1]
-    assert "HashAggregate" in loop
+@pytest.mark.parametrize("query", [counties.county_area_substring_match,
+                                   counties.faithful_county_feature_rows])
+def test_substring_match_compares_no_row_with_every_area(spark, sf001, query):
+    assert "NestedLoop" not in plan_text(query(spark, sf001))
+
+
+def test_unmatched_counties_scan_the_records_once(spark, sf001):
+    text = plan_text(counties.unmatched_county_names(spark, sf001))
+    assert len(re.findall(r"Location: .*shipment_records", text)) == 1
+
+
+def test_correction_impact_shuffles_versions_once(spark, sf001):
+    text = plan_text(records.correction_impact_by_reporter(spark, sf001))
+    assert len(re.findall(r"hashpartitioning\(reporter_dea_no#\d+, transaction_id", text)) == 1
 
 
 def test_versions_collapse_before_the_transaction_shuffle(spark, sf001):

@@ -59,9 +59,6 @@ def test_prebuilt_sales_table_gives_the_same_results(spark, sf001, tmp_dir):
                transactions.drug_ingredient_stats, counties.county_outlier_months]
     direct = [q(spark, sf001).toPandas() for q in queries]
     rollup_tables.build_sales_table(spark, sf001, f"{tmp_dir}/sales")
-    spark.conf.set(common.SALES_TABLE_CONF, f"{tmp_dir}/sales")
-    try:
-        for q, expected in zip(queries, direct):
-            assert_same_rows(q(spark, sf001), expected)
-    finally:
-        spark.conf.unset(common.SALES_TABLE_CONF)
+    resolved = common.ResolvedFolder(sf001, f"{tmp_dir}/sales")
+    for q, expected in zip(queries, direct):
+        assert_same_rows(q(spark, resolved), expected)
