@@ -26,35 +26,51 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 7, 6, 5, 4, 3])
 WIDTHS = 60 // COUNTS
 ESCAPE = (1 << int(WIDTHS[-1])) - 1
 _SLAB = 64  # documents of a block
+_TOGETHER = 1 << 17  # ids packed in one pass
 
 
-def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words and escapes of an array of unsigned 32-bit ids."""
-    n = len(ids)
+def pack_ids(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, number of words of each document, and escapes of arrays of unsigned 32-bit ids."""
+    # After each document stand zeros, which fit anywhere; the id counts cut them off.
+    gap = np.zeros(int(COUNTS[0]), np.uint32)
+    ids = np.concatenate([part for document in documents for part in (document, gap)])
+    ends = np.cumsum([len(document) + len(gap) for document in documents]) - len(gap)
     escapes = ids[ids >= ESCAPE].astype("<u4")
     lanes = np.minimum(ids, ESCAPE).astype(np.uint64)
     # For each place the selector with the most ids that all fit from there on.
-    # Beyond the end stand zeros, which fit anywhere; the id count cuts them off.
-    padded = np.zeros(n + int(COUNTS[0]), np.uint64)
-    padded[:n] = lanes
+    n = len(lanes) - len(gap)
     best = np.full(n, len(COUNTS) - 1, np.int64)
     for selector in reversed(range(len(COUNTS) - 1)):
         count, width = int(COUNTS[selector]), int(WIDTHS[selector])
-        wide = np.concatenate(([0], np.cumsum(padded >> np.uint64(width) != 0)))
+        wide = np.concatenate(([0], np.cumsum(lanes >> np.uint64(width) != 0)))
         best[wide[count:count + n] == wide[:n]] = selector
-    steps, starts, at = COUNTS[best].tolist(), [], 0
-    while at < n:
-        starts.append(at)
-        at += steps[at]
+    steps, starts, word_counts = COUNTS[best].tolist(), [], []
+    for document, end in zip(documents, ends.tolist()):
+        at, before = end - len(document), len(starts)
+        while at < end:
+            starts.append(at)
+            at += steps[at]
+        word_counts.append(len(starts) - before)
     starts = np.array(starts, np.int64)
     chosen = best[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for selector in np.unique(chosen):
         mine = np.flatnonzero(chosen == selector)
         for lane in range(int(COUNTS[selector])):
-            shift = np.uint64(lane * int(WIDTHS[selector]))
-            words[mine] |= padded[starts[mine] + lane] << shift
-    return words.astype("<u8"), escapes
+            words[mine] |= lanes[starts[mine] + lane] << np.uint64(lane * int(WIDTHS[selector]))
+    return words.astype("<u8"), np.array(word_counts, np.int64), escapes
+
+
+def _runs(documents: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Documents in turn, cut where a run has ``_TOGETHER`` ids, so long ones stand alone."""
+    run, size = [], 0
+    for document in documents:
+        if run and size + len(document) > _TOGETHER:
+            yield run
+            run, size = [], 0
+        run.append(document)
+        size += len(document)
+    yield run
 
 
 def unpack_ids(words: np.ndarray, escapes: np.ndarray, counts: np.ndarray,
@@ -99,11 +115,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             for at in range(0, batch.num_rows, _SLAB):
                 slab = batch.slice(at, _SLAB)
                 texts = [t or "" for t in slab.column(1).to_pylist()]
-                packed = [(len(x) // 4, *pack_ids(np.frombuffer(x, "<u4")))
-                          for x in (found + end for found in encoder.encode(texts))]
-                counts, words, escapes = zip(*packed)
+                ids = [np.frombuffer(found + end, "<u4") for found in encoder.encode(texts)]
+                words, word_counts, escapes = zip(*map(pack_ids, _runs(ids)))
                 row = {"part": part, "block": block, "doc_ids": slab.column(0).to_pylist(),
-                       "counts": counts, "word_counts": list(map(len, words)),
+                       "counts": list(map(len, ids)), "word_counts": np.concatenate(word_counts),
                        "words": np.concatenate(words).tobytes(),
                        "escapes": np.concatenate(escapes).tobytes()}
                 yield pa.RecordBatch.from_pylist([row], schema=schema)

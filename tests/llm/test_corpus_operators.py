@@ -57,8 +57,8 @@ def test_simple8b_round_trip():
     rng = np.random.default_rng(4)
     for top in (1, 2, 300, 60_000, 2 ** 32):
         ids = rng.integers(0, top, 777).astype(np.uint32)
-        words, escapes = token_files.pack_ids(ids)
-        back = token_files.unpack_ids(words, escapes, np.array([777]), np.array([len(words)]))
+        words, word_counts, escapes = token_files.pack_ids([ids[:500], ids[500:501], ids[501:]])
+        back = token_files.unpack_ids(words, escapes, np.array([500, 1, 276]), word_counts)
         assert (back == ids).all()
 
 
