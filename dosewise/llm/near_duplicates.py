@@ -1,4 +1,4 @@
-"""Near-duplicate documents by order MinHash and banded alignment.
+"""Near-duplicate documents by order MinHash and alignment.
 
 A text's shingles of five words are labelled with their occurrence, so repeats
 count. Each sketch keeps the shingles with the smallest hashes in the order in which
@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ SHINGLE = 5
 KEPT = 2  # shingles of a sketch
 SKETCHES = 20
 SIMILARITY = 0.8
+BLOCK = 500  # texts of a group that are compared with as many others at a time
 _LAST = np.uint64(2 ** 64 - 1)
 
 
@@ -35,6 +37,16 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def _tell_apart(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """New hashes for ``values``, in which repeats of a value within a text differ."""
+    order = np.lexsort((values, text))
+    new = np.r_[True, (np.diff(values[order]) != 0) | (np.diff(text[order]) != 0)]
+    place = np.arange(len(order))
+    label = np.empty(len(order), np.uint64)
+    label[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    return _mix(values + _mix(label))
+
+
 def order_sketches(texts: list[np.ndarray]) -> np.ndarray:
     """``SKETCHES`` hashes for each text, given as hashes of its words (one at least)."""
     counts = np.array([len(t) for t in texts])
@@ -47,13 +59,7 @@ def order_sketches(texts: list[np.ndarray]) -> np.ndarray:
     starts = np.cumsum(counts) - counts
     shingles = shingles[np.arange(len(text)) + text * len(gap)]
 
-    # Label repeats of a shingle within a text 0, 1, 2, ...
-    order = np.lexsort((shingles, text))
-    new = np.r_[True, (np.diff(shingles[order]) != 0) | (np.diff(text[order]) != 0)]
-    place = np.arange(len(order))
-    label = np.empty(len(order), np.uint64)
-    label[order] = place - np.maximum.accumulate(np.where(new, place, 0))
-    shingles = _mix(shingles + _mix(label))
+    shingles = _tell_apart(shingles, text)
 
     out = np.empty((len(texts), SKETCHES), np.uint64)
     for sketch in range(SKETCHES):
@@ -78,56 +84,28 @@ def order_sketches(texts: list[np.ndarray]) -> np.ndarray:
 def within_edits(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     """Whether ``most`` insertions, deletions and replacements can turn ``a`` into ``b``.
 
-    Two bounds settle most pairs: the words in common, and a walk along both texts.
-    Otherwise a band along the diagonal is computed, and widened while it is too narrow.
+    A column of the alignment table is kept as two whole numbers, whose bits tell where
+    the distance rises and falls by one along ``a``, so a word of ``b`` takes a few
+    operations (Myers' bit-parallel method).
     """
-    if sum((Counter(a.tolist()) & Counter(b.tolist())).values()) < max(len(a), len(b)) - most:
+    a, b = a.tolist(), b.tolist()
+    if (Counter(a) & Counter(b)).total() < max(len(a), len(b)) - most:
         return False  # too few words in common, wherever they stand
-    if _walk(a, b, most) <= most:
-        return True
-    edits = min(8, most)
-    while True:
-        found = _banded(a, b, edits)
-        if found <= edits or edits == most:
-            return found <= most
-        edits = min(4 * edits, most)
-
-
-def _walk(a: np.ndarray, b: np.ndarray, most: int) -> int:
-    """An upper bound of the distance: at each difference, skip to where three words agree."""
-    i = j = edits = 0
-    while i < len(a) and j < len(b) and edits <= most:
-        n = min(len(a) - i, len(b) - j, 256)
-        differ = (a[i:i + n] != b[j:j + n]).argmax()
-        if a[i + differ] == b[j + differ]:  # none in sight
-            i, j = i + n, j + n
-            continue
-        i, j = i + int(differ), j + int(differ)
-        skip = next(((x, y) for x, y in _SKIPS
-                     if np.array_equal(a[i + x:i + x + 3], b[j + y:j + y + 3])), (1, 1))
-        i, j, edits = i + skip[0], j + skip[1], edits + max(skip)
-    return edits + max(len(a) - i, len(b) - j, 0)
-
-
-# Words to skip in either text, the fewest first.
-_SKIPS = sorted(((x, y) for x in range(4) for y in range(4) if x or y), key=lambda s: (max(s), sum(s)))
-
-
-def _banded(a: np.ndarray, b: np.ndarray, edits: int) -> int:
-    if abs(len(a) - len(b)) > edits:
-        return edits + 1
-    steps = np.arange(2 * edits + 1)
-    padded = np.zeros(len(a) + len(b) + 2 * edits + 2, b.dtype)
-    padded[edits:edits + len(b)] = b
-    far = len(a) + len(b) + 1
-    row = np.where(steps >= edits, steps - edits, far)
-    for i in range(len(a)):
-        new = row + (padded[i:i + len(steps)] != a[i])
-        np.minimum(new[:-1], row[1:] + 1, out=new[:-1])
-        row = np.minimum.accumulate(new - steps) + steps
-        if row.min() > edits:
-            return edits + 1
-    return int(row[len(b) - len(a) + edits])
+    places = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    full, last, edits = (1 << len(a)) - 1, len(a) - 1, len(a)
+    rises, falls = full, 0
+    for left, word in zip(range(len(b) - 1, -1, -1), b):
+        same = places.get(word, 0) | falls
+        level = (((same & rises) + rises) ^ rises) | same
+        up, down = falls | (full & ~(level | rises)), level & rises
+        edits += (up >> last & 1) - (down >> last & 1)
+        if edits - left > most:
+            return False
+        up, down = up << 1 | 1, down << 1
+        rises, falls = full & (down | ~(level | up)), full & up & level
+    return edits <= most
 
 
 def _sketches(words: pd.Series) -> pd.Series:
@@ -140,11 +118,73 @@ def _sketches(words: pd.Series) -> pd.Series:
     return out
 
 
+def _most_edits(longer: np.ndarray) -> np.ndarray:
+    """Edits that leave texts similar if the longer one has so many words."""
+    return ((1 - SIMILARITY) * longer + 1e-9).astype(int)
+
+
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
-    most = [int((1 - SIMILARITY) * max(len(x), len(y)) + 1e-9) for x, y in zip(a, b)]
+    most = _most_edits(np.maximum(a.map(len), b.map(len)).to_numpy(int))
     return pd.Series([within_edits(x, y, m) for x, y, m in zip(a, b, most)], dtype=bool)
 
 
+def common_words(texts: list[np.ndarray]) -> np.ndarray:
+    """How many words each two texts have in common, repeats counted."""
+    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    words = _tell_apart(np.concatenate(texts).view(np.uint64), text)
+    _, number, seen = np.unique(words, return_inverse=True, return_counts=True)
+    shared = seen[number] > 1
+    text, number = text[shared], (np.cumsum(seen > 1) - 1)[number[shared]]
+    order = number.argsort(kind="stable")
+    text, number = text[order], number[order]
+    common = np.diag(np.array([len(t) for t in texts], np.float32))
+    width = 4096
+    for first in range(0, int(number[-1]) + 1 if len(number) else 0, width):
+        part = slice(*np.searchsorted(number, (first, first + width)))
+        has = np.zeros((len(texts), min(width, int(number[-1]) + 1 - first)), np.float32)
+        has[text[part], number[part] - first] = 1
+        both = has @ has.T
+        np.fill_diagonal(both, 0)
+        common += both
+    return common
+
+
+def join_labels(texts: list[np.ndarray], labels: list[str], sides: np.ndarray, sketches: np.ndarray,
+                key: int) -> list[tuple[str, str]]:
+    """Pairs of ``labels`` that similar texts join, each text given as hashes of its words.
+
+    Texts are compared if their labels differ and are not joined yet, those with the most
+    words in common first; texts of one side are compared only if there is no other.
+    Texts with several sketches in common meet in as many groups and are compared in
+    that of the least one, ``key``.
+    """
+    length = np.array([len(t) for t in texts])
+    longer = np.maximum.outer(length, length)
+    most = _most_edits(longer)
+    names, label = np.unique(labels, return_inverse=True)
+    open_ = np.triu(label[:, None] != label) & (np.abs(length[:, None] - length) <= most)
+    if len(np.unique(sides)) > 1:
+        open_ &= sides[:, None] != sides
+    least = np.full(open_.shape, np.iinfo(np.int64).max)
+    for column in sketches.T:
+        np.minimum(least, column, out=least, where=column[:, None] == column)
+    open_ &= least == key
+    used = np.flatnonzero(open_.any(0) | open_.any(1))
+    if not len(used):
+        return []
+    some = np.ix_(used, used)
+    common = np.zeros(open_.shape, np.float32)
+    common[some] = common_words([texts[i] for i in used])
+    a, b = np.nonzero(open_ & (common >= longer - most))
+    order = np.argsort(-common[a, b] / longer[a, b], kind="stable")
+    out = []
+    for i, j in zip(a[order], b[order]):
+        if label[i] != label[j] and within_edits(texts[i], texts[j], most[i, j]):
+            out.append((names[label[i]], names[label[j]]))
+            label[label == label[j]] = label[i]
+    return out
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, label`` for the ends of ``links`` (``a, b``); a component's label is its least node.
 
@@ -166,28 +206,56 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _links(texts: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of similar texts, from ``content, text`` with one row per content.
+def _labels(texts: DataFrame) -> DataFrame:
+    """``content, label`` for similar texts, from ``content, text`` with one row per content.
 
-    In each group of texts that share a sketch, all are aligned with one of them, so
-    a group costs as many alignments as it has texts. Those that differ from that
-    one, as texts do that have only a passage in common, are grouped once more by
-    any two sketches that they share, around another text for each group. Similar texts
-    share many sketches and so meet in many groups; a pair is missed only if a text
-    unlike one of them leads every one.
+    Texts that share a sketch form a group. All are aligned with the first of their group,
+    which links most of them at the cost of one alignment each. Then the texts of a
+    group that no chain of links joins are compared with each other, so that every
+    two texts with a sketch in common are joined or found to differ.
     """
     hashed = F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))
     sketched = materialize(texts.select(
         "content", F.pandas_udf(_sketches, "array<long>")(hashed).alias("sketches")))
-    members, pairs = _around(sketched.select("content", F.explode("sketches").alias("key")), F.lit(0))
+    members = _around(sketched.select("content", F.explode("sketches").alias("key")))
+    pairs = members.select("a", F.col("content").alias("b")).distinct()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     words = materialize(texts.join(ends, "content").select("content", hashed.alias("words")))
-    judged = _judge(pairs, words)
-    apart = members.join(judged.where("NOT same").select("a", F.col("b").alias("content")), ["a", "content"])
-    both = (apart.join(sketched, "content").select("content", "key", F.explode("sketches").alias("other"))
-            .where("key != other").select("content", F.xxhash64("key", "other").alias("key")))
-    _, again = _around(both, F.xxhash64("key", "content"))
-    return _tied(judged.union(_judge(again.join(judged, ["a", "b"], "left_anti"), words)).where("same"))
+    labels = connected(_tied(_judge(pairs, words).where("same"))).withColumnRenamed("node", "content")
+    placed = materialize(ends.join(labels, "content", "left").select(
+        "content", F.coalesce("label", "content").alias("label")))
+    wider = connected(_across(members.join(placed, "content"), words.join(sketched, "content")))
+    return placed.join(wider, placed.label == wider.node, "left").select(
+        "content", F.coalesce(wider.label, placed.label).alias("label"))
+
+
+def _across(members: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs of labels ``a, b`` joined by similar texts, from ``key, content, label``.
+
+    Large groups are cut into blocks, and each task compares two of them, so neither a
+    task nor the rows sent to it grow with the square of the group's size.
+    """
+    text = F.xxhash64("content")
+    same = F.struct(F.count("*").alias("n"), F.bit_xor(text).alias("x"), F.bit_xor(F.xxhash64(text)).alias("y"))
+    mixed = members.groupBy("key").agg(same.alias("same"), F.min("label").alias("least"),
+                                       F.max("label").alias("largest")).where("least < largest")
+    # Groups of the same texts are compared once.
+    mixed = mixed.groupBy("same").agg(F.min("key").alias("key")).select(
+        "key", F.ceil(F.col("same.n") / BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(mixed, "key").withColumn("side", F.pmod(text, "blocks").cast("int")).select(
+        "key", "content", "label", "side", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("key", "content", "label", "side", F.least("side", "other").alias("low"),
+                         F.greatest("side", "other").alias("high"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        found = join_labels([np.asarray(w.values) for w in block["words"]], block["label"].to_pylist(),
+                            block["side"].to_numpy(),
+                            np.array([np.asarray(s.values) for s in block["sketches"]]), block["key"][0].as_py())
+        return pa.table({"a": pa.array([a for a, _ in found], pa.string()),
+                         "b": pa.array([b for _, b in found], pa.string())})
+
+    return materialize(dealt.join(words, "content").groupBy("key", "low", "high").applyInArrow(
+        compare, "a string, b string"))
 
 
 def _tied(links: DataFrame) -> DataFrame:
@@ -196,19 +264,17 @@ def _tied(links: DataFrame) -> DataFrame:
     The members of a large class are each linked to the firsts of many groups. Every
     ``b`` keeps one of its firsts, and that one is linked to its others; as members
     have their firsts in common, few different links remain. A text has at most
-    one first for each of its sketches and pairs of sketches, so the sets are small.
+    one first for each of its sketches, so the sets are small.
     """
     firsts = links.groupBy("b").agg(F.min("a").alias("a"), F.collect_set("a").alias("all"))
     return firsts.select("a", F.explode(F.array_union("all", F.array("b"))).alias("b")).where(
         "a != b").distinct()
 
 
-def _around(groups: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]:
-    """The texts of each group beside the first by ``order`` as ``a``, and the distinct pairs."""
-    first = F.min(F.struct(order.alias("order"), "content"))["content"]
-    firsts = groups.groupBy("key").agg(first.alias("a"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(groups.join(firsts.select("key", "a"), "key").where("content != a"))
-    return members, members.select("a", F.col("content").alias("b")).distinct()
+def _around(groups: DataFrame) -> DataFrame:
+    """The texts of each group beside its first as ``a``."""
+    firsts = groups.groupBy("key").agg(F.min("content").alias("a"), F.count("*").alias("n")).where("n > 1")
+    return materialize(groups.join(firsts.select("key", "a"), "key").where("content != a"))
 
 
 def _judge(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -227,8 +293,7 @@ def _classes(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.md5(text).alias("content"))
     # Copies collapse within each task before the shuffle, however many there are.
-    links = _links(rows.groupBy("content").agg(F.any_value("text").alias("text")))
-    labels = connected(links).withColumnRenamed("node", "content")
+    labels = _labels(rows.groupBy("content").agg(F.any_value("text").alias("text")))
     placed = materialize(rows.groupBy("content").agg(F.min("doc_id").alias("first_id"))
                          .join(labels, "content", "left").select(
         "content", "first_id", F.coalesce("label", "content").alias("label")))

@@ -59,3 +59,22 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert nd.near_duplicate_classes(docs).isEmpty()
     assert nd.drop_near_duplicates(docs).isEmpty()
+
+
+def _changed(rng, words, share):
+    places = set(rng.sample(range(len(words)), round(share * len(words))))
+    return [f"n{rng.randrange(10 ** 9)}" if i in places else w for i, w in enumerate(words)]
+
+
+def test_classes_of_many_edited_copies_join_all_similar_texts_that_meet(spark):
+    rng = random.Random(8)  # made-up words
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(base)] + [" ".join(_changed(rng, base, 0.13)) for _ in range(300)]
+    hashes = [np.array([hash(w) for w in t.split()]) for t in texts]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], SCHEMA)
+    found = dict(nd.near_duplicate_classes(docs).collect())
+    sketches = [r.s for r in docs.orderBy("doc_id").select(nd.F.pandas_udf(nd._sketches, "array<long>")(
+        nd.F.transform(nd._words(docs.text), lambda w: nd.F.xxhash64(w))).alias("s")).collect()]
+    apart = [(i, j) for i in found for j in range(i) if found[i] != found[j]
+             and set(sketches[i]) & set(sketches[j]) and nd.within_edits(hashes[i], hashes[j], 20)]
+    assert not apart
