@@ -1,6 +1,6 @@
 """Near-duplicate documents by order MinHash and alignment.
 
-A text's shingles of five words are labelled with their occurrence, so repeats
+A text's shingles of three words are labelled with their occurrence, so repeats
 count. Each sketch keeps the shingles with the smallest hashes in the order in which
 they stand in the text, so texts share sketches in line with their edit similarity,
 not only their vocabulary. Texts that share a sketch are candidates; aligning their
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from dosewise.session import materialize
 
-SHINGLE = 5
+SHINGLE = 3
 KEPT = 2  # shingles of a sketch
-SKETCHES = 20
+SKETCHES = 40
 SIMILARITY = 0.8
 BLOCK = 500  # texts of a group that are compared with as many others at a time
 _LAST = np.uint64(2 ** 64 - 1)

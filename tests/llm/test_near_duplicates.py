@@ -78,3 +78,13 @@ def test_classes_of_many_edited_copies_join_all_similar_texts_that_meet(spark):
     apart = [(i, j) for i in found for j in range(i) if found[i] != found[j]
              and set(sketches[i]) & set(sketches[j]) and nd.within_edits(hashes[i], hashes[j], 20)]
     assert not apart
+
+
+def test_texts_at_the_similarity_limit_share_a_sketch():
+    rng = random.Random(9)  # made-up words
+    for share in (0.1, 0.15, 0.2):
+        base = [[f"w{rng.randrange(10 ** 6)}" for _ in range(200)] for _ in range(400)]
+        pairs = [[np.array([hash(w) for w in t]) for t in (b, _changed(rng, b, share))] for b in base]
+        assert all(nd.within_edits(a, b, 40) for a, b in pairs)
+        first, second = (nd.order_sketches([p[side] for p in pairs]) for side in (0, 1))
+        assert (first == second).any(1).mean() >= 0.97, share
