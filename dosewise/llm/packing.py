@@ -14,9 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.word_ids import word_encoder
-
-_SLAB = 256  # texts encoded together
+from dosewise.llm.word_ids import slabs, word_encoder
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -44,8 +42,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, _SLAB):
-                slab = batch.slice(at, _SLAB)
+            for slab in slabs(batch, 1):
                 texts = [t or "" for t in slab.column(1).to_pylist()]
                 source, starts, lengths, ids, totals = [], [], [], [], []
                 for row, found in enumerate(encoder.encode(texts)):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm import (fingerprints, licenses, mixing, near_duplicates, packing, sharding,
+from dosewise.llm import (boundary_bpe, fingerprints, licenses, mixing, near_duplicates, packing, sharding,
                           token_counts, token_files, toxicity, vector_search)
 from dosewise.session import scratch_path
 from dosewise.sources import read_table
@@ -89,3 +89,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                                   _tokenizer("byte_bpe_50k.json"), end_id=0).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         "offset")
+
+
+def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of each document's ids and of the text decoded from them."""
+    tokenizer = _tokenizer("word_bpe_49k.json")
+    encoded = boundary_bpe.encode_documents(read_table(spark, data_dir, "documents"), tokenizer)
+    return boundary_bpe.decode_documents(encoded, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

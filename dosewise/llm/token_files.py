@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from dosewise.llm.word_ids import word_encoder
+from dosewise.llm.word_ids import slabs, word_encoder
 
 # Ids in a word by selector, the most first; each gets 60 // count bits.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 7, 6, 5, 4, 3])
 WIDTHS = 60 // COUNTS
 ESCAPE = (1 << int(WIDTHS[-1])) - 1
-_SLAB = 64  # documents of a block
+_BLOCK = 64  # documents
 _TOGETHER = 1 << 17  # ids packed in one pass
 
 
@@ -112,17 +112,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, block = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, _SLAB):
-                slab = batch.slice(at, _SLAB)
-                texts = [t or "" for t in slab.column(1).to_pylist()]
-                ids = [np.frombuffer(found + end, "<u4") for found in encoder.encode(texts)]
-                words, word_counts, escapes = zip(*map(pack_ids, _runs(ids)))
-                row = {"part": part, "block": block, "doc_ids": slab.column(0).to_pylist(),
-                       "counts": list(map(len, ids)), "word_counts": np.concatenate(word_counts),
-                       "words": np.concatenate(words).tobytes(),
-                       "escapes": np.concatenate(escapes).tobytes()}
-                yield pa.RecordBatch.from_pylist([row], schema=schema)
-                block += 1
+            for slab in slabs(batch, 1):
+                found = encoder.encode([t or "" for t in slab.column(1).to_pylist()])
+                for at in range(0, slab.num_rows, _BLOCK):
+                    ids = [np.frombuffer(x + end, "<u4") for x in found[at:at + _BLOCK]]
+                    words, word_counts, escapes = zip(*map(pack_ids, _runs(ids)))
+                    row = {"part": part, "block": block, "doc_ids": slab.column(0)[at:at + _BLOCK].to_pylist(),
+                           "counts": list(map(len, ids)), "word_counts": np.concatenate(word_counts),
+                           "words": np.concatenate(words).tobytes(),
+                           "escapes": np.concatenate(escapes).tobytes()}
+                    yield pa.RecordBatch.from_pylist([row], schema=schema)
+                    block += 1
 
     schema = pa.schema([("part", pa.int64()), ("block", pa.int64()),
                         ("doc_ids", pa.list_(_ARROW[id_type])), ("counts", pa.list_(pa.int64())),

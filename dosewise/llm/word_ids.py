@@ -11,7 +11,14 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 
 # The characters with the Unicode property White_Space, as a character class.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -27,46 +34,114 @@ def _words(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
+class PieceMemory:
+    """Ids of pieces of text, remembered between calls.
+
+    ``encode`` gives the ids of new pieces as bytes. Two generations of at most
+    ``kept / 2`` pieces each are held (about 250 bytes a piece): when the younger one
+    is full, the older one goes, so pieces in steady use stay.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], kept: int):
+        self._encode, self._kept = encode, kept
+        self._older: dict[str, bytes] = {}
+        self._recent: dict[str, bytes] = {}
+
+    def join(self, cut: list[list[str]]) -> list[bytes]:
+        """The ids of each text, given as its pieces."""
+        # Each different piece is looked up once; its ids are then copied to its places.
+        pieces = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
+        ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
+        joined = pa.LargeListArray.from_arrays(
+            pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.uint32))).take(pieces.indices)
+        starts = joined.offsets.to_numpy()[np.cumsum([0, *map(len, cut)])].tolist()
+        values = joined.values.to_numpy()
+        return [values[a:b].tobytes() for a, b in zip(starts, starts[1:])]
+
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        new = [w for w in pieces if w not in self._recent]
+        if len(self._recent) + len(new) > self._kept // 2:
+            self._older, self._recent, new = self._recent, {}, pieces
+        older, recent = self._older, self._recent
+        unseen = [w for w in new if w not in older]
+        recent.update((w, older[w]) for w in new if w in older)
+        recent.update(zip(unseen, self._encode(unseen)))
+        return list(map(recent.__getitem__, pieces))
+
+
+def slabs(batch: pa.RecordBatch, column: int, limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows with at most ``limit`` bytes of text, or ids, each, or one row."""
+    values = batch.column(column)
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        done = int(ends[at - 1]) if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, done + limit, "right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
+# How byte-level BPE files part texts into words unless they name a pattern of their own.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Latin letters, digits and marks, which are the same classes in all versions of Unicode.
+LATIN = re.compile("[ \n!-~\xa1-\u012f\u0131-\u017f]+")
+
+
+def bare_model(layout: dict, **changes):
+    """A tokenizer of the BPE model in ``layout`` alone: each input is one word of its alphabet."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(json.dumps(layout | {
+        "normalizer": None, "pre_tokenizer": None, "post_processor": None, "added_tokens": [],
+        "model": layout["model"] | changes}))
+
+
+def encode_all(tokenizer, texts: list[str]) -> list[bytes]:
+    """The ids of each text as little-endian unsigned 32-bit integers."""
+    return [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 class WordEncoder:
     """Encodes texts as a ``tokenizers`` file does, without added special tokens.
 
-    ``kept`` bounds the number of words whose ids are remembered (about 250
-    bytes each); beyond it the memory starts afresh. Tokenizers that are not
-    plain byte-level BPE encode whole texts without it.
+    ``kept`` bounds the number of words whose ids are remembered, once with the
+    punctuation around them and once without. Tokenizers that are not plain byte-level
+    BPE encode whole texts without it.
     """
 
-    def __init__(self, path: str, kept: int = 1_500_000):
+    def __init__(self, path: str, kept: int = 800_000):
         # Spark runs one task per core; threads of the library would compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._kept = kept
-        self._ids: dict[str, bytes] = {"": b""}
         layout = json.loads(self._tokenizer.to_str())
-        split = layout["pre_tokenizer"] or {}
+        split, self._added = layout["pre_tokenizer"] or {}, [t["content"] for t in layout["added_tokens"]]
         self._by_word = (
             layout["normalizer"] is None and split.get("type") == "ByteLevel"
             and split.get("use_regex", True) and not split.get("add_prefix_space", True)
             and not any(re.search(rf"[{_SPACE}]", t["content"]) or t["lstrip"] or t["rstrip"]
                         or t["single_word"] for t in layout["added_tokens"]))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        if self._by_word:
+            self._split = regex.compile(SPLIT).findall
+            self._memory = PieceMemory(self._encode_words, kept)
+            self._parts = PieceMemory(lambda parts: encode_all(self._tokenizer, parts), kept)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not self._by_word:
-            return self._encode(texts)
-        cut = [_words(t) for t in texts]
-        new = set().union(*cut) - self._ids.keys()
-        if len(self._ids) + len(new) > self._kept:
-            self._ids = {"": b""}
-            new = set().union(*cut) - {""}
-        new = list(new)
-        self._ids.update(zip(new, self._encode(new)))
-        return [b"".join(map(self._ids.__getitem__, words)) for words in cut]
+            return encode_all(self._tokenizer, texts)
+        return self._memory.join([_words(t) for t in texts])
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of new words by their parts, of which fewer are new than of the words."""
+        plain = [w for w in words if LATIN.fullmatch(w) and not any(t in w for t in self._added)]
+        found = dict(zip(plain, self._parts.join(list(map(self._split, plain)))))
+        others = [w for w in words if w not in found]
+        found.update(zip(others, encode_all(self._tokenizer, others)))
+        return [found[w] for w in words]
 
 
 @lru_cache(maxsize=1)

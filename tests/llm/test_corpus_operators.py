@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from dosewise.llm import (fingerprints, licenses, mixing, packing, sharding, token_counts, token_files,
+from dosewise.llm import (boundary_bpe, fingerprints, licenses, mixing, packing, sharding, token_counts, token_files,
                           toxicity, vector_search)
 from dosewise.llm.word_ids import WordEncoder
 
@@ -155,3 +155,24 @@ def test_licenses_are_told_apart_by_wording(spark, docs):
             (3, "This work is licensed under the GNU General Public License, version 2.", None, "x"), (4, None, None, "x")]
     found = licenses.find_licenses(spark.createDataFrame(rows, docs.schema)).collect()
     assert sorted((r.doc_id, r.license, r.start) for r in found) == [(1, "CC-BY-4.0", 11), (3, "GPL-2.0", 0)]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_fragments_encode_and_decode_as_whole_texts_do(docs, empty, name):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    library, encoder = Tokenizer.from_file(path), boundary_bpe.BoundaryEncoder(path, kept=500)
+    rng = random.Random(10)
+    texts = ["".join(rng.choice(" \n\t\0\x85 ab'SsÉé́.1-ΣİK東</w>|<>　̈Å") for _ in range(60))
+             for _ in range(500)] + ["a<|endoftext|>B <|startoftext|>", "", "x" * 5000, "Ġhello Ġ"]
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    for _ in range(2):  # the second time from memory
+        found = encoder.encode(texts)
+        assert [x.tolist() for x in found] == expected
+    assert encoder.decode(found) == [library.decode(x, skip_special_tokens=False) for x in expected]
+    rows = boundary_bpe.decode_documents(boundary_bpe.encode_documents(docs, path), path).collect()
+    assert len(rows) == len(TEXTS) + 1
+    for r in rows:
+        ids = library.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids
+        assert (r.ids, r.text) == (ids, library.decode(ids, skip_special_tokens=False))
+    assert boundary_bpe.encode_documents(empty, path).isEmpty()
