@@ -34,7 +34,7 @@ def _parts(step: dict | None, name: str) -> list[dict]:
 
 
 class BoundaryEncoder:
-    """Encodes and decodes as a ``tokenizers`` file of byte-level BPE does.
+    """Encodes as a ``tokenizers`` file of byte-level BPE does.
 
     No special tokens are added; the strings of special tokens within a text give those
     tokens, as is the library's default. Truncation and padding are not applied.
@@ -42,7 +42,7 @@ class BoundaryEncoder:
     punctuation around them and once without.
     """
 
-    def __init__(self, path: str, kept: int = 800_000):
+    def __init__(self, path: str, kept: int = 500_000):
         # Spark runs one task per core; threads of the library would compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -82,22 +82,12 @@ class BoundaryEncoder:
             self._pattern = regex.compile(splits[0]["pattern"]["Regex"])
         self._stretches = PieceMemory(self._encode_stretches, kept)
         self._words = PieceMemory(self._encode_words, kept)
-        self._tokens = None
-        if layout["decoder"] is None:
-            ids = self._tokenizer.get_vocab(with_added_tokens=True)
-            self._tokens = dict(zip(ids.values(), ids))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         cut = [t.replace("\n", " ").split(" ") for t in texts] if self._blanks_cut else [[t] for t in texts]
         return [np.frombuffer(ids, np.uint32) for ids in self._stretches.join(cut)]
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        """The text of each array of ids, special tokens included."""
-        if self._tokens:  # a file without a decoder joins its tokens by blanks
-            return [" ".join(map(self._tokens.__getitem__, x.tolist())) for x in ids]
-        return self._tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
-
     def _encode_stretches(self, stretches: list[str]) -> list[bytes]:
         """The ids of each stretch of text by its words."""
         special = {s for s in stretches if any(t in s for t in self._special)}
@@ -138,12 +128,36 @@ class BoundaryEncoder:
         return out
 
 
+class Decoder:
+    """Decodes as a ``tokenizers`` file does, special tokens included."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer, self._tokens = Tokenizer.from_file(path), None
+        if self._tokenizer.decoder is None:
+            ids = self._tokenizer.get_vocab(with_added_tokens=True)
+            self._tokens = dict(zip(ids.values(), ids))
+
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        """The text of each array of ids."""
+        if self._tokens:  # a file without a decoder joins its tokens by blanks
+            return [" ".join(map(self._tokens.__getitem__, x.tolist())) for x in ids]
+        return self._tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+
+
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> BoundaryEncoder:
     """The encoder of this Python worker, which later tasks go on using."""
     return BoundaryEncoder(path)
 
 
+@lru_cache(maxsize=1)
+def _decoder(path: str) -> Decoder:
+    return Decoder(path)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs``; ``ids`` is an array of int.
 
@@ -171,11 +185,11 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     id_type = encoded.schema["doc_id"].dataType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        decoder = _decoder(tokenizer)
         for batch in batches:
             for slab in slabs(batch, 1):
                 ids = [np.empty(0, np.int32) if x.values is None else x.values.to_numpy() for x in slab.column(1)]
-                yield pa.RecordBatch.from_arrays([*slab.columns, pa.array(encoder.decode(ids), pa.string())],
+                yield pa.RecordBatch.from_arrays([*slab.columns, pa.array(decoder.decode(ids), pa.string())],
                                                  names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {id_type}, ids array<int>, text string")

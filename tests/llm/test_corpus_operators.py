@@ -169,7 +169,7 @@ def test_fragments_encode_and_decode_as_whole_texts_do(docs, empty, name):
     for _ in range(2):  # the second time from memory
         found = encoder.encode(texts)
         assert [x.tolist() for x in found] == expected
-    assert encoder.decode(found) == [library.decode(x, skip_special_tokens=False) for x in expected]
+    assert boundary_bpe.Decoder(path).decode(found) == [library.decode(x, skip_special_tokens=False) for x in expected]
     rows = boundary_bpe.decode_documents(boundary_bpe.encode_documents(docs, path), path).collect()
     assert len(rows) == len(TEXTS) + 1
     for r in rows:
