@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm import (boundary_bpe, fingerprints, licenses, mixing, near_duplicates, packing, sharding,
-                          token_counts, token_files, toxicity, vector_search)
+from dosewise.llm import (boundary_bpe, fingerprints, licenses, mixing, near_duplicates, packing, phrases,
+                          sharding, token_counts, token_files, toxicity, vector_search)
 from dosewise.session import scratch_path
 from dosewise.sources import read_table
 
@@ -98,3 +98,8 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return boundary_bpe.decode_documents(encoded, tokenizer).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
