@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.llm import (boundary_bpe, fingerprints, licenses, mixing, near_duplicates, packing, phrases,
-                          sharding, token_counts, token_files, toxicity, vector_search)
+from dosewise.llm import (boundary_bpe, fingerprints, hard_negatives, licenses, mixing, near_duplicates, packing,
+                          phrases, sharding, token_counts, token_files, toxicity, vector_search)
 from dosewise.session import scratch_path
 from dosewise.sources import read_table
 
@@ -103,3 +103,11 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words keep company most."""
     return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def mined_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; the label of every seventh is moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", moved.alias("label"), vector_search.quantise(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
