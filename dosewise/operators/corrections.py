@@ -7,8 +7,8 @@ increasing correction numbers; the same line is also sometimes sent twice.
 The effective version of a transaction is its row with the greatest correction
 number (null or non-digit text counts as 0), then the latest ``received_at``,
 then the greatest ``dosage_unit`` (nulls lowest); remaining ties between
-different rows prefer non-null, then larger, values in a fixed list of
-columns, so results are repeatable. A transaction whose effective version is
+different rows go to the one with a code, a date, a state, a county and an action,
+in that order, then to larger values, so results are repeatable. A transaction whose effective version is
 a delete yields no row.
 
 The winner is picked by one aggregation per transaction key: the maximum of
@@ -38,9 +38,10 @@ _ORDER_COLUMNS = ["correction_no", "received_at", "dosage_unit", "transaction_co
                   "action_indicator"]
 
 # Final tie-break between different rows that agree on correction number,
-# arrival and pills: prefer non-null, then larger, values in these columns,
-# in this order. Only columns that nearly every analysis reads anyway are
+# arrival and pills: prefer a value to none in the first list, column after column, then
+# larger values in the second. Only columns that nearly every analysis reads anyway are
 # used, so the rule does not widen the scan of the records.
+PRESENT_FIRST = ["transaction_code", "transaction_date", "buyer_state", "buyer_county", "action_indicator"]
 TIE_BREAK_COLUMNS = ["transaction_code", "transaction_date", "buyer_dea_no", "buyer_state",
                      "buyer_county", "action_indicator"]
 
@@ -64,21 +65,29 @@ def _unique(names: Iterable[str]) -> list[str]:
     return seen
 
 
+def version(*columns: str) -> Column:
+    """A struct whose maximum is the winning version of a transaction, carrying ``columns``.
+
+    ``max`` over a struct compares field by field with nulls lowest, which is
+    exactly the version order.
+    """
+    present = sum((F.col(c).isNotNull().cast("int") * (1 << i) for i, c in enumerate(reversed(PRESENT_FIRST))),
+                  F.lit(0))
+    order = ["received_at", "dosage_unit"]
+    rest = [c for c in columns if c not in order + TIE_BREAK_COLUMNS]
+    return F.struct(correction_number("correction_no").alias("_corr"), *order, present.alias("_present"),
+                    *TIE_BREAK_COLUMNS, *rest)
+
+
 def latest_versions(records: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     """One row per transaction: the winning version, deletes included.
 
-    ``max`` over a struct compares field by field with nulls lowest, which is
-    exactly the version order: greatest correction number, latest arrival,
-    most pills (nulls lowest), then larger non-null tie-break values. Only
-    ``columns`` plus the key and order columns are read; Catalyst prunes the
+    Only ``columns`` plus the key and order columns are read; Catalyst prunes the
     scan to them.
     """
     keep = _unique(TRANSACTION_KEY + _ORDER_COLUMNS + list(columns))
-    order = ["received_at", "dosage_unit", *TIE_BREAK_COLUMNS]
-    rest = [c for c in keep if c not in TRANSACTION_KEY and c not in order]
-    version = F.struct(correction_number("correction_no").alias("_corr"),
-                       *[F.col(c) for c in order], *[F.col(c) for c in rest])
-    return (records.groupBy(*TRANSACTION_KEY).agg(F.max(version).alias("_v"))
+    best = version(*[c for c in keep if c not in TRANSACTION_KEY])
+    return (records.groupBy(*TRANSACTION_KEY).agg(F.max(best).alias("_v"))
             .select(*[F.col(c) if c in TRANSACTION_KEY else F.col(f"_v.{c}").alias(c)
                       for c in keep]))
 
@@ -122,13 +131,11 @@ def correction_impact(records: DataFrame) -> DataFrame:
     (correction number, arrival, pills descending with nulls last).
     """
     corr = correction_number("correction_no")
-    last = F.struct(corr.alias("_corr"), F.col("received_at"), F.col("dosage_unit"),
-                    *[F.col(c) for c in TIE_BREAK_COLUMNS])
     pills_desc = F.when(F.col("dosage_unit").isNull(), F.lit(float("inf"))).otherwise(
         -F.col("dosage_unit"))
     first = F.struct(corr.alias("_corr"), F.col("received_at"), pills_desc.alias("_pills"),
                      F.col("dosage_unit"))
-    per_txn = (records.select(*TRANSACTION_KEY, last.alias("_last"), first.alias("_first"),
+    per_txn = (records.select(*TRANSACTION_KEY, version().alias("_last"), first.alias("_first"),
                               F.struct(*row_fingerprint(records)).alias("_row"))
                .groupBy(*TRANSACTION_KEY)
                .agg((F.min("_row") != F.max("_row")).alias("corrected"),

@@ -21,7 +21,7 @@ SALE_CODE = "S"
 # Raw columns a resolved sales table keeps: everything the sales analyses read.
 SALES_TABLE_COLUMNS = ["transaction_id", "reporter_dea_no", "buyer_dea_no", "buyer_state",
                        "buyer_county", "buyer_bus_act", "transaction_code", "transaction_date",
-                       "dosage_unit", "quantity", "unit", "ndc_no", "drug_name",
+                       "dosage_unit", "quantity", "unit", "ndc_no", "drug_code", "drug_name",
                        "ingredient_name", "calc_base_wt_in_g", "dos_str",
                        "mme_conversion_factor", "reporter_family", "received_at"]
 

@@ -96,23 +96,27 @@ def buyer_years_with_population(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state: pills over all years divided by the mean population of the
-    joined buyer-year rows (years with more buyers weigh more).
+    """Per state: pills over all years divided by the mean population, see :func:`rates_of_states`."""
+    return rates_of_states(rollups.buyer_annual(sales(spark, data_dir)), state_population(spark, data_dir))
 
-    Shipments are first reduced to (state, year) with the number of buyer-years,
-    so the population join and the final aggregate run on at most
-    states x years rows: the mean over buyer-year rows equals
-    ``sum(n * population) / sum(n)``.
+
+def rates_of_states(buyer_years: DataFrame, population: DataFrame) -> DataFrame:
+    """Per state: pills of all ``buyer_years`` divided by the mean population of the
+    joined rows (years with more buyers weigh more).
+
+    Buyer-years are first reduced to (state, year) with their number, so the
+    population join and the final aggregate run on at most states x years
+    rows: the mean over buyer-year rows equals ``sum(n * population) / sum(n)``.
     """
-    per_year = (rollups.buyer_annual(sales(spark, data_dir))
-                .groupBy("state", "year")
+    per_year = (buyer_years.groupBy("state", "year")
                 .agg(F.sum("dosage_unit").alias("units"),
                      F.count(F.lit(1)).alias("n_buyer_years")))
-    joined = enrich.join_state_population(per_year, state_population(spark, data_dir))
+    joined = enrich.join_state_population(per_year, population)
     weighted = F.col("n_buyer_years") * F.col("population").cast("double")
+    counted = F.when(F.col("population").isNotNull(), F.col("n_buyer_years"))
     return (joined.groupBy("state")
             .agg(F.sum("units").alias("dosage_units"),
-                 F.try_divide(F.sum(weighted), F.sum("n_buyer_years")).alias("avg_population"))
+                 F.try_divide(F.sum(weighted), F.sum(counted)).alias("avg_population"))
             .withColumn("pills_per_capita",
                         F.try_divide(F.col("dosage_units"), F.col("avg_population"))))
 
@@ -137,6 +141,12 @@ def pharmacy_points(spark: SparkSession, data_dir: str, year: int = 2012) -> Dat
 # names) of the shared inputs, used to check the Spark jobs: effective
 # records, then sales with normalised geography and parsed dates.
 # ``all_sales`` keeps undated sales; ``sales`` only those whose date parses.
+VERSION_ORDER_SQL = """corr DESC, received_at DESC, dosage_unit DESC NULLS LAST,
+                 transaction_code IS NULL, transaction_date IS NULL, buyer_state IS NULL,
+                 buyer_county IS NULL, action_indicator IS NULL,
+                 transaction_code DESC NULLS LAST, transaction_date DESC NULLS LAST,
+                 buyer_dea_no DESC NULLS LAST, buyer_state DESC NULLS LAST,
+                 buyer_county DESC NULLS LAST, action_indicator DESC NULLS LAST"""
 EFFECTIVE_SALES_SQL = r"""
 WITH versions AS (
     SELECT *,
@@ -146,10 +156,7 @@ WITH versions AS (
 ), ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY reporter_dea_no, transaction_id
-        ORDER BY corr DESC, received_at DESC, dosage_unit DESC NULLS LAST,
-                 transaction_code DESC NULLS LAST, transaction_date DESC NULLS LAST,
-                 buyer_dea_no DESC NULLS LAST, buyer_state DESC NULLS LAST,
-                 buyer_county DESC NULLS LAST, action_indicator DESC NULLS LAST) AS rn
+        ORDER BY """ + VERSION_ORDER_SQL + r""") AS rn
     FROM versions
 ), effective AS (
     SELECT * EXCLUDE (rn) FROM ranked

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dosewise.operators import enrich, labour
 from dosewise.operators.models import drop_incomplete, fit_least_squares, pearson
+from dosewise.operators.panel import within_effect
 from dosewise.plans import common
 from dosewise.session import materialize
 
@@ -106,6 +107,20 @@ def unemployment_rate_regression(spark: SparkSession, data_dir: str) -> DataFram
         F.sqrt(F.avg(F.pow(F.col("pills_per_capita") - pred, 2))).alias("rmse"))
 
 
+def unemployment_within_county_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How pills per resident move with unemployment inside the same county.
+
+    One constant per county takes out what sets counties apart, one per calendar month
+    what changed in all of them at once.
+    """
+    rows = materialize(drop_incomplete(_unemployment_with_population(spark, data_dir),
+                                       ["pills_per_capita", "unemployment_rate"]).select(
+        "state", "county", (F.col("year") * 12 + F.col("month")).alias("month"), "unemployment_rate",
+        "pills_per_capita"))
+    return within_effect(rows, "unemployment_rate", "pills_per_capita", ["state", "county"], "month").select(
+        "n_rows", F.col("n_units").alias("n_counties"), F.col("n_periods").alias("n_months"), "slope", "std_error")
+
+
 # Check SQL (DuckDB) stating what the queries above return; the tests compare.
 LABOUR_SERIES_PARSED_SQL = """
 SELECT trim(series_id) AS series_id, substr(trim(series_id), 4, 15) AS area_code,

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dosewise.functions import norm_text
 from dosewise.operators import enrich
 from dosewise.operators.models import fit_least_squares
+from dosewise.operators.nearby import pairs_within
+from dosewise.operators.rollups import sum_or_zero
 from dosewise.plans import common
 from dosewise.session import materialize
 
@@ -45,6 +47,26 @@ def pharmacy_location_totals(spark: SparkSession, data_dir: str, year: int = 201
                          marker_size().alias("marker_size"))
 
 
+def pharmacy_neighbourhood_pills(spark: SparkSession, data_dir: str, year: int = 2012,
+                                 radius_km: float = 10.0) -> DataFrame:
+    """A year's pills of each pharmacy and of all other buyers within ``radius_km`` of it.
+
+    One row per map point; a neighbour with several points near it counts once.
+    """
+    units = (common.sales(spark, data_dir).where(F.col("year") == year).groupBy("buyer_dea_no")
+             .agg(sum_or_zero("dosage_unit").alias("units")))
+    points = materialize(enrich.join_locations(units, common.locations(spark, data_dir)).where(
+        "lat IS NOT NULL AND lon IS NOT NULL").select("buyer_dea_no", "lat", "lon", "units").distinct())
+    places = points.select(F.col("buyer_dea_no").alias("neighbour"), "lat", "lon", F.col("units").alias("pills"))
+    keys = ["buyer_dea_no", "lat", "lon", "units"]
+    near = pairs_within(points, places, radius_km).where("neighbour != buyer_dea_no")
+    around = near.groupBy(*keys, "neighbour").agg(F.any_value("pills").alias("pills")).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.sum("pills").alias("pills"))
+    return points.join(around, keys, "left").select(
+        *keys, F.coalesce("n", F.lit(0)).alias("n_neighbours"),
+        (F.col("units") + F.coalesce("pills", F.lit(0.0))).alias("area_units"))
+
+
 def pharmacy_location_grid(spark: SparkSession, data_dir: str, year: int = 2012,
                            cell: float = 0.5) -> DataFrame:
     """Pills per fixed-size map cell: a map whose size is bounded by area."""
@@ -199,3 +221,20 @@ SELECT p.buyer_dea_no, p.month, p.lat, p.lon, p.dosage_units AS actual,
        p.dosage_units - (m.intercept + m.coef_lat * p.lat + m.coef_lon * p.lon) AS residual
 FROM points p, model m
 """
+
+# Every pharmacy against every other one.
+PHARMACY_NEIGHBOURHOOD_PILLS_SQL = common.EFFECTIVE_SALES_SQL + """,
+units AS (SELECT buyer_dea_no, coalesce(sum(dosage_unit), 0) AS units FROM sales WHERE year = 2012 GROUP BY 1),
+points AS (SELECT DISTINCT u.buyer_dea_no, lat, lon, units FROM units u JOIN pharmacy_locations USING (buyer_dea_no)
+           WHERE lat IS NOT NULL AND lon IS NOT NULL),
+near AS (
+    SELECT DISTINCT p.buyer_dea_no, p.lat, p.lon, q.buyer_dea_no AS neighbour, q.units AS pills
+    FROM points p JOIN points q ON p.buyer_dea_no <> q.buyer_dea_no
+    WHERE 2 * 6371 * asin(sqrt(sin(radians(p.lat - q.lat) / 2) ^ 2 + cos(radians(p.lat)) * cos(radians(q.lat))
+                               * sin(radians(p.lon - q.lon) / 2) ^ 2)) <= 10
+)
+SELECT p.buyer_dea_no, p.lat, p.lon, p.units, count(n.neighbour) AS n_neighbours,
+       p.units + coalesce(sum(n.pills), 0) AS area_units
+FROM points p LEFT JOIN near n ON n.buyer_dea_no = p.buyer_dea_no AND n.lat = p.lat AND n.lon = p.lon
+GROUP BY p.buyer_dea_no, p.lat, p.lon, p.units
+"""

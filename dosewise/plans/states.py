@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dosewise.operators import enrich
 from dosewise.plans import common
+from dosewise.sources import read_summary
 
 
 def total_dosage_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +145,23 @@ def mme_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
                                       F.col("population").cast("double")).alias("mme_per_capita"))
 
 
+def state_rates_from_files(spark: SparkSession, buyer_annual: str | list[str],
+                           population: str | list[str]) -> DataFrame:
+    """Pills per resident per state, from the published buyer-year and population files alone."""
+    buyers = read_summary(spark, buyer_annual, "buyer_annual").withColumnRenamed("buyer_state", "state")
+    states = read_summary(spark, population, "pop_states_20062012").withColumnRenamed("buyer_state", "state")
+    return common.rates_of_states(buyers, states)
+
+
+def state_month_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pills per resident for each state and calendar month, by the population of the year."""
+    monthly = (common.sales(spark, data_dir).groupBy("state", "year", "month")
+               .agg(F.sum("dosage_unit").alias("dosage_units")))
+    return enrich.join_state_population(monthly, common.state_population(spark, data_dir)).select(
+        "state", "year", "month", "dosage_units", "population",
+        F.try_divide("dosage_units", F.col("population").cast("double")).alias("pills_per_capita"))
+
+
 # Check SQL (DuckDB) stating what the queries above return; the tests compare.
 TOTAL_DOSAGE_UNITS_SQL = common.EFFECTIVE_SALES_SQL + """
 SELECT sum(dosage_unit) AS total_dosage_units, count(*) AS n_shipments,
@@ -151,6 +169,12 @@ SELECT sum(dosage_unit) AS total_dosage_units, count(*) AS n_shipments,
 FROM all_sales
 """
 
+STATE_MONTH_PER_CAPITA_SQL = common.EFFECTIVE_SALES_SQL + """
+SELECT state, year, month, sum(dosage_unit) AS dosage_units, population,
+       CASE WHEN population <> 0 THEN sum(dosage_unit) / population END AS pills_per_capita
+FROM sales JOIN state_population USING (state, year) GROUP BY state, year, month, population
+"""
+
 DOSAGE_UNITS_BY_YEAR_SQL = common.EFFECTIVE_SALES_SQL + """
 SELECT year, sum(dosage_unit) AS dosage_units, count(*) AS n_shipments
 FROM sales WHERE year IN (2006, 2012) GROUP BY year

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from dosewise.functions import (ACQUISITION_CODES, DISPOSITION_CODES, INVENTORY_CODES,
                                 MISC_CODES, NDC_OPTIONAL_CODES, inventory_sign, ndc_is_valid, norm_text,
+                                parse_mmddyyyy,
                                 transaction_class, unit_dimension, unit_factor)
-from dosewise.operators.corrections import effective_records
+from dosewise.functions.columns import utc_date
+from dosewise.operators import rollups
+from dosewise.operators.corrections import TRANSACTION_KEY, effective_records, is_delete, version
 from dosewise.plans import common
+from dosewise.session import materialize
 
 
 def _effective(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -103,6 +107,51 @@ def monthly_national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "trailing_12m_units")
 
 
+def suspicious_order_months(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
+    """Months in which a distributor shipped a buyer more of a drug than in any of the ``months`` before.
+
+    Only calendar months with shipments are compared; a first order has nothing to exceed.
+    """
+    keys = ["reporter_dea_no", "buyer_dea_no", "drug_code"]
+    monthly = (common.sales(spark, data_dir, keys).groupBy(*keys, "year", "month")
+               .agg(rollups.sum_or_zero("dosage_unit").alias("units")))
+    before = Window.partitionBy(*keys).orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-months, -1)
+    return (monthly.withColumn("previous_max", F.max("units").over(before))
+            .where(F.col("units") > F.col("previous_max") + 1e-6)
+            .select(*keys, "year", "month", "units", "previous_max"))
+
+
+def yearly_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's pills as they were known at the end of every year in which records arrived.
+
+    A transaction changes the totals only in the years that bring it a new winning version:
+    what the old one counted for is taken off and the new one added. All changes come
+    from one pass over the records and are then summed up to each year's end.
+    """
+    arrived = F.year(utc_date("received_at", spark.conf.get("spark.sql.session.timeZone")))
+    yearly = (common.records(spark, data_dir).where("received_at IS NOT NULL")
+              .groupBy(*TRANSACTION_KEY, arrived.alias("known_year")).agg(F.max(version()).alias("version")))
+    history = Window.partitionBy(*TRANSACTION_KEY).orderBy("known_year")
+    won = yearly.select(*TRANSACTION_KEY, "known_year", F.max("version").over(history).alias("new"))
+    changes = won.select("known_year", "new", F.lag("new").over(history).alias("old")).where(
+        "old IS NULL OR old != new")
+    counted = changes.select("known_year", F.explode(F.array(
+        F.struct("new", F.lit(1).alias("sign")), F.struct(F.col("old").alias("new"), F.lit(-1).alias("sign")))).alias("x"))
+    counted = counted.select("known_year", "x.sign", "x.new.*").where(
+        ~is_delete() & (norm_text("transaction_code") == rollups.SALE_CODE)).select(
+        "known_year", "sign", F.year(parse_mmddyyyy("transaction_date")).alias("transaction_year"), "dosage_unit")
+    steps = materialize(counted.where("transaction_year IS NOT NULL").groupBy("transaction_year", "known_year").agg(
+        F.sum("sign").alias("n"), F.sum(F.when(F.col("dosage_unit").isNotNull(), F.col("sign"))).alias("filled"),
+        F.sum(F.col("sign") * F.col("dosage_unit")).alias("units")))
+    last = common.records(spark, data_dir).agg(F.max(arrived)).first()[0] or 0
+    until = steps.withColumn("known_year", F.explode(F.sequence("known_year", F.lit(last))))
+    return (until.groupBy("transaction_year", "known_year")
+            .agg(F.sum("n").alias("n_shipments"), F.sum("filled").alias("filled"), F.sum("units").alias("units"))
+            .where("n_shipments > 0")
+            .select("transaction_year", "known_year", "n_shipments",
+                    F.when(F.col("filled") > 0, F.col("units")).alias("dosage_units")))
+
+
 # Check SQL (DuckDB) stating what the queries above return; the tests compare.
 def _in(codes: list[str]) -> str:
     return ", ".join(f"'{c}'" for c in codes)
@@ -187,3 +236,29 @@ SELECT year, month, n_shipments, dosage_units, n_buyers, n_reporters,
            AS trailing_12m_units
 FROM per
 """
+
+SUSPICIOUS_ORDER_MONTHS_SQL = common.EFFECTIVE_SALES_SQL + """,
+monthly AS (SELECT reporter_dea_no, buyer_dea_no, drug_code, year, month, coalesce(sum(dosage_unit), 0) AS units
+            FROM sales GROUP BY ALL)
+SELECT a.*, max(b.units) AS previous_max
+FROM monthly a JOIN monthly b USING (reporter_dea_no, buyer_dea_no, drug_code)
+WHERE (a.year * 12 + a.month) - (b.year * 12 + b.month) BETWEEN 1 AND 6
+GROUP BY ALL HAVING a.units > max(b.units) + 1e-6
+"""
+
+# The records resolved anew for each year.
+YEARLY_TOTAL_REVISIONS_SQL = common.EFFECTIVE_SALES_SQL + f""",
+known AS (SELECT unnest(range(min(year(received_at)), max(year(received_at)) + 1)) AS known_year FROM shipment_records),
+then_ranked AS (
+    SELECT v.*, known_year, row_number() OVER (
+        PARTITION BY known_year, reporter_dea_no, transaction_id ORDER BY {common.VERSION_ORDER_SQL}) AS rn
+    FROM versions v JOIN known ON year(received_at) <= known_year
+), dated AS (
+    SELECT known_year, dosage_unit, year(try_strptime(lpad(transaction_date, 8, '0'), '%m%d%Y')) AS transaction_year
+    FROM then_ranked
+    WHERE rn = 1 AND NOT coalesce(upper(trim(action_indicator)) = 'D', false) AND upper(trim(transaction_code)) = 'S'
+)
+SELECT CAST(transaction_year AS INTEGER) AS transaction_year, CAST(known_year AS INTEGER) AS known_year,
+       count(*) AS n_shipments, sum(dosage_unit) AS dosage_units
+FROM dated WHERE transaction_year IS NOT NULL GROUP BY ALL
+"""

@@ -4,13 +4,17 @@ from dosewise.sources.delimited import (
     AREA_FIELDS,
     SERIES_FIELDS,
     SHIPMENT_FIELDS,
+    ITEMIZED_FIELDS,
+    SUMMARY_FIELDS,
     HeaderWidthError,
+    import_itemized,
     read_csv_inferred,
     read_delimited,
+    read_itemized,
     read_labour_areas,
     read_labour_series,
     read_shipment_text,
-    write_delimited,
+    read_summary,
 )
 from dosewise.sources.tables import (
     AREAS,
@@ -29,7 +33,8 @@ from dosewise.sources.tables import (
 __all__ = [
     "AREA_FIELDS", "SERIES_FIELDS", "SHIPMENT_FIELDS", "HeaderWidthError",
     "read_csv_inferred", "read_delimited", "read_labour_areas",
-    "read_labour_series", "read_shipment_text", "write_delimited",
+    "read_labour_series", "read_shipment_text",
+    "ITEMIZED_FIELDS", "SUMMARY_FIELDS", "import_itemized", "read_itemized", "read_summary",
     "AREAS", "BUYERS", "COUNTY_POP", "LOCATIONS", "REPORTERS", "SERIES",
     "SHIPMENTS", "STATE_POP", "TABLES", "read_table", "table_path",
 ]
