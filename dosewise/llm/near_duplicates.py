@@ -24,6 +24,7 @@ KEPT = 2  # shingles of a sketch
 SKETCHES = 40
 SIMILARITY = 0.8
 BLOCK = 500  # texts of a group that are compared with as many others at a time
+SENT = 1_000_000  # digests of 16 bytes that are sent to every task at most
 _LAST = np.uint64(2 ** 64 - 1)
 
 
@@ -31,6 +32,11 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _content() -> Column:
+    """The digest of a text; a null one counts as empty."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
 def _mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a multiply and shift hash)."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -149,8 +155,8 @@ def common_words(texts: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def join_labels(texts: list[np.ndarray], labels: list[str], sides: np.ndarray, sketches: np.ndarray,
-                key: int) -> list[tuple[str, str]]:
+def join_labels(texts: list[np.ndarray], labels: np.ndarray, sides: np.ndarray, sketches: np.ndarray,
+                key: int) -> list[tuple[int, int]]:
     """Pairs of ``labels`` that similar texts join, each text given as hashes of its words.
 
     Texts are compared if their labels differ and are not joined yet, those with the most
@@ -188,54 +194,82 @@ def join_labels(texts: list[np.ndarray], labels: list[str], sides: np.ndarray, s
 def connected(links: DataFrame) -> DataFrame:
     """``node, label`` for the ends of ``links`` (``a, b``); a component's label is its least node.
 
-    Labels spread along links and then jump to their own label's label, so the
-    number of rounds grows with the logarithm of a chain's length.
+    A smaller label found next to a node goes to the node and to the one that gave its old
+    label, and then all jump to their own label's label. Whole parts of a component join
+    at a time, so few rounds are needed whatever its shape.
     """
     both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
     labels = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
                          .withColumnRenamed("a", "node"))
     while True:
         near = (both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near")))
-        spread = labels.join(near, labels.node == near.a).select(
+        found = labels.join(near, labels.node == near.a).select(
             "node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        jump = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        new = materialize(spread.join(jump, "label", "left").select(
+        hooked = found.union(found.select("old", F.lit(None), "label")).groupBy("node").agg(
+            F.max("old").alias("old"), F.min("label").alias("label"))
+        jump = hooked.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        new = materialize(hooked.join(jump, "label", "left").select(
             "node", "old", F.least("label", "next").alias("label")))
         labels = new.select("node", "label")
         if new.where("old != label").isEmpty():
             return labels
 
 
-def _labels(texts: DataFrame) -> DataFrame:
-    """``content, label`` for similar texts, from ``content, text`` with one row per content.
+def _hashed_words() -> Column:
+    return F.transform(_words(F.coalesce("text", F.lit(""))), lambda w: F.xxhash64(w))
+
+
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without texts that are not ``wanted``, if the digests of those are few enough to
+    send to every task; otherwise all rows, which the caller's join reduces."""
+    if wanted.count() > SENT:
+        return rows
+    return rows.join(F.broadcast(wanted.select("content")), "content", "left_semi")
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """``node, content, first_id, sketches`` for each distinct text: a number, its digest and least ``doc_id``.
+
+    Texts are sketched where they are read, so only digests and sketches are shuffled.
+    """
+    sketched = docs.select("doc_id", _content().alias("content"),
+                           F.pandas_udf(_sketches, "array<long>")(_hashed_words()).alias("sketches"))
+    return materialize(sketched.groupBy("content").agg(
+        F.min("doc_id").alias("first_id"), F.any_value("sketches").alias("sketches")).select(
+        F.monotonically_increasing_id().alias("node"), "*"))
+
+
+def _labels(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, label`` for the similar ones of ``texts``, the distinct texts of ``docs``.
 
     Texts that share a sketch form a group. All are aligned with the first of their group,
     which links most of them at the cost of one alignment each. Then the texts of a
     group that no chain of links joins are compared with each other, so that every
     two texts with a sketch in common are joined or found to differ.
     """
-    hashed = F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))
-    sketched = materialize(texts.select(
-        "content", F.pandas_udf(_sketches, "array<long>")(hashed).alias("sketches")))
-    members = _around(sketched.select("content", F.explode("sketches").alias("key")))
-    pairs = members.select("a", F.col("content").alias("b")).distinct()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    words = materialize(texts.join(ends, "content").select("content", hashed.alias("words")))
-    labels = connected(_tied(_judge(pairs, words).where("same"))).withColumnRenamed("node", "content")
-    placed = materialize(ends.join(labels, "content", "left").select(
-        "content", F.coalesce("label", "content").alias("label")))
-    wider = connected(_across(members.join(placed, "content"), words.join(sketched, "content")))
-    return placed.join(wider, placed.label == wider.node, "left").select(
-        "content", F.coalesce(wider.label, placed.label).alias("label"))
+    members = _around(texts.select("node", F.explode("sketches").alias("key")))
+    pairs = members.select("a", F.col("node").alias("b")).distinct()
+    ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    wanted = materialize(texts.join(ends, "node").select("node", "content"))
+    # Copies collapse within each task before the shuffle, however many there are.
+    text = _only(docs.select("text", _content().alias("content")), wanted).groupBy("content").agg(
+        F.any_value("text").alias("text"))
+    words = materialize(text.join(wanted, "content").select(
+        "node", _hashed_words().alias("words")))
+    labels = connected(_tied(_judge(pairs, words).where("same")))
+    placed = materialize(ends.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label")))
+    wider = connected(_across(members.join(placed, "node"), words.join(texts.select("node", "sketches"), "node")))
+    return placed.join(wider.select(F.col("node").alias("label"), F.col("label").alias("wider")), "label", "left").select(
+        "node", F.coalesce("wider", "label").alias("label"))
 
 
 def _across(members: DataFrame, words: DataFrame) -> DataFrame:
-    """Pairs of labels ``a, b`` joined by similar texts, from ``key, content, label``.
+    """Pairs of labels ``a, b`` joined by similar texts, from ``key, node, label``.
 
     Large groups are cut into blocks, and each task compares two of them, so neither a
     task nor the rows sent to it grow with the square of the group's size.
     """
-    text = F.xxhash64("content")
+    text = F.xxhash64("node")
     same = F.struct(F.count("*").alias("n"), F.bit_xor(text).alias("x"), F.bit_xor(F.xxhash64(text)).alias("y"))
     mixed = members.groupBy("key").agg(same.alias("same"), F.min("label").alias("least"),
                                        F.max("label").alias("largest")).where("least < largest")
@@ -243,19 +277,19 @@ def _across(members: DataFrame, words: DataFrame) -> DataFrame:
     mixed = mixed.groupBy("same").agg(F.min("key").alias("key")).select(
         "key", F.ceil(F.col("same.n") / BLOCK).cast("int").alias("blocks"))
     dealt = members.join(mixed, "key").withColumn("side", F.pmod(text, "blocks").cast("int")).select(
-        "key", "content", "label", "side", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("key", "content", "label", "side", F.least("side", "other").alias("low"),
+        "key", "node", "label", "side", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("key", "node", "label", "side", F.least("side", "other").alias("low"),
                          F.greatest("side", "other").alias("high"))
 
     def compare(block: pa.Table) -> pa.Table:
-        found = join_labels([np.asarray(w.values) for w in block["words"]], block["label"].to_pylist(),
+        found = join_labels([np.asarray(w.values) for w in block["words"]], block["label"].to_numpy(),
                             block["side"].to_numpy(),
                             np.array([np.asarray(s.values) for s in block["sketches"]]), block["key"][0].as_py())
-        return pa.table({"a": pa.array([a for a, _ in found], pa.string()),
-                         "b": pa.array([b for _, b in found], pa.string())})
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
+                         "b": pa.array([b for _, b in found], pa.int64())})
 
-    return materialize(dealt.join(words, "content").groupBy("key", "low", "high").applyInArrow(
-        compare, "a string, b string"))
+    return materialize(dealt.join(words, "node").groupBy("key", "low", "high").applyInArrow(
+        compare, "a long, b long"))
 
 
 def _tied(links: DataFrame) -> DataFrame:
@@ -273,13 +307,13 @@ def _tied(links: DataFrame) -> DataFrame:
 
 def _around(groups: DataFrame) -> DataFrame:
     """The texts of each group beside its first as ``a``."""
-    firsts = groups.groupBy("key").agg(F.min("content").alias("a"), F.count("*").alias("n")).where("n > 1")
-    return materialize(groups.join(firsts.select("key", "a"), "key").where("content != a"))
+    firsts = groups.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
+    return materialize(groups.join(firsts.select("key", "a"), "key").where("node != a"))
 
 
 def _judge(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """``a, b, same`` by aligning the words of each pair."""
-    side = lambda end, name: words.select(F.col("content").alias(end), F.col("words").alias(name))
+    side = lambda end, name: words.select(F.col("node").alias(end), F.col("words").alias(name))
     return materialize(pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select(
         "a", "b", F.pandas_udf(_similar, "boolean")("left", "right").alias("same")))
 
@@ -290,13 +324,9 @@ def _classes(docs: DataFrame) -> DataFrame:
     ``content`` is the text's digest, ``first_id`` its least ``doc_id`` and
     ``class_id`` the least of all texts in its class; ``kept`` marks that text.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.md5(text).alias("content"))
-    # Copies collapse within each task before the shuffle, however many there are.
-    labels = _labels(rows.groupBy("content").agg(F.any_value("text").alias("text")))
-    placed = materialize(rows.groupBy("content").agg(F.min("doc_id").alias("first_id"))
-                         .join(labels, "content", "left").select(
-        "content", "first_id", F.coalesce("label", "content").alias("label")))
+    texts = _distinct_texts(docs)
+    placed = materialize(texts.join(_labels(docs, texts), "node", "left").select(
+        "content", "first_id", F.coalesce("label", "node").alias("label")))
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "content"))
     ids = placed.groupBy("label").agg(first.alias("first"))
     return placed.join(ids, "label").select("content", "first_id", F.col("first.first_id").alias("class_id"),
@@ -312,15 +342,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     counts as empty. Repeated rows are kept; other columns are not read.
     ``class_id`` is null only if all ids of a class are.
     """
-    content = F.md5(F.coalesce("text", F.lit("")))
-    return docs.select("doc_id", content.alias("content")).join(
+    return docs.select("doc_id", _content().alias("content")).join(
         _classes(docs), "content").select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each class of :func:`near_duplicate_classes`, one with the least ``doc_id``."""
-    kept = _classes(docs).where("kept").select("content")
+    kept = materialize(_classes(docs).where("kept").select("content"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id")
-    first = docs.groupBy(F.md5(F.coalesce("text", F.lit(""))).alias("content")).agg(
-        F.min_by(F.struct(*docs.columns), order).alias("row"))
+    rows = _only(docs.select(F.struct(*docs.columns).alias("row"), order.alias("order"), _content().alias("content")), kept)
+    first = rows.groupBy("content").agg(F.min_by("row", "order").alias("row"))
     return first.join(kept, "content").select("row.*")
