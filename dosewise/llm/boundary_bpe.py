@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from dosewise.llm.word_ids import LATIN, PieceMemory, bare_model, encode_all, slabs
 
+_TEXT, _IDS = 1 << 21, 1 << 19  # bytes encoded and ids decoded together
 _ALPHABET = 512  # byte-level BPE writes each byte as one character below this
 
 
@@ -42,7 +43,7 @@ class BoundaryEncoder:
     punctuation around them and once without.
     """
 
-    def __init__(self, path: str, kept: int = 500_000):
+    def __init__(self, path: str, kept: int = 300_000):
         # Spark runs one task per core; threads of the library would compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -170,7 +171,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for slab in slabs(batch, 1):
+            for slab in slabs(batch, 1, _TEXT):
                 found = encoder.encode([t or "" for t in slab.column(1).to_pylist()])
                 offsets = np.cumsum([0, *map(len, found)])
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
@@ -187,7 +188,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _decoder(tokenizer)
         for batch in batches:
-            for slab in slabs(batch, 1):
+            for slab in slabs(batch, 1, _IDS):
                 ids = [np.empty(0, np.int32) if x.values is None else x.values.to_numpy() for x in slab.column(1)]
                 yield pa.RecordBatch.from_arrays([*slab.columns, pa.array(decoder.decode(ids), pa.string())],
                                                  names=["doc_id", "ids", "text"])

@@ -219,6 +219,12 @@ def _hashed_words() -> Column:
     return F.transform(_words(F.coalesce("text", F.lit(""))), lambda w: F.xxhash64(w))
 
 
+def _sketched() -> Column:
+    """The sketches of ``text``; short word hashes will do for them and halve what Python workers hold."""
+    short = F.transform(_words(F.coalesce("text", F.lit(""))), lambda w: F.hash(w))
+    return F.pandas_udf(_sketches, "array<long>")(short)
+
+
 def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """``rows`` without texts that are not ``wanted``, if the digests of those are few enough to
     send to every task; otherwise all rows, which the caller's join reduces."""
@@ -233,7 +239,7 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     Texts are sketched where they are read, so only digests and sketches are shuffled.
     """
     sketched = docs.select("doc_id", _content().alias("content"),
-                           F.pandas_udf(_sketches, "array<long>")(_hashed_words()).alias("sketches"))
+                           _sketched().alias("sketches"))
     return materialize(sketched.groupBy("content").agg(
         F.min("doc_id").alias("first_id"), F.any_value("sketches").alias("sketches")).select(
         F.monotonically_increasing_id().alias("node"), "*"))

@@ -73,8 +73,7 @@ def test_classes_of_many_edited_copies_join_all_similar_texts_that_meet(spark):
     hashes = [np.array([hash(w) for w in t.split()]) for t in texts]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], SCHEMA)
     found = dict(nd.near_duplicate_classes(docs).collect())
-    sketches = [r.s for r in docs.orderBy("doc_id").select(nd.F.pandas_udf(nd._sketches, "array<long>")(
-        nd.F.transform(nd._words(docs.text), lambda w: nd.F.xxhash64(w))).alias("s")).collect()]
+    sketches = [r.s for r in docs.orderBy("doc_id").select(nd._sketched().alias("s")).collect()]
     apart = [(i, j) for i in found for j in range(i) if found[i] != found[j]
              and set(sketches[i]) & set(sketches[j]) and nd.within_edits(hashes[i], hashes[j], 20)]
     assert not apart
