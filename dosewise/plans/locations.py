@@ -85,10 +85,11 @@ def sampled_location_points(spark: SparkSession, data_dir: str, year: int = 2012
                             fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Sample of the pharmacy-month map points, for drawing a map at any data size.
 
-    A point is kept if a hash of it and the seed falls below ``fraction``, so the
-    same points come back however the data are partitioned."""
+    A point is kept if a hash of its buyer, month, place and the seed falls below
+    ``fraction``. Its pills are no part of the hash, as the last digits of a sum
+    depend on the order of adding."""
     pts = pharmacy_location_points(spark, data_dir, year)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *pts.columns), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "buyer_dea_no", "month", "lat", "lon"), 11) / float(1 << 53)
     return pts.where(draw < fraction)
 
 

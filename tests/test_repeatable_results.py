@@ -24,6 +24,18 @@ def test_sample_is_the_same_for_any_partitioning(spark, sf001):
     assert samples[0] and samples[0] == samples[1]
 
 
+def test_sample_does_not_depend_on_the_pills(spark, monkeypatch):
+    def points(extra):
+        return lambda *_: spark.range(2000).selectExpr(
+            "concat('B', id) AS buyer_dea_no", "1 AS month", "id / 100 AS lon", "id / 90 AS lat", f"id + {extra} AS dosage_units")
+
+    samples = []
+    for extra in (0.1, 0.1000001):
+        monkeypatch.setattr(locations, "pharmacy_location_points", points(extra))
+        samples.append(sorted(r.buyer_dea_no for r in locations.sampled_location_points(spark, "", fraction=0.1).collect()))
+    assert samples[0] and samples[0] == samples[1]
+
+
 def test_unconverged_clusters_are_an_error(spark):
     points = spark.createDataFrame([(float(i * i % 101),) for i in range(101)], "x double")
     with pytest.raises(RuntimeError, match="converge"):
