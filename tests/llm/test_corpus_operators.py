@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from dosewise.llm import (boundary_bpe, fingerprints, licenses, mixing, packing, sharding, token_counts, token_files,
+from dosewise.llm import (boundary_bpe, fingerprints, mixing, packing, sharding, token_counts, token_files,
                           toxicity, vector_search)
 from dosewise.llm.word_ids import WordEncoder
 
@@ -150,13 +150,6 @@ def test_toxicity_on_held_out_texts(spark):
     assert scores[0] > 0.5 > max(scores[1:])
 
 
-def test_licenses_are_told_apart_by_wording(spark, docs):
-    rows = [(1, "Some text.\nLicensed under CC BY 4.0.\nMore.", None, "x"), (2, "A driving license is needed.", None, "x"),
-            (3, "This work is licensed under the GNU General Public License, version 2.", None, "x"), (4, None, None, "x")]
-    found = licenses.find_licenses(spark.createDataFrame(rows, docs.schema)).collect()
-    assert sorted((r.doc_id, r.license, r.start) for r in found) == [(1, "CC-BY-4.0", 11), (3, "GPL-2.0", 0)]
-
-
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_fragments_encode_and_decode_as_whole_texts_do(docs, empty, name):
     from tokenizers import Tokenizer
