@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dosewise.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+_SLICES = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -56,7 +57,7 @@ def _fraction(*parts: Column) -> Column:
 def _repetitions(sizes: DataFrame, seed: int) -> DataFrame:
     """Add to the counts by source and size how often their documents are read.
 
-    ``whole`` times each, and the share ``again`` of them once more. A long
+    ``whole`` times each, and ``chosen`` of the ``n`` once more. A long
     document can miss the fraction that it should be read by thousands of words, so
     the long ones are settled first and the shorter ones make up for them: the
     sizes that hold the upper half of a source's words, then those down to the last
@@ -85,7 +86,31 @@ def _repetitions(sizes: DataFrame, seed: int) -> DataFrame:
                      F.when(now, F.col("chosen") * F.col("size")).otherwise(0)).over(source))
                  .drop("share", "end"))
     return sizes.select("source", "size", "source_size", "target", "whole",
-                        (F.col("chosen") / F.col("n")).alias("again"))
+                        "chosen", "n")
+
+
+def _cuts(plan: DataFrame, draws: DataFrame) -> DataFrame:
+    """Add to ``plan`` the draw up to which documents of a source and size are read once more.
+
+    Of those that drew ``cut`` itself (more than one only among repeated rows) the share
+    ``again`` is read. A group's draws are first counted in ``_SLICES`` ranges, and only
+    the range in which its last chosen document lies is put in order.
+    """
+    group = W.partitionBy("source", "size")
+    part = F.floor(F.col("draw") * _SLICES)
+    some = plan.where("chosen > 0").select(F.col("source").alias("of"), F.col("size").alias("long"), "chosen")
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long"))
+
+    def last(rows: DataFrame, order: str) -> DataFrame:
+        """The row of each group with which the chosen number is reached, and what it still has to give."""
+        reached = F.sum("n").over(group.orderBy(order))
+        return rows.withColumn("left", F.col("chosen") - reached + F.col("n")).where("left BETWEEN 1 AND n")
+
+    parts = draws.groupBy("source", "size", part.alias("part")).agg(F.sum("n").alias("n"))
+    edge = last(parts.join(some, same), "part").select("of", "long", F.col("part").alias("edge"), F.col("left").alias("chosen"))
+    cuts = last(draws.join(edge, same & (part == F.col("edge"))), "draw").select(
+        "of", "long", F.col("draw").alias("cut"), (F.col("left") / F.col("n")).alias("again"))
+    return plan.join(cuts, same, "left").drop("of", "long")
 
 
 def plan_mix(docs: DataFrame, max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
@@ -96,18 +121,22 @@ def plan_mix(docs: DataFrame, max_epochs: float = 3.0, seed: int = 0) -> DataFra
     other, null texts have no words, and repeated rows are dealt with one by one.
 
     The repetitions are settled on the counts by source and size, so no source's
-    documents meet in one task.
+    documents meet in one task. Which of several equal rows are read once more is left
+    to chance; other documents are always the same for a ``seed``.
     """
     rows = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"),
                        F.col("source").alias("source"),
                        _fraction(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw"))
-    sizes = materialize(rows.groupBy("source", "size").agg(F.count("*").alias("n")))
+    draws = materialize(rows.groupBy("source", "size", "draw").agg(F.count("*").alias("n")))
+    sizes = materialize(draws.groupBy("source", "size").agg(F.sum("n").alias("n")))
     sources = fill_targets(cyclic_weights(sizes.groupBy("source").agg(
         F.sum(F.col("size") * F.col("n")).alias("source_size"))), max_epochs)
-    plan = _repetitions(sizes.alias("s").join(
+    plan = materialize(_repetitions(sizes.alias("s").join(
         sources.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
-        "s.source", "size", "n", "source_size", "target"), seed)
-    lucky = F.col("draw") < F.col("again")
+        "s.source", "size", "n", "source_size", "target"), seed))
+    plan = materialize(_cuts(plan, draws))
+    lucky = F.coalesce((F.col("draw") < F.col("cut")) | (F.col("draw") == F.col("cut")) & (
+        (F.col("again") == 1) | (F.rand(seed) < F.col("again"))), F.lit(False))
     return (rows.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))
                                  & (F.col("d.size") == F.col("p.size")))
             .select("row", "d.size", "source_size", "target",

@@ -78,8 +78,9 @@ class _Pivots:
         # q.x = q.p + q.(x - p), and 2 q.x = |q|^2 + |x|^2 - |q - x|^2.
         by_angle = queries.astype(float) @ self.points[cell].T + length * reach
         by_distance = (length ** 2 + longest ** 2 - np.maximum(to_pivot - reach, 0) ** 2) / 2
-        # The margin covers rounding.
-        return np.minimum(by_angle, by_distance) * (1 + 1e-9) + 1 >= least[:, None]
+        # Distances are exact to about 1e-8 of the vectors' lengths.
+        margin = 1 + 1e-7 * (length + longest + reach) ** 2
+        return np.minimum(by_angle, by_distance) + margin >= least[:, None]
 
 
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -89,7 +90,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     are its rows where ``is_query`` holds. Ties go to the smaller ``vec_id``. Null
     vectors and ids take no part; a shorter vector counts as padded with zeros. A row
     with the query's own id is never a match, a repeated query is asked once, and
-    other repeated rows each keep a place. Empty tables give no rows.
+    other repeated rows each keep a place. Empty tables give no rows. Scores must fit
+    in 64 bits.
     """
     spark = vectors.sparkSession
     rows = vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL").select(

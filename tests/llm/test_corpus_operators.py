@@ -7,6 +7,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dosewise.llm import (boundary_bpe, fingerprints, mixing, packing, sharding, token_counts, token_files,
                           toxicity, vector_search)
@@ -97,12 +98,21 @@ def test_targets_are_capped_and_the_mix_comes_near(spark, empty):
     assert targets["tiny"] == (60.0, 20) and targets["void"] == (0.0, 0)
     for source, (target, _) in targets.items():
         own = [r for r in mix if r.source == source]
-        # Documents of one size are drawn independently: four deviations, and the longest one.
-        spread = 4 * sum(r.size ** 2 / 4 for r in own) ** 0.5 + 90
-        assert abs(sum(r.size * r.copies for r in own) - target) <= spread
+        assert abs(sum(r.size * r.copies for r in own) - target) <= 90, source  # the longest document
     assert mixing.mix_documents(empty).isEmpty()
 
 
+def test_mix_of_equal_rows_and_of_many_equal_sizes(spark, empty):
+    rows = [(1, "w w w w w", "copies", "x")] * 400 + [(i, "w w", "even", "x") for i in range(2000)]
+    rows += [(5000 + i, "w w w", None, "x") for i in range(999)]
+    mix = mixing.plan_mix(spark.createDataFrame(rows, empty.schema)).select(
+        "row.*", F.col("size").alias("n"), "target", "copies").collect()
+    assert len(mix) == len(rows)
+    for source, miss in (("copies", 250), ("even", 2), (None, 3)):  # equal rows are left to chance
+        own = [r for r in mix if r.source == source]
+        assert abs(sum(len((r.text or "").split()) * r.copies for r in own) - own[0].target) <= miss, source
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one_only(spark, docs, empty):
     rows = [(i, "t" * (i % 5), None, "x") for i in range(3000)] + [(None, None, None, "x")] * 2
     table = spark.createDataFrame(rows, empty.schema)
@@ -131,6 +141,18 @@ def test_vector_search_equals_brute_force(spark):
     assert vector_search.top_matches(table.limit(0), table.vec_id == 0).isEmpty()
 
 
+def test_vector_search_among_very_large_components(spark):
+    rng = np.random.default_rng(12)
+    points = (800_000_000 + rng.integers(-9, 10, (3000, 4))).tolist()
+    table = spark.createDataFrame(list(enumerate(points)), "vec_id long, vector array<long>")
+    found = vector_search.top_matches(table, table.vec_id % 1000 == 0, k=10).collect()
+    expected = []
+    for q in (0, 1000, 2000):
+        scores = sorted((-sum(a * b for a, b in zip(points[q], p)), i) for i, p in enumerate(points) if i != q)[:10]
+        expected += [(q, k, i, -s) for k, (s, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_fingerprints_follow_the_text(docs, empty):
     rows = {r.doc_id: r for r in fingerprints.compare_with_next(docs).collect()}
     assert rows[0].fingerprint == rows[6].fingerprint and rows[1].n_chars == 0
