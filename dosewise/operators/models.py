@@ -21,10 +21,13 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from dosewise.session import materialize
+
 
 def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
     """Drop rows where any listed column is null or NaN."""
@@ -54,17 +57,24 @@ class LinearFit:
         return expr
 
 
-def moments(df: DataFrame, features: list[str], label: str) -> dict:
-    """Count, means and population covariances in one aggregation."""
-    cols = features + [label]
+def _moment_columns(cols: list[str]) -> list[Column]:
+    """Aggregates ``n``, ``m<i>`` (means) and ``c<i>_<j>`` (population covariances) of ``cols``."""
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]
     for i, a in enumerate(cols):
         for j in range(i, len(cols)):
             aggs.append(F.covar_pop(F.col(a).cast("double"),
                                     F.col(cols[j]).cast("double")).alias(f"c{i}_{j}"))
-    row = df.agg(*aggs).first().asDict()
-    k = len(cols)
+    return aggs
+
+
+def moments(df: DataFrame, features: list[str], label: str) -> dict:
+    """Count, means and population covariances in one aggregation."""
+    cols = features + [label]
+    return _moment_values(df.agg(*_moment_columns(cols)).first().asDict(), len(cols))
+
+
+def _moment_values(row: dict, k: int) -> dict:
     n = int(row["n"])
     mean = np.array([row[f"m{i}"] if row[f"m{i}"] is not None else np.nan for i in range(k)])
     cov = np.full((k, k), np.nan)
@@ -95,7 +105,10 @@ def fit_least_squares(df: DataFrame, features: list[str], label: str,
 
     Rows must already be complete (see :func:`drop_incomplete`).
     """
-    m = moments(df, features, label)
+    return _fit_moments(moments(df, features, label), features, reg_param)
+
+
+def _fit_moments(m: dict, features: list[str], reg_param: float) -> LinearFit:
     k = len(features)
     if m["n"] == 0:
         return LinearFit(features, [None] * k, None, 0)
@@ -114,6 +127,98 @@ def fit_least_squares(df: DataFrame, features: list[str], label: str,
                      {"mean": mean, "cov": cov})
 
 
+def _pooled(parts: list[dict]) -> dict:
+    """The moments of all rows from those of their parts."""
+    n = sum(p["n"] for p in parts)
+    mean = sum(p["n"] * p["mean"] for p in parts) / n
+    cov = sum(p["n"] * (p["cov"] + np.outer(p["mean"] - mean, p["mean"] - mean)) for p in parts) / n
+    return {"n": n, "mean": mean, "cov": cov}
+
+
+def _error_from_moments(fit: LinearFit, m: dict) -> float:
+    """Root mean squared error of ``fit`` over the rows that ``m`` describes."""
+    slopes = np.array([*(-(b or 0.0) for b in fit.coefficients), 1.0])
+    offset = slopes @ m["mean"] - (m["mean"][-1] if fit.intercept is None else fit.intercept)
+    return float(np.sqrt(max(offset ** 2 + slopes @ m["cov"] @ slopes, 0.0)))
+
+
+def held_out_errors(df: DataFrame, features: list[str], label: str, fold: str,
+                    reg_param: float = 0.0) -> list[tuple]:
+    """``(fold, n_rows, rmse, fitted_rmse)`` for each value of ``fold``, left out of its own fit.
+
+    ``rmse`` is the error over the rows left out and ``fitted_rmse`` that over the others,
+    both None if there are no others. The rows are read once: each fold's moments are
+    kept, and those of the other folds together give its model. Rows must be complete.
+    """
+    cols = features + [label]
+    rows = df.groupBy(F.col(fold).alias("fold")).agg(*_moment_columns(cols)).collect()
+    folds = {r.fold: _moment_values(r.asDict(), len(cols)) for r in rows}
+    out = []
+    for name, own in sorted(folds.items()):
+        others = [m for other, m in folds.items() if other != name]
+        if not others:
+            out.append((name, own["n"], None, None))
+            continue
+        fitted = _pooled(others)
+        fit = _fit_moments(fitted, features, reg_param)
+        if fit.intercept is None:  # no feature varies: the mean is all there is to predict
+            fit = LinearFit(features, [0.0] * len(features), float(fitted["mean"][-1]), fitted["n"])
+        out.append((name, own["n"], _error_from_moments(fit, own), _error_from_moments(fit, fitted)))
+    return out
+
+
+def fit_with_constants(df: DataFrame, group: str, category: str, feature: str, label: str) -> tuple[DataFrame, float | None]:
+    """Least squares of ``label`` on a constant per ``group``, one per ``category``, and ``feature``.
+
+    Returns ``group, category, n_rows, mean_label, mean_fitted`` for each pair that has
+    rows, and the root mean squared error (None without rows). There may be any number of
+    groups: taking each group's means out of the sums leaves one equation per category,
+    of which there must be few. Rows must be complete.
+    """
+    names = sorted(r[0] for r in df.select(category).distinct().collect())
+    design = df.select(group, category, *[(F.col(category) == c).cast("double").alias(f"_x{i}")
+                                          for i, c in enumerate(names)],
+                       F.col(feature).cast("double").alias("_x"), F.col(label).cast("double").alias("_y"))
+    cols = [f"_x{i}" for i in range(len(names))] + ["_x", "_y"]
+    k = len(cols) - 1
+    groups = materialize(design.groupBy(group).agg(*_moment_columns(cols)))
+    sums = groups.agg(F.sum("n").alias("n"), *[F.sum(F.col("n") * F.col(f"c{i}_{j}")).alias(f"c{i}_{j}")
+                                               for i in range(k + 1) for j in range(i, k + 1)]).first()
+    slopes, rmse = np.zeros(k), None
+    if sums.n:
+        within = np.array([[sums[f"c{min(i, j)}_{max(i, j)}"] for j in range(k + 1)] for i in range(k + 1)])
+        scale = np.sqrt(np.where(np.diag(within)[:k] > 0, np.diag(within)[:k], 1.0))
+        # The categories' columns add up to a constant; the shortest solution will do.
+        slopes = np.linalg.lstsq(within[:k, :k] / np.outer(scale, scale), within[:k, k] / scale,
+                                 rcond=1e-10)[0] / scale
+        off = np.array([*-slopes, 1.0])
+        rmse = float(np.sqrt(max(off @ within @ off, 0.0) / sums.n))
+    cells = design.groupBy(group, category).agg(
+        F.count("*").alias("n_rows"), F.avg("_y").alias("mean_label"), *[F.avg(c).alias(c) for c in cols[:k]])
+    fitted = F.col(f"m{k}")
+    for i, (c, slope) in enumerate(zip(cols, slopes.tolist())):
+        fitted = fitted + F.lit(slope) * (F.col(c) - F.col(f"m{i}"))
+    return cells.join(groups, group).select(group, category, "n_rows", "mean_label", fitted.alias("mean_fitted")), rmse
+
+
+def rank_correlations(df: DataFrame, variables: list[str]) -> DataFrame:
+    """``variable_1, variable_2, n, correlation``: Spearman's, for each two of ``variables``.
+
+    Equal values share the mean of their ranks. Rows where a variable is null or NaN are left
+    out. The correlation is null with fewer than two rows or a variable of a single value.
+    """
+    names = sorted(variables)
+    rows = materialize(drop_incomplete(df.select(*[F.col(c).cast("double").alias(c) for c in names]), names))
+    n = rows.count()
+    found = np.full((len(names), len(names)), np.nan)
+    if n > 1:
+        vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+        found = Correlation.corr(vectors, "features", "spearman").first()[0].toArray()
+    pairs = [(a, b, n, None if np.isnan(found[i, j]) else float(found[i, j]))
+             for i, a in enumerate(names) for j, b in enumerate(names) if i < j]
+    return df.sparkSession.createDataFrame(pairs, "variable_1 string, variable_2 string, n long, correlation double")
+
+
 def rmse_column(label: str, prediction: Column) -> Column:
     """Root mean squared error aggregate of ``label - prediction``."""
     return F.sqrt(F.avg(F.pow(F.col(label) - prediction, 2)))

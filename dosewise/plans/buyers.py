@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosewise.functions import norm_text
 from dosewise.operators import enrich
-from dosewise.operators.models import drop_incomplete, fit_least_squares, kmeans_clusters, scale_columns
+from dosewise.operators.models import (drop_incomplete, fit_least_squares, fit_with_constants, kmeans_clusters,
+                                       scale_columns)
+from dosewise.operators.ranking import running_totals
 from dosewise.plans import common
 from dosewise.session import materialize
 
+_LOG = logging.getLogger(__name__)
+
 
 def buyer_month_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer-month pills with business type and address from the registry."""
@@ -20,6 +26,80 @@ def buyer_month_details(spark: SparkSession, data_dir: str) -> DataFrame:
                          "buyer_city", "buyer_state", "buyer_zip", "buyer_address1")
 
 
+def _zip_digits() -> Column:
+    """The first five characters of the buyer's ZIP, null unless they are digits."""
+    zip5 = F.substring(F.trim("buyer_zip"), 1, 5)
+    return F.when(zip5.rlike(r"^[0-9]+$"), zip5)
+
+
+def _regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete buyer-months with business type, ZIP (as text and as a number) and month."""
+    months = common.buyer_months(spark, data_dir)
+    joined = enrich.join_buyer_details(months, common.buyers(spark, data_dir))
+    rows = joined.select("buyer_bus_act", "buyer_city", "buyer_state", "month", "dosage_units",
+                         F.lpad(_zip_digits(), 5, "0").alias("zip_code"),
+                         _zip_digits().try_cast("double").alias("zip"))
+    return drop_incomplete(rows, ["month", "dosage_units", "zip"]).where(
+        F.col("buyer_bus_act").isNotNull() & F.col("buyer_city").isNotNull()
+        & F.col("buyer_state").isNotNull())
+
+
+def with_type_indicators(rows: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+    """``rows`` with a 0/1 column per business type but the last, the features, and those types.
+
+    The set of business types is a short code list, so it is collected.
+    """
+    types = sorted(r[0] for r in rows.select("buyer_bus_act").distinct().collect())[:-1]
+    names = [f"_t{i}" for i in range(len(types))]
+    return (rows.select("*", *[(F.col("buyer_bus_act") == t).cast("double").alias(n) for n, t in zip(names, types)]),
+            [*names, "zip", "month"], types)
+
+
+def buyer_regression_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The rows of :func:`buyer_detail_regression`, written once, and its features."""
+    rows, features, _ = with_type_indicators(materialize(_regression_rows(spark, data_dir)))
+    return rows, features
+
+
+def buyer_zip_category_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and expected monthly pills per ZIP and business type, each ZIP with its own constant.
+
+    As a number, a ZIP says little about a place; here every ZIP and every business type has a
+    constant of its own, beside the month. The fit's error is logged.
+    """
+    rows = materialize(_regression_rows(spark, data_dir).select("zip_code", "buyer_bus_act", "month", "dosage_units"))
+    fitted, rmse = fit_with_constants(rows, "zip_code", "buyer_bus_act", "month", "dosage_units")
+    _LOG.info("buyer regression by ZIP: root mean squared error %s", rmse)
+    return fitted.select(F.col("zip_code").alias("zip"), "buyer_bus_act", "n_rows",
+                         F.col("mean_label").alias("mean_units"), "mean_fitted")
+
+
+def buyer_volume_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unequally pills are spread over buyers each year.
+
+    ``half_buyers`` is the smallest number of buyers that together received half of all
+    pills; ``gini`` is 0 if all received the same and near 1 if one received nearly all.
+    """
+    totals = (common.sales(spark, data_dir).groupBy("year", "buyer_dea_no")
+              .agg(F.sum("dosage_unit").alias("units")).where("units > 0"))
+    # Buyers with equal pills are counted together; what is left is ordered within ranges.
+    ranked = running_totals(totals.groupBy("year", "units").agg(F.count("*").alias("n")).withColumn(
+        "pills", F.col("n") * F.col("units")), "year", "units", ["n", "pills"])
+    years = ranked.groupBy("year").agg(F.sum("n").alias("n_buyers"), F.sum("pills").alias("total"))
+    # Buyers from the largest down to this row's, and how many of this row's are needed for half.
+    above = F.col("total") - F.col("pills_before") - F.col("pills")
+    needed = F.ceil((F.col("total") / 2 - above) / F.col("units"))
+    half = F.when((above < F.col("total") / 2) & (above + F.col("pills") >= F.col("total") / 2),
+                  F.col("n_buyers") - F.col("n_before") - F.col("n") + needed)
+    # Twice the mean place of the row's buyers among all, less the middle.
+    place = 2 * F.col("n_before") + F.col("n") - F.col("n_buyers")
+    return (ranked.join(years, "year").groupBy("year", "n_buyers").agg(
+        F.min(half).cast("long").alias("half_buyers"),
+        (F.sum(place * F.col("pills")) / F.first("total")).alias("spread"))
+        .select("year", "n_buyers", "half_buyers", (F.col("half_buyers") / F.col("n_buyers")).alias("half_share"),
+                (F.col("spread") / F.col("n_buyers")).alias("gini")))
+
+
 def buyer_detail_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of buyer-month pills on business type (one-hot, the
     alphabetically last type as baseline), ZIP and month.
@@ -29,24 +109,9 @@ def buyer_detail_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     twice. The design is small (a few business types, ZIP, month), so the
     fit is one aggregation of moments.
     """
-    months = common.buyer_months(spark, data_dir)
-    joined = enrich.join_buyer_details(months, common.buyers(spark, data_dir))
-    zip5 = F.substring(F.trim("buyer_zip"), 1, 5)
-    rows = joined.select("buyer_bus_act", "buyer_city", "buyer_state", "month", "dosage_units",
-                         F.when(zip5.rlike(r"^[0-9]+$"), zip5.try_cast("double")).alias("zip"))
-    rows = drop_incomplete(rows, ["month", "dosage_units", "zip"]).where(
-        F.col("buyer_bus_act").isNotNull() & F.col("buyer_city").isNotNull()
-        & F.col("buyer_state").isNotNull()).persist()
+    rows = _regression_rows(spark, data_dir).persist()
     try:
-        # The set of business types is a short code list, so it is collected.
-        types = sorted(r[0] for r in rows.select("buyer_bus_act").distinct().collect())
-        dummies = types[:-1]
-        feats = []
-        for i, t in enumerate(dummies):
-            name = f"_t{i}"
-            rows = rows.withColumn(name, (F.col("buyer_bus_act") == t).cast("double"))
-            feats.append(name)
-        feats += ["zip", "month"]
+        rows, feats, dummies = with_type_indicators(rows)
         fit = fit_least_squares(rows, feats, "dosage_units")
         rmse = rows.agg(F.sqrt(F.avg(F.pow(F.col("dosage_units") - fit.prediction(), 2)))).first()[0]
     finally:
@@ -415,3 +480,18 @@ SELECT buyer_dea_no, count(*) AS n_days, min(txn_date) AS first_date, max(txn_da
        count(DISTINCT date_trunc('month', txn_date)) AS active_months
 FROM gaps GROUP BY buyer_dea_no
 """
+
+BUYER_VOLUME_INEQUALITY_SQL = common.EFFECTIVE_SALES_SQL + """,
+totals AS (
+    SELECT year, buyer_dea_no, sum(dosage_unit) AS u FROM sales GROUP BY ALL HAVING sum(dosage_unit) > 0
+), places AS (
+    SELECT year, u, sum(u) OVER (PARTITION BY year) AS total, count(*) OVER (PARTITION BY year) AS n,
+           row_number() OVER (PARTITION BY year ORDER BY u, buyer_dea_no) AS place,
+           sum(u) OVER (PARTITION BY year ORDER BY u DESC, buyer_dea_no DESC ROWS UNBOUNDED PRECEDING) AS above
+    FROM totals
+)
+SELECT year, any_value(n) AS n_buyers, count(*) FILTER (above - u < total / 2) AS half_buyers,
+       count(*) FILTER (above - u < total / 2) / any_value(n) AS half_share,
+       sum((2 * place - n - 1) * u) / (any_value(n) * any_value(total)) AS gini
+FROM places GROUP BY year
+"""

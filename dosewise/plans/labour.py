@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.operators import enrich, labour
-from dosewise.operators.models import drop_incomplete, fit_least_squares, pearson
+from dosewise.operators.models import drop_incomplete, fit_least_squares, pearson, rank_correlations
 from dosewise.operators.panel import within_effect
 from dosewise.plans import common
 from dosewise.session import materialize
@@ -92,6 +92,15 @@ def shipment_unemployment_correlation(spark: SparkSession, data_dir: str) -> Dat
                    ["dosage_units", "pills_per_capita", "n_shipments"])
 
 
+def county_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlations between unemployment, population and shipments across county-months.
+
+    Ranks keep a few huge buyers from deciding the result, as they do in the plain correlation.
+    """
+    return rank_correlations(_unemployment_with_population(spark, data_dir), [
+        "dosage_units", "n_shipments", "pills_per_capita", "population", "unemployment_rate"])
+
+
 def unemployment_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of pills per resident on the unemployment rate."""
     rows = materialize(drop_incomplete(_unemployment_with_population(spark, data_dir),
