@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from dosewise.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-_SLICES = 4096
+_SLICES = 4096  # ranges in which the draws of a source and size are counted
+_SENT = 200_000  # sizes of sources that are sent to every task at most, about 20 MB
 
 
 def word_count(text: Column) -> Column:
@@ -135,6 +136,8 @@ def plan_mix(docs: DataFrame, max_epochs: float = 3.0, seed: int = 0) -> DataFra
         sources.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
         "s.source", "size", "n", "source_size", "target"), seed))
     plan = materialize(_cuts(plan, draws))
+    if plan.count() <= _SENT:
+        plan = F.broadcast(plan)  # so that texts stay where they are read
     lucky = F.coalesce((F.col("draw") < F.col("cut")) | (F.col("draw") == F.col("cut")) & (
         (F.col("again") == 1) | (F.rand(seed) < F.col("again"))), F.lit(False))
     return (rows.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))
