@@ -1,8 +1,8 @@
-"""Token ids of whole texts, with the ids of words kept between texts.
+"""Token ids of whole texts by their words.
 
 A byte-level BPE never merges across the start of a word, so the ids of a text
-are the ids of its words in a row. Texts repeat most of their words, and looking
-a word up is far cheaper than encoding it again.
+are the ids of its words in a row. Texts repeat most of their words, and copying
+a word's ids is far cheaper than encoding it again.
 """
 
 from __future__ import annotations
@@ -18,20 +18,30 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 # The characters with the Unicode property White_Space, as a character class.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-# A blank inside a longer run of white space does not start a word.
-_RUN = re.compile(f"[{_SPACE}] (?![^{_SPACE}])")
+# A blank inside a longer run of white space does not start a word; a null character marks cuts.
+_UNEVEN = f"\\x00|[{_SPACE}] (?:[{_SPACE}]|\\z)"
+# Words that can be encoded in a row: a blank, then no white space.
+_PLAIN = f"^ [^{_SPACE}]+\\z"
 
 
-def _words(text: str) -> list[str]:
-    """``text`` cut before each run of white space; joined, they are ``text``."""
-    if "\0" in text or _RUN.search(text):
-        return _WORD.findall(text)
-    return text.replace(" ", "\0 ").split("\0")
+def _words(texts: pa.StringArray) -> pa.ListArray:
+    """Each text cut before its runs of white space; joined, the words are the text."""
+    uneven = pc.match_substring_regex(texts, _UNEVEN)
+    even = pc.split_pattern(pc.replace_substring(texts.filter(pc.invert(uneven)), " ", "\0 "), "\0")
+    others = pa.array(map(_WORD.findall, texts.filter(uneven).to_pylist()), even.type)
+    return pa.concat_arrays([even, others]).take(_places(uneven))
+
+
+def _places(last: pa.BooleanArray) -> pa.Array:
+    """Where each item stands once those marked ``last`` are moved behind the others."""
+    order = np.argsort(last.to_numpy(zero_copy_only=False), kind="stable")
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return pa.array(places)
 
 
 class PieceMemory:
@@ -83,8 +93,6 @@ def slabs(batch: pa.RecordBatch, column: int, limit: int = 1 << 23) -> Iterator[
         at = end
 
 
-# How byte-level BPE files part texts into words unless they name a pattern of their own.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Latin letters, digits and marks, which are the same classes in all versions of Unicode.
 LATIN = re.compile("[ \n!-~\xa1-\u012f\u0131-\u017f]+")
 
@@ -106,42 +114,68 @@ def encode_all(tokenizer, texts: list[str]) -> list[bytes]:
 class WordEncoder:
     """Encodes texts as a ``tokenizers`` file does, without added special tokens.
 
-    ``kept`` bounds the number of words whose ids are remembered, once with the
-    punctuation around them and once without. Tokenizers that are not plain byte-level
-    BPE encode whole texts without it.
+    Of the texts given together, each different word is encoded once, ``row`` words at a
+    time. Tokenizers that are not plain byte-level BPE encode whole texts.
     """
 
-    def __init__(self, path: str, kept: int = 800_000):
+    def __init__(self, path: str, row: int = 256):
         # Spark runs one task per core; threads of the library would compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer, self._row = Tokenizer.from_file(path), row
         layout = json.loads(self._tokenizer.to_str())
-        split, self._added = layout["pre_tokenizer"] or {}, [t["content"] for t in layout["added_tokens"]]
+        split, added = layout["pre_tokenizer"] or {}, layout["added_tokens"]
         self._by_word = (
             layout["normalizer"] is None and split.get("type") == "ByteLevel"
             and split.get("use_regex", True) and not split.get("add_prefix_space", True)
+            and not layout["truncation"] and not layout["padding"]
             and not any(re.search(rf"[{_SPACE}]", t["content"]) or t["lstrip"] or t["rstrip"]
-                        or t["single_word"] for t in layout["added_tokens"]))
+                        or t["single_word"] for t in added))
         if self._by_word:
-            self._split = regex.compile(SPLIT).findall
-            self._memory = PieceMemory(self._encode_words, kept)
-            self._parts = PieceMemory(lambda parts: encode_all(self._tokenizer, parts), kept)
+            # Bytes of text behind each id; the vocabulary writes a byte as one character.
+            vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+            self._widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self._widths[list(vocabulary.values())] = list(map(len, vocabulary))
+            for token in added:
+                self._widths[token["id"]] = len(token["content"].encode())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self._by_word:
+        if not self._by_word or not texts:
             return encode_all(self._tokenizer, texts)
-        return self._memory.join([_words(t) for t in texts])
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of new words by their parts, of which fewer are new than of the words."""
-        plain = [w for w in words if LATIN.fullmatch(w) and not any(t in w for t in self._added)]
-        found = dict(zip(plain, self._parts.join(list(map(self._split, plain)))))
-        others = [w for w in words if w not in found]
-        found.update(zip(others, encode_all(self._tokenizer, others)))
-        return [found[w] for w in words]
+        cut = _words(pa.array(texts, pa.string()))
+        words = cut.flatten().dictionary_encode()
+        joined = self._encode_words(words.dictionary).take(words.indices)
+        starts = joined.offsets.to_numpy()[np.cumsum([0, *pc.list_value_length(cut).to_numpy()])].tolist()
+        values = joined.values.to_numpy()
+        return [values[a:b].tobytes() for a, b in zip(starts, starts[1:])]
+
+    def _encode_words(self, words: pa.StringArray) -> pa.LargeListArray:
+        """The ids of each word."""
+        special = pc.invert(pc.match_substring_regex(words, _PLAIN))
+        plain, others = words.filter(pc.invert(special)), words.filter(special)
+        ids, ends = self._encode_row(plain)
+        found = encode_all(self._tokenizer, others.to_pylist())
+        ends = np.concatenate(([0], ends, len(ids) + np.cumsum([len(x) // 4 for x in found], dtype=np.int64)))
+        ids = np.concatenate((ids, np.frombuffer(b"".join(found), np.uint32)))
+        return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(ids)).take(_places(special))
+
+    def _encode_row(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words, encoded as running text, and where those of each word end."""
+        rows = pa.ListArray.from_arrays(pa.array([*range(0, len(words), self._row), len(words)], pa.int32()), words)
+        # One row at a time, as the library holds far more than the ids of what it encodes together.
+        ids = np.frombuffer(b"".join(encode_all(self._tokenizer, [row.as_py()])[0]
+                                     for row in pc.binary_join(rows, "")), np.uint32)
+        # No id spans two words, so the bytes behind the ids tell where each word ends.
+        bytes_behind = np.concatenate(([0], np.cumsum(self._widths[ids])))
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy(), dtype=np.int64)
+        ends = np.searchsorted(bytes_behind, word_ends)
+        if bytes_behind[-1] != (word_ends[-1] if len(words) else 0) or (bytes_behind[ends] != word_ends).any():
+            # Some bytes have no id in this vocabulary.
+            found = encode_all(self._tokenizer, words.to_pylist())
+            return np.frombuffer(b"".join(found), np.uint32), np.cumsum([len(x) // 4 for x in found], dtype=np.int64)
+        return ids, ends
 
 
 @lru_cache(maxsize=1)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from pathlib import Path
 from zlib import crc32
 
@@ -43,6 +44,18 @@ def test_word_encoder_equals_whole_text_encoding():
         assert [np.frombuffer(x, "<u4").tolist() for x in found] == [_whole(t) for t in texts]
 
 
+def test_word_encoder_holds_no_words_between_calls():
+    encoder = WordEncoder(BPE)
+    texts = [" ".join(f"w{i}x{j}" for j in range(1000)) for i in range(60)]  # 60,000 different words
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 1 << 20
+
+
 def test_packing_round_trip(spark, docs, empty):
     assert packing.piece_lengths(2 * 8 + 5, 8) == [8, 8, 4, 1]
     pieces = sorted(packing.pack_documents(docs, BPE, end_id=0).collect(), key=lambda r: r.sequence_id)
