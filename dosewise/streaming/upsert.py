@@ -6,20 +6,20 @@ Each micro-batch (``foreachBatch``) is merged into tables stored as Parquet:
   ``reporter_dea_no, transaction_id``), partitioned by a hash bucket of the
   key. Deleted transactions stay as tombstones, so an older version arriving
   after a delete can never bring the transaction back; readers filter them.
-  A batch rewrites only the buckets its keys fall in.
+  A batch rewrites only the buckets its keys fall in. Rows that it changed
+  also carry the version they replaced.
 - Each **rollup table** (county-month totals, buyer-month totals) is
   partitioned by year and by a hash part of the county or buyer. A batch
-  turns the change of each touched transaction into a delta (minus the old
-  effective version, plus the new one) and adds the deltas into the touched
+  turns each changed transaction into a delta (minus the old effective
+  version, plus the new one) and adds the deltas into the touched
   (year, part) partitions only, so months years back are updated when a late
   record or correction arrives and other partitions are left alone.
 
-Restarts neither lose nor repeat records. The stream's checkpoint re-runs an
-uncommitted batch; the batch first stages its new partitions under
-``_staging/<batch id>`` (computed from the tables as they were before the
-batch), then publishes them by dynamic partition overwrite, then records the
-batch in ``_commits``. A replayed batch skips what is committed, republishes
-a complete staging (an idempotent overwrite) or recomputes an incomplete one.
+Restarts neither lose nor repeat records. Each try at a batch writes its
+partitions once, into new folders, and then names them all in the log
+``_versions``. Readers take each partition from the last batch in the log, so
+a try that was cut short is never seen. The stream's checkpoint re-runs an
+unfinished batch, and a batch that is in the log is skipped.
 
 The merge never expires state, so records arriving any number of years late
 (three years in the data) are applied like any other.
@@ -27,6 +27,7 @@ The merge never expires state, so records arriving any number of years late
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -35,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.functions import correction_number, norm_text
-from dosewise.operators.corrections import TRANSACTION_KEY, is_delete, latest_versions
+from dosewise.operators.corrections import TRANSACTION_KEY, is_delete, version
 from dosewise.operators.rollups import SALE_CODE, with_dates, with_geography
 
 DEFAULT_BUCKETS = 64
@@ -101,23 +102,10 @@ class StreamUpserter:
         self.rollups = list(rollups)
         self.buckets = buckets
 
-    # Table locations.
-    @property
-    def effective_path(self) -> str:
-        return f"{self.root}/effective"
-
-    def rollup_path(self, rollup: Rollup) -> str:
-        return f"{self.root}/{rollup.name}"
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def staging_path(self, batch_id: int, table: str) -> str:
-        return f"{self.root}/_staging/{batch_id}/{table}"
-
     def _check_buckets(self, spark: SparkSession) -> None:
         """Store the bucket count with a new table; with an old one it must agree."""
+        if _read_or_none(spark, f"{self.root}/_commits") is not None:
+            raise ValueError(f"{self.root} has an earlier layout; build its tables anew in another folder")
         path = f"{self.root}/_buckets"
         stored = _read_or_none(spark, path)
         if stored is None:
@@ -125,73 +113,52 @@ class StreamUpserter:
         elif (count := stored.first()["buckets"]) != self.buckets:
             raise ValueError(f"{self.root} has {count} buckets, not {self.buckets}")
 
-    # Commit log: (batch_id, stage) rows, stage 'staged' or 'published'.
-    def _stages(self, spark: SparkSession, batch_id: int) -> set[str]:
-        log = _read_or_none(spark, self.commits_path)
-        if log is None:
-            return set()
-        return {r[0] for r in log.where(F.col("batch_id") == batch_id)
-                .select("stage").distinct().collect()}
-
-    def _log(self, spark: SparkSession, batch_id: int, stage: str) -> None:
-        (spark.createDataFrame([(batch_id, stage)], "batch_id long, stage string")
-         .coalesce(1).write.mode("append").parquet(self.commits_path))
-
-    def _tables(self) -> list[tuple[str, str, str | list[str]]]:
-        """(staging name, table path, partition column) of every output."""
-        out = [("effective", self.effective_path, "bucket")]
-        out += [(r.name, self.rollup_path(r), ["year", "part"]) for r in self.rollups]
-        return out
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         self._check_buckets(spark)
-        stages = self._stages(spark, batch_id)
-        if "published" in stages:
+        log = _read_or_none(spark, f"{self.root}/_versions")
+        if log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty():
             return
-        if "staged" not in stages:
-            self._stage(batch, batch_id)
-            self._log(spark, batch_id, "staged")
-        for name, path, part in self._tables():
-            staged = _read_or_none(spark, self.staging_path(batch_id, name))
-            if staged is not None:
-                parts = [part] if isinstance(part, str) else part
-                (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(*parts).parquet(path))
-        self._log(spark, batch_id, "published")
-
-    def _stage(self, batch: DataFrame, batch_id: int) -> None:
+        attempt = f"version={batch_id}-{uuid.uuid4().hex[:8]}"
+        written = [("effective", folder) for folder in self._merge(batch, attempt)]
+        for rollup in self.rollups:
+            written += [(rollup.name, folder) for folder in self._merge_rollup(spark, rollup, attempt)]
+        # A batch without records is logged too; its row names no table.
+        rows = [(batch_id, name, attempt, folder) for name, folder in written] or [(batch_id, None, attempt, None)]
+        (spark.createDataFrame(rows, "batch_id long, name string, version string, folder string")
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_versions"))
+
+    def _merge(self, batch: DataFrame, attempt: str) -> list[str]:
+        """Write the touched buckets with the batch merged in; returns their folders."""
         spark = batch.sparkSession
-        incoming = (latest_versions(batch.select(*STATE_COLUMNS), STATE_COLUMNS)
-                    .withColumn("bucket", _bucket(self.buckets)))
-        incoming = incoming.cache()
-        try:
-            touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-            current = _read_or_none(spark, self.effective_path)
-            if current is not None:
-                old = (current.where(F.col("bucket").isin(touched))
-                       .select(*STATE_COLUMNS, "bucket"))
-            else:
-                old = None
-            if old is not None:
-                merged = latest_versions(old.unionByName(incoming), STATE_COLUMNS + ["bucket"])
-                # Old versions of the transactions this batch touches.
-                before = old.join(incoming.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_semi")
-            else:
-                merged, before = incoming, None
-            # A file or few per bucket; large buckets are split.
-            merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-                self.staging_path(batch_id, "effective"))
-            after = (spark.read.parquet(self.staging_path(batch_id, "effective"))
-                     .join(incoming.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_semi"))
-            for rollup in self.rollups:
-                self._stage_rollup(spark, rollup, before, after, batch_id)
-        finally:
-            incoming.unpersist()
-
-    def _stage_rollup(self, spark: SparkSession, rollup: Rollup, before: DataFrame | None,
-                      after: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*STATE_COLUMNS).withColumn("bucket", _bucket(self.buckets))
+        touched = [f"bucket={r[0]}" for r in batch.select("bucket").distinct().collect()]
+        if not touched:
+            return []
+        rows = batch.withColumn("stored", F.lit(False))
+        current = _current(spark, self.root, "effective", touched)
+        if current is not None:
+            rows = rows.unionByName(current.select(*STATE_COLUMNS, "bucket").withColumn("stored", F.lit(True)))
+        carried = [c for c in STATE_COLUMNS if c not in TRANSACTION_KEY]
+        best, stored = version(*carried), F.col("stored")
+        merged = (rows.groupBy("bucket", *TRANSACTION_KEY)
+                  .agg(F.max(F.when(~stored, best)).alias("new"), F.max(F.when(stored, best)).alias("old"))
+                  .withColumn("changed", F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old"))))
+                  .withColumn("last", F.when(F.col("changed"), F.col("new")).otherwise(F.col("old")))
+                  .select(*TRANSACTION_KEY, *[F.col(f"last.{c}").alias(c) for c in carried], "changed",
+                          F.when(F.col("changed") & F.col("old").isNotNull(),
+                                 F.struct(*[F.col(f"old.{c}").alias(c) for c in carried])).alias("replaced"), "bucket"))
+        # A file or few per bucket; large buckets are split.
+        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/effective/{attempt}")
+        return touched
+
+    def _merge_rollup(self, spark: SparkSession, rollup: Rollup, attempt: str) -> list[str]:
+        """Write the touched partitions of a rollup with the batch's changes; returns their folders."""
         keys = rollup.group_columns
+        merged = _read_or_none(spark, f"{self.root}/effective/{attempt}")
+        if merged is None:
+            return []
+        changed = merged.where("changed")
 
         def contrib(rows: DataFrame, sign: int) -> DataFrame:
             r = rollup.groups(rows)
@@ -201,34 +168,44 @@ class StreamUpserter:
                 (F.lit(sign) * F.coalesce(F.sum("dosage_unit"), F.lit(0.0))).alias("units_sum"))
 
         part = F.pmod(F.xxhash64(*rollup.entity_columns), F.lit(rollup.parts)).cast("int")
-        delta = contrib(after, 1)
-        if before is not None:
-            delta = delta.unionByName(contrib(before, -1))
-        delta = delta.withColumn("part", part).cache()
+        replaced = changed.where(F.col("replaced").isNotNull()).select(*TRANSACTION_KEY, "replaced.*")
+        delta = (contrib(changed.select(*STATE_COLUMNS), 1).unionByName(contrib(replaced, -1))
+                 .withColumn("part", part).cache())
         try:
             # At most years x parts pairs, so the list is small.
-            touched = [(r[0], r[1]) for r in delta.select("year", "part").distinct().collect()]
-            current = _read_or_none(spark, self.rollup_path(rollup))
-            rows = delta
-            if current is not None and touched:
-                in_touched = F.lit(False)
-                for y, p in touched:
-                    in_touched = in_touched | ((F.col("year") == y) & (F.col("part") == p))
-                rows = current.where(in_touched).select(
-                    *keys, "part", "n_shipments", "n_units", "units_sum").unionByName(delta)
+            touched = [f"year={r[0]}/part={r[1]}" for r in delta.select("year", "part").distinct().collect()]
+            if not touched:
+                return []
+            current, rows = _current(spark, self.root, rollup.name, touched), delta
+            if current is not None:
+                rows = current.select(*keys, "part", "n_shipments", "n_units", "units_sum").unionByName(delta)
             totals = rows.groupBy(*keys, "part").agg(
                 F.sum("n_shipments").alias("n_shipments"),
                 F.sum("n_units").alias("n_units"),
                 F.sum("units_sum").alias("units_sum"))
-            totals.hint("rebalance", "year", "part").write.mode("overwrite").partitionBy("year", "part").parquet(
-                self.staging_path(batch_id, rollup.name))
+            totals.hint("rebalance", "year", "part").write.partitionBy("year", "part").parquet(
+                f"{self.root}/{rollup.name}/{attempt}")
+            return touched
         finally:
             delta.unpersist()
 
 
+def _current(spark: SparkSession, root: str, name: str, folders: list[str] | None = None) -> DataFrame | None:
+    """The last logged version of a table's partitions, or of those in ``folders``; None if there is none."""
+    log = _read_or_none(spark, f"{root}/_versions")
+    if log is None:
+        return None
+    last = (log.where(F.col("name") == name).groupBy("folder")
+            .agg(F.max_by("version", "batch_id").alias("version")).collect())
+    paths = [f"{root}/{name}/{r.version}/{r.folder}" for r in last if folders is None or r.folder in folders]
+    return spark.read.option("basePath", f"{root}/{name}").parquet(*paths) if paths else None
+
+
 def read_effective(spark: SparkSession, root: str) -> DataFrame:
     """Current effective records (tombstones removed) in the published layout."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/effective")
+    df = _current(spark, root.rstrip("/"), "effective")
+    if df is None:
+        raise ValueError(f"{root} has no records yet")
     return df.where(~is_delete("action_indicator")).select(
         "transaction_id", "reporter_dea_no", "buyer_dea_no", "transaction_code",
         "transaction_date", "quantity", "dosage_unit",
@@ -238,7 +215,9 @@ def read_effective(spark: SparkSession, root: str) -> DataFrame:
 def read_rollup(spark: SparkSession, root: str, rollup: Rollup,
                 units_name: str = "dosage_units", count_name: str = "n_shipments") -> DataFrame:
     """Current rollup rows; groups left without shipments are dropped."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{rollup.name}")
+    df = _current(spark, root.rstrip("/"), rollup.name)
+    if df is None:
+        raise ValueError(f"{root} has no {rollup.name} yet")
     units = F.when(F.col("n_units") > 0, F.col("units_sum"))
     return (df.where(F.col("n_shipments") > 0)
             .select(*rollup.group_columns, F.col("n_shipments").alias(count_name),
