@@ -144,7 +144,7 @@ def common_words(texts: list[np.ndarray]) -> np.ndarray:
     order = number.argsort(kind="stable")
     text, number = text[order], number[order]
     common = np.diag(np.array([len(t) for t in texts], np.float32))
-    width = 4096
+    width = 1024
     for first in range(0, int(number[-1]) + 1 if len(number) else 0, width):
         part = slice(*np.searchsorted(number, (first, first + width)))
         has = np.zeros((len(texts), min(width, int(number[-1]) + 1 - first)), np.float32)
@@ -155,37 +155,44 @@ def common_words(texts: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def join_labels(texts: list[np.ndarray], labels: np.ndarray, sides: np.ndarray, sketches: np.ndarray,
-                key: int) -> list[tuple[int, int]]:
-    """Pairs of ``labels`` that similar texts join, each text given as hashes of its words.
+def possible_pairs(texts: list[np.ndarray], labels: np.ndarray, sides: np.ndarray, groups: list[np.ndarray],
+                   key: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places ``a, b`` of texts with enough words in common to be similar, and the share of those words.
 
-    Texts are compared if their labels differ and are not joined yet, those with the most
-    words in common first; texts of one side are compared only if there is no other.
-    Texts with several sketches in common meet in as many groups and are compared in
-    that of the least one, ``key``.
+    Only texts with different labels are paired, and those of one side only if there is no other.
+    Texts that meet in several ``groups`` are paired in the least one, ``key``, alone.
     """
-    length = np.array([len(t) for t in texts])
-    longer = np.maximum.outer(length, length)
-    most = _most_edits(longer)
-    names, label = np.unique(labels, return_inverse=True)
-    open_ = np.triu(label[:, None] != label) & (np.abs(length[:, None] - length) <= most)
+    length = np.array([len(t) for t in texts], np.int32)
+    # Both grow with the length, so the longer text of a pair decides.
+    needed = np.maximum.outer(*[(length - _most_edits(length)).astype(np.int32)] * 2)
+    open_ = np.triu(labels[:, None] != labels) & (np.minimum.outer(length, length) >= needed)
     if len(np.unique(sides)) > 1:
         open_ &= sides[:, None] != sides
-    least = np.full(open_.shape, np.iinfo(np.int64).max)
-    for column in sketches.T:
-        np.minimum(least, column, out=least, where=column[:, None] == column)
-    open_ &= least == key
     used = np.flatnonzero(open_.any(0) | open_.any(1))
     if not len(used):
-        return []
+        return used, used, used
     some = np.ix_(used, used)
-    common = np.zeros(open_.shape, np.float32)
-    common[some] = common_words([texts[i] for i in used])
-    a, b = np.nonzero(open_ & (common >= longer - most))
-    order = np.argsort(-common[a, b] / longer[a, b], kind="stable")
+    open_[some] &= common_words([groups[i][groups[i] < key] for i in used]) == 0
+    common = common_words([texts[i] for i in used])
+    a, b = np.nonzero(open_[some] & (common >= needed[some]))
+    share = common[a, b] / np.maximum(length[used[a]], length[used[b]])
+    return used[a], used[b], share
+
+
+def join_labels(texts: list[np.ndarray], labels: np.ndarray, sides: np.ndarray, groups: list[np.ndarray],
+                key: int) -> list[tuple[int, int]]:
+    """Pairs of ``labels`` that similar texts join, each text given as hashes of its words.
+
+    Texts are compared if their labels differ and are not joined yet, those with the most
+    words in common first.
+    """
+    a, b, share = possible_pairs(texts, labels, sides, groups, key)
+    order = np.argsort(-share, kind="stable")
+    names, label = np.unique(labels, return_inverse=True)
     out = []
     for i, j in zip(a[order], b[order]):
-        if label[i] != label[j] and within_edits(texts[i], texts[j], most[i, j]):
+        if label[i] != label[j] and within_edits(
+                texts[i], texts[j], _most_edits(np.array(max(len(texts[i]), len(texts[j]))))):
             out.append((names[label[i]], names[label[j]]))
             label[label == label[j]] = label[i]
     return out
@@ -264,7 +271,7 @@ def _labels(docs: DataFrame, texts: DataFrame) -> DataFrame:
         "node", _hashed_words().alias("words")))
     labels = connected(_tied(_judge(pairs, words).where("same")))
     placed = materialize(ends.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label")))
-    wider = connected(_across(members.join(placed, "node"), words.join(texts.select("node", "sketches"), "node")))
+    wider = connected(_across(members.join(placed, "node"), words))
     return placed.join(wider.select(F.col("node").alias("label"), F.col("label").alias("wider")), "label", "left").select(
         "node", F.coalesce("wider", "label").alias("label"))
 
@@ -273,7 +280,9 @@ def _across(members: DataFrame, words: DataFrame) -> DataFrame:
     """Pairs of labels ``a, b`` joined by similar texts, from ``key, node, label``.
 
     Large groups are cut into blocks, and each task compares two of them, so neither a
-    task nor the rows sent to it grow with the square of the group's size.
+    task nor the rows sent to it grow with the square of the group's size. A byte for each
+    word tells most texts apart, such as those that share one passage only; whole words
+    are sent for the texts that are left.
     """
     text = F.xxhash64("node")
     same = F.struct(F.count("*").alias("n"), F.bit_xor(text).alias("x"), F.bit_xor(F.xxhash64(text)).alias("y"))
@@ -282,20 +291,30 @@ def _across(members: DataFrame, words: DataFrame) -> DataFrame:
     # Groups of the same texts are compared once.
     mixed = mixed.groupBy("same").agg(F.min("key").alias("key")).select(
         "key", F.ceil(F.col("same.n") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(mixed, "key").withColumn("side", F.pmod(text, "blocks").cast("int")).select(
-        "key", "node", "label", "side", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("key", "node", "label", "side", F.least("side", "other").alias("low"),
-                         F.greatest("side", "other").alias("high"))
+    held = materialize(members.join(mixed, "key"))
+    groups = held.groupBy("node").agg(F.collect_set("key").alias("groups"))
+    dealt = held.join(groups, "node").withColumn("side", F.pmod(text, "blocks").cast("int")).select(
+        "key", "node", "label", "groups", "side", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("key", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
+                         "node", "label", "groups", "side")
+
+    def parts(block: pa.Table, words: str) -> tuple:
+        return ([np.asarray(w.values, np.int64) for w in block[words]], block["label"].to_numpy(),
+                block["side"].to_numpy(), [np.asarray(g.values) for g in block["groups"]], block["key"][0].as_py())
+
+    def alike(block: pa.Table) -> pa.Table:
+        a, b, _ = possible_pairs(*parts(block, "brief"))
+        return block.select(columns).take(np.union1d(a, b))
 
     def compare(block: pa.Table) -> pa.Table:
-        found = join_labels([np.asarray(w.values) for w in block["words"]], block["label"].to_numpy(),
-                            block["side"].to_numpy(),
-                            np.array([np.asarray(s.values) for s in block["sketches"]]), block["key"][0].as_py())
+        found = join_labels(*parts(block, "words"))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
                          "b": pa.array([b for _, b in found], pa.int64())})
 
-    return materialize(dealt.join(words, "node").groupBy("key", "low", "high").applyInArrow(
-        compare, "a long, b long"))
+    columns = dealt.columns
+    brief = words.select("node", F.transform("words", lambda w: (w % 128).cast("byte")).alias("brief"))
+    left = materialize(dealt.join(brief, "node").groupBy("key", "low", "high").applyInArrow(alike, dealt.schema))
+    return materialize(left.join(words, "node").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
 def _tied(links: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Near-duplicate classes against brute force on small made-up texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -87,3 +88,26 @@ def test_texts_at_the_similarity_limit_share_a_sketch():
         assert all(nd.within_edits(a, b, 40) for a, b in pairs)
         first, second = (nd.order_sketches([p[side] for p in pairs]) for side in (0, 1))
         assert (first == second).any(1).mean() >= 0.97, share
+
+
+def test_a_byte_a_word_tells_texts_apart_and_loses_no_similar_pair():
+    rng = random.Random(10)  # made-up words
+    passage = [rng.randrange(10 ** 9) for _ in range(12)]
+    texts = [passage + [rng.randrange(10 ** 9) for _ in range(150)] for _ in range(500)]
+    texts += [_changed_numbers(rng, t, 0.15) for t in texts[:20]]
+    texts = [np.array(t) for t in texts]
+    rest = np.arange(len(texts)), np.zeros(len(texts), int), [np.array([3, 7])] * len(texts)
+    tracemalloc.start()
+    a, b, _ = nd.possible_pairs([t % 128 for t in texts], *rest, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {(i, 500 + i) for i in range(20)} <= set(zip(a.tolist(), b.tolist()))
+    assert len(np.union1d(a, b)) < 60
+    assert peak < 40 * len(texts) ** 2
+    assert not len(nd.possible_pairs(texts, *rest, 7)[0])  # they met in the lesser group
+    assert sorted(nd.join_labels(texts, *rest, 3)) == [(i, 500 + i) for i in range(20)]
+
+
+def _changed_numbers(rng, words, share):
+    places = set(rng.sample(range(len(words)), round(share * len(words))))
+    return [rng.randrange(10 ** 9) if i in places else w for i, w in enumerate(words)]
