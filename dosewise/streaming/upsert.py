@@ -7,7 +7,9 @@ Each micro-batch (``foreachBatch``) is merged into tables stored as Parquet:
   key. Deleted transactions stay as tombstones, so an older version arriving
   after a delete can never bring the transaction back; readers filter them.
   A batch rewrites only the buckets its keys fall in. Rows that it changed
-  also carry the version they replaced.
+  also carry the version they replaced. The rows are merged in as many parts as
+  there are buckets, or a multiple, dealt by the same hash, so the parts can be
+  written as they are.
 - Each **rollup table** (county-month totals, buyer-month totals) is
   partitioned by year and by a hash part of the county or buyer. A batch
   turns each changed transaction into a delta (minus the old effective
@@ -28,7 +30,8 @@ The merge never expires state, so records arriving any number of years late
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -80,7 +83,20 @@ BUYER_MONTH = Rollup("buyer_month_rollup", ["buyer_dea_no", "year", "month"], da
 
 
 def _bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64(*TRANSACTION_KEY), F.lit(n)).cast("int")
+    # The hash by which Spark deals rows for a grouping: each part of a merge then holds few buckets.
+    return F.pmod(F.hash(*TRANSACTION_KEY), F.lit(n)).cast("int")
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, multiple_of: int) -> Iterator[None]:
+    """Within the block, shuffles have the session's number of partitions, raised to a multiple."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -(-int(before) // multiple_of) * multiple_of)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -104,9 +120,9 @@ class StreamUpserter:
 
     def _check_buckets(self, spark: SparkSession) -> None:
         """Store the bucket count with a new table; with an old one it must agree."""
-        if _read_or_none(spark, f"{self.root}/_commits") is not None:
+        if any(_read_or_none(spark, f"{self.root}/{old}") is not None for old in ("_commits", "_buckets")):
             raise ValueError(f"{self.root} has an earlier layout; build its tables anew in another folder")
-        path = f"{self.root}/_buckets"
+        path = f"{self.root}/_hash_buckets"
         stored = _read_or_none(spark, path)
         if stored is None:
             spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.parquet(path)
@@ -131,25 +147,27 @@ class StreamUpserter:
     def _merge(self, batch: DataFrame, attempt: str) -> list[str]:
         """Write the touched buckets with the batch merged in; returns their folders."""
         spark = batch.sparkSession
-        batch = batch.select(*STATE_COLUMNS).withColumn("bucket", _bucket(self.buckets))
-        touched = [f"bucket={r[0]}" for r in batch.select("bucket").distinct().collect()]
+        batch = batch.select(*STATE_COLUMNS)
+        touched = [f"bucket={r[0]}" for r in batch.select(_bucket(self.buckets)).distinct().collect()]
         if not touched:
             return []
         rows = batch.withColumn("stored", F.lit(False))
         current = _current(spark, self.root, "effective", touched)
         if current is not None:
-            rows = rows.unionByName(current.select(*STATE_COLUMNS, "bucket").withColumn("stored", F.lit(True)))
+            rows = rows.unionByName(current.select(*STATE_COLUMNS).withColumn("stored", F.lit(True)))
         carried = [c for c in STATE_COLUMNS if c not in TRANSACTION_KEY]
         best, stored = version(*carried), F.col("stored")
-        merged = (rows.groupBy("bucket", *TRANSACTION_KEY)
+        merged = (rows.groupBy(*TRANSACTION_KEY)
                   .agg(F.max(F.when(~stored, best)).alias("new"), F.max(F.when(stored, best)).alias("old"))
                   .withColumn("changed", F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old"))))
                   .withColumn("last", F.when(F.col("changed"), F.col("new")).otherwise(F.col("old")))
                   .select(*TRANSACTION_KEY, *[F.col(f"last.{c}").alias(c) for c in carried], "changed",
                           F.when(F.col("changed") & F.col("old").isNotNull(),
-                                 F.struct(*[F.col(f"old.{c}").alias(c) for c in carried])).alias("replaced"), "bucket"))
-        # A file or few per bucket; large buckets are split.
-        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/effective/{attempt}")
+                                 F.struct(*[F.col(f"old.{c}").alias(c) for c in carried])).alias("replaced"),
+                          _bucket(self.buckets).alias("bucket")))
+        with _shuffle_partitions(spark, self.buckets):
+            merged.write.partitionBy("bucket").option("compression", "zstd").parquet(
+                f"{self.root}/effective/{attempt}")
         return touched
 
     def _merge_rollup(self, spark: SparkSession, rollup: Rollup, attempt: str) -> list[str]:
